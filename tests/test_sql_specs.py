@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickwise.plans import actions, categories
+from clickwise.plans import actions, categories, funnel, regions
 from clickwise.plans.sql_spec import spec_names, spec_sql
 from tests.compare import assert_same_rows
 
@@ -17,6 +17,15 @@ QUERIES = {
     "category_top10_by_area": categories.category_top10_by_area,
     "category_session_top10": categories.category_session_top10,
     "category_session_top10_all": categories.category_session_top10_all,
+    "page_views": funnel.page_views,
+    "session_page_transitions": funnel.session_page_transitions,
+    "page_conversion_rate": funnel.page_conversion_rate,
+    "page_conversion_all_pairs": funnel.page_conversion_all_pairs,
+    "page_conversion_by_day": funnel.page_conversion_by_day,
+    "area_product_top3": regions.area_product_top3,
+    "area_product_top3_filtered": regions.area_product_top3_filtered,
+    "area_product_top3_by_day": regions.area_product_top3_by_day,
+    "area_product_click_ranking": regions.area_product_click_ranking,
 }
 
 
