@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickwise.plans import actions, categories, funnel, regions
+from clickwise.plans import actions, ads, categories, funnel, regions
 from clickwise.plans.sql_spec import spec_names, spec_sql
 from tests.compare import assert_same_rows
 
@@ -26,11 +26,35 @@ QUERIES = {
     "area_product_top3_filtered": regions.area_product_top3_filtered,
     "area_product_top3_by_day": regions.area_product_top3_by_day,
     "area_product_click_ranking": regions.area_product_click_ranking,
+    "ads_log_parse": ads.ads_log_parse,
+    "ads_log_rejects": ads.ads_log_rejects,
+    "ads_fraud_candidates": ads.ads_fraud_candidates,
+    "day_area_city_ads_count": ads.day_area_city_ads_count,
+    "day_area_ads_totals": ads.day_area_ads_totals,
+    "day_area_ads_top3": ads.day_area_ads_top3,
+    "area_ads_top3_kv": ads.area_ads_top3_kv,
+    "day_area_city_ads_kv": ads.day_area_city_ads_kv,
+    "ads_minute_clicks": ads.ads_minute_clicks,
+    "last_hour_ads_trend": ads.last_hour_ads_trend,
+    "last_hour_click_kv": ads.last_hour_click_kv,
+    "last_hour_ads_trend_arrival": ads.last_hour_ads_trend_arrival,
+    "ads_exactly_once_counts": ads.ads_exactly_once_counts,
+    "ads_start_latest_counts": ads.ads_start_latest_counts,
+}
+
+# Queries whose result has millions of rows at sf0.01 are compared on the sf0.001 tables.
+LARGE = {
+    "ads_sliding_hour_totals": ads.ads_sliding_hour_totals,
 }
 
 
 def test_every_statement_has_a_query():
-    assert set(spec_names()) <= set(QUERIES)
+    assert set(spec_names()) <= set(QUERIES) | set(LARGE)
+
+
+@pytest.mark.parametrize("name", sorted(LARGE))
+def test_large_query_matches_sql(spark, small_dir, name):
+    assert_same_rows(LARGE[name](spark, small_dir), spec_sql(name), small_dir)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
