@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickwise.plans import actions, ads, categories, funnel, regions
+from clickwise.plans import actions, ads, blacklist, categories, funnel, regions
 from clickwise.plans.sql_spec import spec_names, spec_sql
 from tests.compare import assert_same_rows
 
@@ -40,8 +40,19 @@ QUERIES = {
     "last_hour_ads_trend_arrival": ads.last_hour_ads_trend_arrival,
     "ads_exactly_once_counts": ads.ads_exactly_once_counts,
     "ads_start_latest_counts": ads.ads_start_latest_counts,
+    "ads_blacklist_detect": blacklist.ads_blacklist_detect,
+    "ads_clean_clicks": blacklist.ads_clean_clicks,
+    "ads_blacklisted_clicks": blacklist.ads_blacklisted_clicks,
+    "blacklist_click_counts": blacklist.blacklist_click_counts,
+    "day_area_city_ads_count_clean": blacklist.day_area_city_ads_count_clean,
+    "day_area_ads_top3_clean": blacklist.day_area_ads_top3_clean,
+    "last_hour_ads_trend_clean": blacklist.last_hour_ads_trend_clean,
 }
 
+# Blacklist queries take a threshold; the default is never reached in these tables, so they are
+# also compared at thresholds that ban some users.
+THRESHOLDS = [3, 50]
+
 # Queries whose result has millions of rows at sf0.01 are compared on the sf0.001 tables.
 LARGE = {
     "ads_sliding_hour_totals": ads.ads_sliding_hour_totals,
@@ -65,3 +76,13 @@ def test_query_matches_sql(spark, sf_dir, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), spec_sql(name), odd_dir)
+
+
+@pytest.mark.parametrize("threshold", THRESHOLDS)
+@pytest.mark.parametrize(
+    "name",
+    sorted(n for n, f in QUERIES.items() if f.__module__ == blacklist.__name__),
+)
+def test_blacklist_query_at_lower_threshold(spark, sf_dir, name, threshold):
+    sql = spec_sql(name).replace("r > 100000", f"r > {threshold}")
+    assert_same_rows(QUERIES[name](spark, sf_dir, threshold=threshold), sql, sf_dir)
