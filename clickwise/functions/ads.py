@@ -33,13 +33,26 @@ def epoch_ms_of(first_field: Column) -> Column:
     return F.when(first_field.rlike(_INTEGER_TEXT), first_field.try_cast("long"))
 
 
+def first_field(value: Column) -> Column:
+    """The text before the first comma, or all of it when there is none."""
+    return F.substring_index(value, ",", 1)
+
+
+def has_fields(value: Column, n: int) -> Column:
+    """True when the text splits on commas into at least n fields (n - 1 commas or more)."""
+    return F.length(F.substring_index(value, ",", n - 1)) < F.length(value)
+
+
 def reject_reason(value: Column) -> Column:
-    """Why a message cannot be parsed, or null for a well-formed one."""
-    fields = message_fields(value)
+    """Why a message cannot be parsed, or null for a well-formed one.
+
+    Written without splitting the message into an array, so the check stays cheap when the
+    optimizer copies it into a filter.
+    """
     return (
         F.when(value.isNull(), F.lit(REASON_NULL))
-        .when(F.size(fields) < MIN_FIELDS, F.lit(REASON_FIELDS))
-        .when(epoch_ms_of(F.get(fields, 0)).isNull(), F.lit(REASON_TS))
+        .when(~has_fields(value, MIN_FIELDS), F.lit(REASON_FIELDS))
+        .when(epoch_ms_of(first_field(value)).isNull(), F.lit(REASON_TS))
     )
 
 
@@ -58,11 +71,9 @@ def utc_day(epoch_ms: Column) -> Column:
 def utc_minute_label(epoch_ms: Column) -> Column:
     """The UTC hour and minute of an epoch-ms instant as HH:mm text."""
     minute_of_day = F.call_function("div", F.pmod(epoch_ms, F.lit(MS_PER_DAY)), F.lit(MS_PER_MINUTE))
-    return F.format_string(
-        "%02d:%02d",
-        F.call_function("div", minute_of_day, F.lit(60)),
-        F.pmod(minute_of_day, F.lit(60)),
-    )
+    hours = F.call_function("div", minute_of_day, F.lit(60)).cast("string")
+    minutes = F.pmod(minute_of_day, F.lit(60)).cast("string")
+    return F.concat(F.lpad(hours, 2, "0"), F.lit(":"), F.lpad(minutes, 2, "0"))
 
 
 def timestamp_of(epoch_ms: Column) -> Column:

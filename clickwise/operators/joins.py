@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
+) -> DataFrame:
     """``broadcast(df)`` when it holds at most max_rows rows, else df unchanged.
 
-    The check counts at most max_rows + 1 rows, so it stays cheap when the side is large.
+    ``known_rows`` is an upper bound the caller can prove from the plan itself, such as the k of
+    a top-k list; it saves the check. Otherwise the check counts at most max_rows + 1 rows, so it
+    stays cheap when the side is large.
     """
+    if known_rows is not None and known_rows <= max_rows:
+        return F.broadcast(df)
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
@@ -27,6 +33,7 @@ def join_small(
     on: str | Sequence[str] | Column,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Join big to small, broadcasting small only when its row count is within max_rows."""
-    return big.join(bounded(small, max_rows), on, how)
+    return big.join(bounded(small, max_rows, known_rows), on, how)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.ads import (
     epoch_ms_of,
+    first_field,
     floor_to,
     message_fields,
     reject_reason,
@@ -47,20 +48,20 @@ CLICK_COUNTER_HASH = "day:userId:adsId"
 # ---- parsing -------------------------------------------------------------------------------
 
 
-def with_parse(raw: DataFrame) -> DataFrame:
-    """Raw messages plus ``reason`` (null when well formed), ``_fields`` and ``_ts_ms``."""
-    fields = message_fields(F.col("value"))
-    return raw.select(
-        "*",
-        fields.alias("_fields"),
-        epoch_ms_of(F.get(fields, 0)).alias("_ts_ms"),
-        reject_reason(F.col("value")).alias("reason"),
-    )
-
-
 def parsed_clicks(raw: DataFrame) -> DataFrame:
-    """Well-formed messages as typed clicks, every delivery kept, with the AD_CLICK columns."""
-    parsed = with_parse(raw).where(F.col("reason").isNull())
+    """Well-formed messages as typed clicks, every delivery kept, with the AD_CLICK columns.
+
+    The message is split into fields once, in the final projection, after a filter that needs
+    no split.
+    """
+    value = F.col("value")
+    parsed = raw.where(reject_reason(value).isNull()).select(
+        "topic_partition",
+        "msg_offset",
+        "arrival_ts",
+        epoch_ms_of(first_field(value)).alias("_ts_ms"),
+        F.slice(message_fields(value), 2, 4).alias("_fields"),
+    )
     ts_ms = F.col("_ts_ms")
     fields = F.col("_fields")
     return parsed.select(
@@ -70,17 +71,18 @@ def parsed_clicks(raw: DataFrame) -> DataFrame:
         timestamp_of(ts_ms).alias("ts"),
         utc_day(ts_ms).alias("day"),
         utc_minute_label(ts_ms).alias("minute"),
-        F.get(fields, 1).alias("area"),
-        F.get(fields, 2).alias("city"),
-        F.get(fields, 3).alias("user_id"),
-        F.get(fields, 4).alias("ads_id"),
+        F.get(fields, 0).alias("area"),
+        F.get(fields, 1).alias("city"),
+        F.get(fields, 2).alias("user_id"),
+        F.get(fields, 3).alias("ads_id"),
     )
 
 
 def rejected_messages(raw: DataFrame) -> DataFrame:
     """Messages that cannot be parsed, as given, with the first reason that applies."""
-    return with_parse(raw).where(F.col("reason").isNotNull()).select(
-        "topic_partition", "msg_offset", "arrival_ts", "value", "reason"
+    reason = reject_reason(F.col("value"))
+    return raw.select("topic_partition", "msg_offset", "arrival_ts", "value", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 
@@ -357,3 +359,72 @@ def ads_start_latest_counts(
     later = raw.where(F.col("arrival_ts") >= start)
     clicks = drop_blacklisted(parsed_clicks(later), source.read(spark, "ads_blacklist"))
     return day_area_city_counts(clicks)
+
+
+def running_updates(clicks: DataFrame) -> DataFrame:
+    """The totals a stream upserts per micro-batch: for each batch and each key with new clicks
+    in it, the key's running total through that batch. Keys without new clicks emit nothing."""
+    keys = ["day", "area", "city", "ads_id"]
+    per_batch = clicks.groupBy(*keys, arrival_batch().alias("_batch")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    running = F.sum("_n").over(
+        Window.partitionBy(*keys).orderBy("_batch").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return per_batch.select(
+        batch_start(F.col("_batch")).alias("batch_start"), *keys, running.cast("long").alias("clicks")
+    )
+
+
+BATCHES_PER_DAY = 86_400 // BATCH_SECONDS
+
+
+def within_lateness(clicks: DataFrame, retention_ms: int) -> DataFrame:
+    """Clicks not later than the stream's watermark allows.
+
+    The watermark of micro-batch n is the latest event time among clicks of batches before n,
+    minus the retention; a click of batch n with an earlier event time is dropped. The latest
+    earlier event time is a prefix maximum over batches, taken in two levels so that no window
+    holds more than one arrival day of per-batch maxima: within each arrival day, then across
+    days.
+    """
+    ms = F.unix_millis("ts")
+    tagged = clicks.withColumn("_batch", arrival_batch()).withColumn("_ms", ms)
+    per_batch = tagged.groupBy("_batch").agg(F.max("_ms").alias("_max"))
+    per_batch = per_batch.withColumn(
+        "_arrival_day", F.call_function("div", F.col("_batch"), F.lit(BATCHES_PER_DAY))
+    )
+    earlier_in_day = F.max("_max").over(
+        Window.partitionBy("_arrival_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    day_max = per_batch.groupBy("_arrival_day").agg(F.max("_max").alias("_day_max"))
+    earlier_days = day_max.select(
+        "_arrival_day",
+        F.max("_day_max")
+        .over(Window.orderBy("_arrival_day").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_day"),
+    )
+    marks = per_batch.withColumn("_in_day", earlier_in_day).join(earlier_days, "_arrival_day")
+    marks = marks.select(
+        "_batch",
+        (F.greatest("_in_day", "_before_day") - F.lit(retention_ms)).alias("_watermark"),
+    )
+    kept = tagged.join(marks, "_batch").where(
+        F.col("_watermark").isNull() | (F.col("_ms") >= F.col("_watermark"))
+    )
+    return kept.select(*clicks.columns)
+
+
+def day_area_city_ads_updates(spark: SparkSession, tables: str | TableSource) -> DataFrame:
+    """Per micro-batch, the running totals of the keys that changed in it, as upserted."""
+    return running_updates(clean_stored(spark, tables))
+
+
+DEFAULT_RETENTION_MS = 60 * 60 * 1000
+
+
+def day_area_city_ads_retention(
+    spark: SparkSession, tables: str | TableSource, retention_ms: int = DEFAULT_RETENTION_MS
+) -> DataFrame:
+    """Running totals with a lateness limit: clicks behind the watermark are dropped."""
+    return day_area_city_counts(within_lateness(clean_stored(spark, tables), retention_ms))

@@ -33,7 +33,7 @@ from clickwise.plans.ads import (
     trailing_window,
 )
 from clickwise.schemas import AD_CLICK_COLUMNS
-from clickwise.session import shared_checkpoint_dir
+from clickwise.session import materialize as materialize_once
 from clickwise.sources.tables import TableSource, as_source
 
 
@@ -81,8 +81,7 @@ def apply_blacklist(
     candidates = join_small(with_batch, stored_users, "user_id", "left_anti")
     new_bans = first_ban_batches(candidates, threshold)
     if materialize:
-        shared_checkpoint_dir(clicks.sparkSession)
-        new_bans = new_bans.checkpoint(eager=True)
+        new_bans = materialize_once(new_bans)
     tagged = join_small(candidates, new_bans, "user_id", "left_outer")
     keep = F.col("ban_batch").isNull() | (F.col("_batch") <= F.col("ban_batch"))
     accepted = tagged.where(keep).select(*AD_CLICK_COLUMNS)

@@ -90,15 +90,29 @@ def top_sessions(counts: DataFrame, k: int = TOP_SESSIONS) -> DataFrame:
 
 
 def top_category_sessions(
-    actions: DataFrame, categories: DataFrame, k: int = TOP_SESSIONS
+    actions: DataFrame,
+    categories: DataFrame,
+    k: int = TOP_SESSIONS,
+    categories_at_most: int | None = TOP_CATEGORIES,
 ) -> DataFrame:
     """Top sessions of the given categories only; ``categories`` has a category_id column.
 
-    The categories are a top-k list, so the semi join broadcasts them after a size check.
+    The categories are normally a top-k list, at most ``categories_at_most`` rows, so the semi
+    join broadcasts them; pass None for a list of unknown size to have it checked first. The
+    semi join sits below the per-session count, so only actions of wanted categories shuffle.
     """
-    counts = session_counts(actions)
-    wanted = join_small(counts, categories.select("category_id"), "category_id", "left_semi")
-    return top_sessions(wanted, k)
+    named = explode_categories(
+        actions.select(
+            "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
+        ),
+        distinct_ids=True,
+    )
+    wanted = join_small(
+        named, categories.select("category_id"), "category_id", "left_semi",
+        known_rows=categories_at_most,
+    )
+    counts = wanted.groupBy("category_id", "session_id").agg(F.count(F.lit(1)).alias("action_count"))
+    return top_sessions(counts, k)
 
 
 def stamp(df: DataFrame, task_id: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days and minutes, adaptive re-planning (partition coalescing,
 # skew-join splitting, runtime broadcast of small shuffled sides), and ANSI arithmetic.
@@ -67,3 +68,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder for one run's outputs."""
     base = shared_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        shared_checkpoint_dir(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute df once and cut its lineage for reuse by several later steps.
+
+    With a shared checkpoint folder the rows are checkpointed there, so a lost executor costs
+    no recomputation; without one they are persisted in memory and on executor disk, and a lost
+    block is recomputed from lineage.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
