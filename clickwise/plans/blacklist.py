@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.formatting import colon_key
 from clickwise.operators.joins import join_small
 from clickwise.plans.ads import (
+    BATCH_SECONDS,
     DEFAULT_THRESHOLD,
     arrival_batch,
     batch_start,
@@ -69,15 +70,18 @@ def apply_blacklist(
     stored: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
     materialize: bool = True,
+    batch_seconds: int = BATCH_SECONDS,
 ) -> BlacklistOutcome:
     """Split parsed clicks into accepted and dropped under the evolving blacklist.
 
+    Micro-batch n holds the clicks that arrived in [n, n + 1) * batch_seconds after the epoch.
+
     The ban list is small next to the clicks; it is checkpointed to the shared checkpoint folder
     (so the clicks are scanned once to find it and lineage is cut), then broadcast to both the
     accepted and dropped sides when a size check allows.
     """
     stored_users = stored.select("user_id").distinct()
-    with_batch = clicks.withColumn("_batch", arrival_batch())
+    with_batch = clicks.withColumn("_batch", arrival_batch(seconds=batch_seconds))
     candidates = join_small(with_batch, stored_users, "user_id", "left_anti")
     new_bans = first_ban_batches(candidates, threshold)
     if materialize:

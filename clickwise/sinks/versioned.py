@@ -1,0 +1,72 @@
+"""Tables kept as one Parquet snapshot per micro-batch, for exactly-once stream state and sinks.
+
+Version n of a table is written to ``<path>/v=<n>`` and then marked committed under
+``<path>/_committed``. A micro-batch reads the newest committed version before its own batch id
+and writes its own id, so a batch that is run again after a failure reads the same input and
+overwrites the same version: replays change nothing, and a restart resumes from the last
+committed version. The path must be shared storage that every executor reaches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keep: int = 2):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
+
+    # -- file-system access through the cluster's Hadoop configuration --
+
+    def _fs_path(self, suffix: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{suffix}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, path
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        fs, marks = self._fs_path("_committed")
+        if not fs.exists(marks):
+            return []
+        return sorted(int(status.getPath().getName()) for status in fs.listStatus(marks))
+
+    def latest_before(self, version: int | None = None) -> int | None:
+        committed = [v for v in self.versions() if version is None or v < version]
+        return committed[-1] if committed else None
+
+    def read_version(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
+
+    def read_before(self, version: int | None = None) -> DataFrame:
+        """The newest committed snapshot older than ``version`` (all, if None); empty if none."""
+        return self.read_version(self.latest_before(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write snapshot ``version`` and mark it committed; writing it again replaces it."""
+        fs, mark = self._fs_path(f"_committed/{version}")
+        if fs.exists(mark):
+            fs.delete(mark, False)
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.path}/v={version}"
+        )
+        fs.create(mark, True).close()
+        self._written.append(version)
+        self._drop_old_snapshots()
+
+    def _drop_old_snapshots(self) -> None:
+        """Delete snapshots this object wrote earlier in this run, beyond the newest ``keep``."""
+        written = sorted(set(self._written))
+        for old in written[: -self.keep] if len(written) > self.keep else []:
+            fs, mark = self._fs_path(f"_committed/{old}")
+            fs.delete(mark, False)
+            data_fs, data = self._fs_path(f"v={old}")
+            data_fs.delete(data, True)
+            self._written = [v for v in self._written if v != old]
