@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.actions import action_kind, category_ids
-from clickwise.schemas import ACTION_COLUMNS, TABLE_SCHEMAS
+from clickwise.schemas import ACTION_COLUMNS
 from clickwise.sources.tables import TableSource, as_source
 
 
@@ -108,14 +108,3 @@ def action_category_explode(spark: SparkSession, tables: str | TableSource) -> D
         "session_id", "user_id", "page_id", "action_time", "kind", "category_id"
     )
 
-
-def load_actions_table(
-    spark: SparkSession,
-    actions: DataFrame,
-    table_name: str,
-) -> DataFrame:
-    """Replace catalog table ``table_name`` with the given actions and return it read back."""
-    from clickwise.sinks.catalog import overwrite_table
-
-    schema = TABLE_SCHEMAS["user_visit_action"]
-    return overwrite_table(spark, actions, table_name, schema)

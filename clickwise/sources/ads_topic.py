@@ -39,10 +39,31 @@ def kafka_topic_stream(
 
 
 def message_files_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream message files (Parquet, the topic's four columns) from a folder or file path."""
+    """Stream message files (Parquet, the topic's four columns) arriving in a folder.
+
+    ``file_glob`` limits the files read, e.g. to one table's file in a shared folder; files are
+    taken oldest first, at most ``max_files_per_trigger`` per micro-batch.
+    """
     reader = spark.readStream.schema(ADS_LOG)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def topic_table_stream(
+    spark: SparkSession, folder: str, name: str = "ads_log", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the message table ``<folder>/<name>.parquet``, whether one file or a folder of parts."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return message_files_stream(spark, path.toString(), None, max_files_per_trigger)
+    return message_files_stream(spark, folder, f"{name}.parquet", max_files_per_trigger)

@@ -50,8 +50,11 @@ from clickwise.plans.ads import (
     rejected_messages,
     top_ads,
 )
-from clickwise.sinks.kv import KeyValueStore
+from clickwise.session import scratch_path
+from clickwise.sinks.kv import KeyValueStore, TableKeyValueStore
 from clickwise.sinks.versioned import VersionedTable
+from clickwise.sources.ads_topic import topic_table_stream
+from clickwise.sources.tables import TableSource, as_source
 
 BLACKLIST_SET = "blacklist"
 
@@ -265,3 +268,32 @@ class AdsStreamJob:
 
     def current_last_hour(self) -> DataFrame:
         return self.minute_counts(self.panes.read_before(None))
+
+
+# ---- registered queries -------------------------------------------------------------------
+
+
+def run_topic(
+    spark: SparkSession,
+    tables: str | TableSource,
+    settings: StreamSettings = StreamSettings(),
+    with_kv: bool = True,
+) -> tuple[AdsStreamJob, TableKeyValueStore | None]:
+    """Run the stream job over all messages of the topic table in ``tables``, then stop."""
+    source = as_source(tables)
+    if source.folder is None:
+        raise ValueError("streaming the topic needs a folder of message files")
+    base = scratch_path(spark, "ads-stream")
+    kv = TableKeyValueStore(spark, f"{base}/kv") if with_kv else None
+    job = AdsStreamJob(spark, f"{base}/state", source.read(spark, "ads_blacklist"), kv, settings)
+    query = job.start(topic_table_stream(spark, source.folder), f"{base}/checkpoint", available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return job, kv
+
+
+def realtime_ads_run(spark: SparkSession, tables: str | TableSource) -> DataFrame:
+    """The streaming entry point over the whole topic; returns the key-value hashes it leaves."""
+    _, kv = run_topic(spark, tables)
+    return kv.read()
