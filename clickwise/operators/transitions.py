@@ -1,18 +1,18 @@
 """Consecutive page steps within sessions, computed without sorting a whole session in one task.
 
 Within a session, actions are ordered by time and then by page id, and every consecutive pair is
-a step. A plain ``lead()`` over ``partitionBy(session)`` would sort each session in a single task,
-and one crawler session can hold a large share of all rows. Instead the actions are first
-counted per (session, second, page), which Spark combines map-side, and steps are derived from
-those counts in two small windows:
-
-* inside one second, pages sort by id, so a page seen n times gives n - 1 steps to itself and
-  each page steps once to the next larger page of that second;
-* across seconds, the largest page of one second steps to the smallest page of the next second
-  of the same session.
-
-Each window then holds at most one row per distinct page of a second, or one row per distinct
-second of a session, whatever the number of actions.
+a step. A plain ``lead()`` over ``partitionBy(session)`` would sort every action of a session in
+a single task, and one crawler session can hold a large share of all rows. Instead the actions
+are counted per (session, second, page), which Spark combines map-side, and each second of a
+session becomes one row holding its distinct pages, sorted, with their counts. Steps follow from
+that row alone, except the one that crosses into the next second:
+
+* a page seen n times in a second steps n - 1 times to itself;
+* each page steps once to the next larger page of the same second;
+* the largest page of a second steps to the smallest page of the session's next second.
+
+So the only window orders one row per distinct second of a session, whatever the number of
+actions, and the whole computation is a single lineage: one scan, no repeated subplans.
 """
 
 from __future__ import annotations
@@ -38,17 +38,25 @@ def session_steps(
     Times must sort chronologically as text, as ``yyyy-MM-dd HH:mm:ss`` does.
     """
     session_cols = list(session_cols)
-    second = [*session_cols, time_col]
-    per_page = actions.groupBy(*second, page_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_page = actions.groupBy(*session_cols, time_col, page_col).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    # One row per (session, second): its distinct pages in ascending order, with counts.
+    per_second = per_page.groupBy(*session_cols, time_col).agg(
+        F.array_sort(
+            F.collect_list(F.struct(F.col(page_col).alias("page"), F.col("_n").alias("n")))
+        ).alias("_pages")
+    )
+    in_session = Window.partitionBy(*session_cols).orderBy(time_col)
+    ordered = per_second.withColumn("_next_time", F.lead(time_col).over(in_session)).withColumn(
+        "_next_first", F.lead(F.col("_pages")[0]["page"]).over(in_session)
+    )
 
-    in_second = Window.partitionBy(*second)
-    within = per_page.withColumn(
-        "_next_page", F.lead(page_col).over(in_second.orderBy(page_col))
-    ).withColumn("_first_page", F.min(page_col).over(in_second))
+    time = F.col(time_col)
+    pages = F.col("_pages")
 
-    def shaped(frame: DataFrame, from_page, to_page, from_time, to_time, steps) -> DataFrame:
-        return frame.select(
-            *session_cols,
+    def step(from_page, to_page, from_time, to_time, steps):
+        return F.struct(
             from_page.cast("long").alias("from_page"),
             to_page.cast("long").alias("to_page"),
             from_time.alias("from_time"),
@@ -56,26 +64,27 @@ def session_steps(
             steps.cast("long").alias("steps"),
         )
 
-    page, time = F.col(page_col), F.col(time_col)
-    repeats = shaped(within.where(F.col("_n") > 1), page, page, time, time, F.col("_n") - 1)
-    upward = shaped(
-        within.where(F.col("_next_page").isNotNull()), page, F.col("_next_page"), time, time, F.lit(1)
+    repeats = F.filter(
+        F.transform(pages, lambda p: step(p["page"], p["page"], time, time, p["n"] - 1)),
+        lambda s: s["steps"] > 0,
     )
-
-    # One row per (session, second): its smallest and largest page.
-    seconds = within.where(F.col("_next_page").isNull()).select(
-        *second, F.col("_first_page"), page.alias("_last_page")
+    count = F.size(pages)
+    upward = F.zip_with(
+        F.slice(pages, 1, count - 1),
+        F.slice(pages, 2, count - 1),
+        lambda a, b: step(a["page"], b["page"], time, time, F.lit(1)),
     )
-    in_session = Window.partitionBy(*session_cols).orderBy(time_col)
-    crossing = (
-        seconds.withColumn("_next_time", F.lead(time_col).over(in_session))
-        .withColumn("_next_first", F.lead("_first_page").over(in_session))
-        .where(F.col("_next_time").isNotNull())
+    # The step into the next second; it drops out for the session's last second.
+    crossing = F.filter(
+        F.array(
+            step(F.element_at(pages, -1)["page"], F.col("_next_first"), time, F.col("_next_time"), F.lit(1))
+        ),
+        lambda s: s["to_time"].isNotNull(),
     )
-    across = shaped(
-        crossing, F.col("_last_page"), F.col("_next_first"), time, F.col("_next_time"), F.lit(1)
+    exploded = ordered.select(
+        *session_cols, F.explode(F.concat(repeats, upward, crossing)).alias("_step")
     )
-    return repeats.unionByName(upward).unionByName(across)
+    return exploded.select(*session_cols, *[F.col("_step")[c].alias(c) for c in STEP_COLUMNS])
 
 
 def expand_steps(steps: DataFrame) -> DataFrame:
