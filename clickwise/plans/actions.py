@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.actions import action_kind, category_ids
+from clickwise.operators.joins import join_small
 from clickwise.schemas import ACTION_COLUMNS
 from clickwise.sources.tables import TableSource, as_source
 
@@ -45,6 +46,11 @@ class ActionFilter:
 
 DEFAULT_FILTER = ActionFilter()
 
+# The user table is broadcast to the action scan when the kept users number at most this many
+# (a few tens of MB of ids); a larger table takes a shuffled join, where adaptive execution
+# splits the partitions of very active users.
+USER_BROADCAST_ROWS = 5_000_000
+
 
 def select_filtered_actions(
     actions: DataFrame, users: DataFrame, condition: ActionFilter = DEFAULT_FILTER
@@ -54,10 +60,12 @@ def select_filtered_actions(
     An inner join on user_id: actions of unknown users drop and an action repeats once per
     matching user row. A null age fails an active age bound (the comparison is not true).
     Both conditions sit below the join, so the date bound reaches the Parquet scan.
+    The kept users are counted first and broadcast when few enough.
     """
     kept_users = users.where(condition.user_condition()).select("user_id")
     kept_actions = actions.where(condition.action_condition())
-    return kept_actions.join(kept_users, "user_id", "inner").select(*ACTION_COLUMNS)
+    joined = join_small(kept_actions, kept_users, "user_id", "inner", max_rows=USER_BROADCAST_ROWS)
+    return joined.select(*ACTION_COLUMNS)
 
 
 def with_kind(actions: DataFrame, kind_col: str = "kind") -> DataFrame:

@@ -409,7 +409,8 @@ def within_lateness(clicks: DataFrame, retention_ms: int) -> DataFrame:
         "_batch",
         (F.greatest("_in_day", "_before_day") - F.lit(retention_ms)).alias("_watermark"),
     )
-    kept = tagged.join(marks, "_batch").where(
+    # One row per micro-batch: bounded by the stream's time span, not by its volume.
+    kept = join_small(tagged, marks, "_batch").where(
         F.col("_watermark").isNull() | (F.col("_ms") >= F.col("_watermark"))
     )
     return kept.select(*clicks.columns)

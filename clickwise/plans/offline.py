@@ -30,7 +30,7 @@ from clickwise.plans.categories import (
     top_category_sessions,
 )
 from clickwise.plans.funnel import DEFAULT_FLOW, conversion_rates, flow_actions, flow_pairs
-from clickwise.plans.regions import area_product_totals, product_clicks, rank_in_area
+from clickwise.plans.regions import area_product_totals, product_city_clicks, rank_in_area
 from clickwise.sinks.catalog import CatalogResultSink, load_shop_tables
 from clickwise.sources.tables import TableSource, as_source
 
@@ -77,7 +77,7 @@ def run_offline_task(
 
     areas = rank_in_area(
         area_product_totals(
-            product_clicks(
+            product_city_clicks(
                 source.read(spark, "user_visit_action"),
                 source.read(spark, "city_info"),
                 source.read(spark, "product_info"),
