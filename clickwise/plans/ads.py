@@ -361,25 +361,26 @@ def ads_start_latest_counts(
     return day_area_city_counts(clicks)
 
 
-def running_updates(clicks: DataFrame) -> DataFrame:
+def running_updates(clicks: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """The totals a stream upserts per micro-batch: for each batch and each key with new clicks
     in it, the key's running total through that batch. Keys without new clicks emit nothing."""
     keys = ["day", "area", "city", "ads_id"]
-    per_batch = clicks.groupBy(*keys, arrival_batch().alias("_batch")).agg(
+    per_batch = clicks.groupBy(*keys, arrival_batch(seconds=batch_seconds).alias("_batch")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     running = F.sum("_n").over(
         Window.partitionBy(*keys).orderBy("_batch").rowsBetween(Window.unboundedPreceding, 0)
     )
     return per_batch.select(
-        batch_start(F.col("_batch")).alias("batch_start"), *keys, running.cast("long").alias("clicks")
+        batch_start(F.col("_batch"), batch_seconds).alias("batch_start"),
+        *keys,
+        running.cast("long").alias("clicks"),
     )
 
 
-BATCHES_PER_DAY = 86_400 // BATCH_SECONDS
-
-
-def within_lateness(clicks: DataFrame, retention_ms: int) -> DataFrame:
+def within_lateness(
+    clicks: DataFrame, retention_ms: int, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """Clicks not later than the stream's watermark allows.
 
     The watermark of micro-batch n is the latest event time among clicks of batches before n,
@@ -389,10 +390,11 @@ def within_lateness(clicks: DataFrame, retention_ms: int) -> DataFrame:
     days.
     """
     ms = F.unix_millis("ts")
-    tagged = clicks.withColumn("_batch", arrival_batch()).withColumn("_ms", ms)
+    tagged = clicks.withColumn("_batch", arrival_batch(seconds=batch_seconds)).withColumn("_ms", ms)
     per_batch = tagged.groupBy("_batch").agg(F.max("_ms").alias("_max"))
     per_batch = per_batch.withColumn(
-        "_arrival_day", F.call_function("div", F.col("_batch"), F.lit(BATCHES_PER_DAY))
+        "_arrival_day",
+        F.call_function("div", F.col("_batch"), F.lit(max(1, 86_400 // batch_seconds))),
     )
     earlier_in_day = F.max("_max").over(
         Window.partitionBy("_arrival_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)

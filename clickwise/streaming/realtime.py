@@ -28,6 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,12 +92,25 @@ PANES = T.StructType(
 )
 
 
+MARKS = T.StructType([T.StructField("max_ts_ms", T.LongType())])
+
+DAY_MS = 86_400_000
+
+
 @dataclass(frozen=True)
 class StreamSettings:
+    """Parameters of the stream job.
+
+    ``retention_ms`` sets a lateness limit: the watermark of a batch is the latest event time of
+    earlier batches minus the retention, clicks behind it are dropped (and logged), and a day's
+    totals leave the state once the watermark passes the day's end. None keeps every day open.
+    """
+
     threshold: int = DEFAULT_THRESHOLD
     detect_abusers: bool = True
     window_ms: int = HOUR_MS
     pane_ms: int = PANE_MS
+    retention_ms: int | None = None
 
 
 def _merge_counts(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
@@ -125,6 +139,7 @@ class AdsStreamJob:
         self.counters = VersionedTable(spark, f"{self.state_dir}/counters", COUNTERS)
         self.totals = VersionedTable(spark, f"{self.state_dir}/totals", TOTALS)
         self.panes = VersionedTable(spark, f"{self.state_dir}/panes", PANES)
+        self.marks = VersionedTable(spark, f"{self.state_dir}/marks", MARKS)
 
     # -- side outputs, one folder per batch id so a replay overwrites its own output --
 
@@ -157,11 +172,17 @@ class AdsStreamJob:
             if settings.detect_abusers:
                 upserts += self._update_blacklist(accepted, bans_before, banned, batch_id)
 
-            totals_delta = accepted.groupBy("day", "area", "city", "ads_id").agg(
+            counted = accepted
+            if settings.retention_ms is not None:
+                counted = self._drop_late(accepted, batch_id)
+
+            totals_delta = counted.groupBy("day", "area", "city", "ads_id").agg(
                 F.count(F.lit(1)).alias("clicks")
             )
             keys = ["day", "area", "city", "ads_id"]
             totals_new = _merge_counts(self.totals.read_before(batch_id), totals_delta, keys)
+            if settings.retention_ms is not None:
+                totals_new = self._expire_days(totals_new, batch_id)
             self.totals.write(totals_new, batch_id)
             totals_now = self.totals.read_version(batch_id)
             changed = totals_now.join(totals_delta.select(*keys), keys, "left_semi")
@@ -174,7 +195,7 @@ class AdsStreamJob:
             )
             upserts.append(area_top3_kv(top_ads(per_ad), AREA_TOP3_HASH_PREFIX))
 
-            replacements.append((LAST_HOUR_HASH, self._update_panes(accepted, batch_id)))
+            replacements.append((LAST_HOUR_HASH, self._update_panes(counted, batch_id)))
 
             if self.kv is not None:
                 self.kv.commit(batch_id, upserts=upserts, replacements=replacements)
@@ -208,6 +229,29 @@ class AdsStreamJob:
         )
         return [counter_fields, ban_members]
 
+    def _watermark(self, marks: DataFrame):
+        """Latest event time in ``marks`` minus the retention, as a scalar column (null if none)."""
+        return marks.select(F.max("max_ts_ms") - F.lit(self.settings.retention_ms)).scalar()
+
+    def _drop_late(self, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """Clicks at or after the watermark of earlier batches; the rest go to the late output."""
+        marks_before = self.marks.read_before(batch_id)
+        watermark = self._watermark(marks_before)
+        ms = F.unix_millis("ts")
+        on_time = watermark.isNull() | (ms >= watermark)
+        accepted.where(~on_time).write.mode("overwrite").parquet(self._output("late", batch_id))
+        latest = marks_before.select("max_ts_ms").unionByName(accepted.select(ms.alias("max_ts_ms")))
+        self.marks.write(latest.agg(F.max("max_ts_ms").alias("max_ts_ms")), batch_id)
+        return accepted.where(on_time)
+
+    def _expire_days(self, totals: DataFrame, batch_id: int) -> DataFrame:
+        """Move totals of days wholly behind the next batch's watermark to the final output."""
+        watermark = self._watermark(self.marks.read_version(batch_id))
+        day_end = (F.unix_date(F.to_date("day")).cast("long") + 1) * F.lit(DAY_MS)
+        closed = watermark.isNotNull() & (day_end <= watermark)
+        totals.where(closed).write.mode("overwrite").parquet(self._output("closed_totals", batch_id))
+        return totals.where(~closed)
+
     def _update_panes(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Keep 6-second pane counts of the trailing hour; return the last-hour hash contents."""
         pane_ms, window_ms = self.settings.pane_ms, self.settings.window_ms
@@ -258,7 +302,15 @@ class AdsStreamJob:
     # -- state as it stands --
 
     def current_totals(self) -> DataFrame:
-        return self.totals.read_before(None)
+        """Totals of every key: those still in state plus those of days closed by retention."""
+        live = self.totals.read_before(None)
+        if self.settings.retention_ms is None:
+            return live
+        try:
+            closed = self.read_output("closed_totals").select(*TOTALS.fieldNames())
+        except AnalysisException:
+            return live
+        return live.unionByName(closed)
 
     def current_bans(self) -> DataFrame:
         return self.bans.read_before(None)

@@ -118,3 +118,22 @@ def test_restart_and_replay(spark, small_dir, tmp_path, expected):
     replay = spark.read.parquet(paths[-1])
     restarted.process(replay, last)
     assert sorted(spark_rows(restarted.current_totals()), key=repr) == sorted(before, key=repr)
+
+
+def test_lateness_limit_matches_batch(spark, small_dir, tmp_path):
+    topic = str(tmp_path / "topic")
+    _split_topic(small_dir, topic)
+    stored = spark.read.parquet(os.path.join(small_dir, "ads_blacklist.parquet"))
+    retention = 60 * 60 * 1000
+    settings = StreamSettings(detect_abusers=False, retention_ms=retention)
+    job = AdsStreamJob(spark, str(tmp_path / "state"), stored, None, settings)
+    _run(spark, job, topic, str(tmp_path / "checkpoint"))
+
+    raw = spark.read.parquet(os.path.join(small_dir, "ads_log.parquet"))
+    clean = ads.drop_blacklisted(ads.parsed_clicks(raw), stored)
+    kept = ads.within_lateness(clean, retention, batch_seconds=BATCH_SECONDS)
+    _same(job.current_totals(), ads.day_area_city_counts(kept))
+    late = job.read_output("late").count()
+    assert late == clean.count() - kept.count()
+    assert late > 0
+    assert job.read_output("closed_totals").count() > 0
