@@ -1,0 +1,3 @@
+"""Reusable DataFrame operators: size-checked joins, top-k per group, session steps and
+share-of-total summaries.
+"""

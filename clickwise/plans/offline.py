@@ -41,6 +41,15 @@ RESULT_TABLES = [
     "area_click_top10",
 ]
 
+SHARED_COLUMNS = [
+    "session_id",
+    "page_id",
+    "action_time",
+    "click_category_id",
+    "order_category_ids",
+    "pay_category_ids",
+]
+
 DEFAULT_RESULTS_DATABASE = "shop_reports"
 DEFAULT_SHOP_DATABASE = "shop"
 
@@ -56,9 +65,10 @@ def run_offline_task(
     """Run the four batch analyses for one task and write them to ``sink``; return the task id."""
     task_id = task_id or str(uuid.uuid4())
     source = as_source(tables)
+    # Only the columns the three shared analyses read are kept, not the whole action row.
     actions = select_filtered_actions(
         source.read(spark, "user_visit_action"), source.read(spark, "user_info"), condition
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).select(*SHARED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         top = top_categories(count_by_category(actions)).select("category_id", *COUNT_COLUMNS)
         top = top.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,0 +1,3 @@
+"""Result and state sinks: catalog tables, JDBC tables, key-value hashes and versioned
+snapshot tables.
+"""
