@@ -70,3 +70,93 @@ class VersionedTable:
             data_fs, data = self._fs_path(f"v={old}")
             data_fs.delete(data, True)
             self._written = [v for v in self._written if v != old]
+
+
+class DayVersionedTable:
+    """A versioned table split by a day column, where a batch rewrites only the days it touches.
+
+    Version n of day d lives in ``<path>/v=<n>/_day=<d>`` and is committed by the marker
+    ``<path>/_committed/<d>/<n>`` (``<n>.empty`` when the day has no rows in that version).
+    Reading state for some days takes, for each day, its newest committed version before the
+    batch; days a batch does not touch keep their older versions, so the cost of a batch follows
+    the days it changes, not the whole history. Rows with a null day are kept under ``NULL_DAY``.
+    """
+
+    NULL_DAY = "none"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day_col: str = "day"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.day_col = day_col
+
+    def _fs(self, suffix: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{suffix}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, path
+
+    def _committed(self) -> dict[str, dict[int, bool]]:
+        """For each day, its committed versions and whether each holds rows."""
+        fs, marks = self._fs("_committed")
+        if not fs.exists(marks):
+            return {}
+        versions: dict[str, dict[int, bool]] = {}
+        for day_dir in fs.listStatus(marks):
+            day = day_dir.getPath().getName()
+            found = {}
+            for status in fs.listStatus(day_dir.getPath()):
+                name = status.getPath().getName()
+                found[int(name.split(".")[0])] = not name.endswith(".empty")
+            versions[day] = found
+        return versions
+
+    def days(self) -> list[str]:
+        """Days that have rows in their newest committed version."""
+        return [d for d, v in self._committed().items() if v and v[max(v)]]
+
+    def latest_version(self) -> int | None:
+        every = [n for versions in self._committed().values() for n in versions]
+        return max(every) if every else None
+
+    def read(self, days: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """For each day (all days if None), its newest committed version before ``before``."""
+        paths = []
+        for day, versions in self._committed().items():
+            if days is not None and day not in days:
+                continue
+            older = [n for n in versions if before is None or n < before]
+            if older and versions[max(older)]:
+                paths.append(f"{self.path}/v={max(older)}/_day={day}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def day_key(self):
+        from pyspark.sql import functions as F
+
+        return F.coalesce(F.col(self.day_col), F.lit(self.NULL_DAY))
+
+    def write(self, df: DataFrame, days: list[str], version: int) -> None:
+        """Write version ``version`` of the given days from df, then mark each day committed.
+
+        ``days`` are day keys (``NULL_DAY`` for null days); a listed day without rows in df
+        becomes empty in this version.
+        """
+        columns = [f.name for f in self.schema.fields]
+        for day in days:
+            for suffix in ("", ".empty"):
+                fs, mark = self._fs(f"_committed/{day}/{version}{suffix}")
+                if fs.exists(mark):
+                    fs.delete(mark, False)
+        (
+            df.select(*columns, self.day_key().alias("_day"))
+            .write.mode("overwrite")
+            .partitionBy("_day")
+            .parquet(f"{self.path}/v={version}")
+        )
+        for day in days:
+            data_fs, data = self._fs(f"v={version}/_day={day}")
+            suffix = "" if data_fs.exists(data) else ".empty"
+            fs, mark = self._fs(f"_committed/{day}/{version}{suffix}")
+            fs.create(mark, True).close()

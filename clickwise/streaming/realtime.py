@@ -26,6 +26,7 @@ Per micro-batch:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -53,7 +54,7 @@ from clickwise.plans.ads import (
 )
 from clickwise.session import scratch_path
 from clickwise.sinks.kv import KeyValueStore, TableKeyValueStore
-from clickwise.sinks.versioned import VersionedTable
+from clickwise.sinks.versioned import DayVersionedTable, VersionedTable
 from clickwise.sources.ads_topic import topic_table_stream
 from clickwise.sources.tables import TableSource, as_source
 
@@ -113,6 +114,12 @@ class StreamSettings:
     retention_ms: int | None = None
 
 
+def touched_days(delta: DataFrame) -> list[str]:
+    """The distinct day keys of a batch's counts: a handful, however many clicks it holds."""
+    key = F.coalesce(F.col("day"), F.lit(DayVersionedTable.NULL_DAY))
+    return sorted(r[0] for r in delta.select(key).distinct().collect())
+
+
 def _merge_counts(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Add delta counts to old counts per key."""
     both = old.select(*keys, "clicks").unionByName(delta.select(*keys, "clicks"))
@@ -136,8 +143,8 @@ class AdsStreamJob:
         self.kv = kv
         self.settings = settings
         self.bans = VersionedTable(spark, f"{self.state_dir}/bans", BANS)
-        self.counters = VersionedTable(spark, f"{self.state_dir}/counters", COUNTERS)
-        self.totals = VersionedTable(spark, f"{self.state_dir}/totals", TOTALS)
+        self.counters = DayVersionedTable(spark, f"{self.state_dir}/counters", COUNTERS)
+        self.totals = DayVersionedTable(spark, f"{self.state_dir}/totals", TOTALS)
         self.panes = VersionedTable(spark, f"{self.state_dir}/panes", PANES)
         self.marks = VersionedTable(spark, f"{self.state_dir}/marks", MARKS)
 
@@ -179,12 +186,22 @@ class AdsStreamJob:
             totals_delta = counted.groupBy("day", "area", "city", "ads_id").agg(
                 F.count(F.lit(1)).alias("clicks")
             )
+            totals_delta = totals_delta.persist(StorageLevel.MEMORY_AND_DISK)
             keys = ["day", "area", "city", "ads_id"]
-            totals_new = _merge_counts(self.totals.read_before(batch_id), totals_delta, keys)
+            days = touched_days(totals_delta)
+            closing: list[str] = []
             if settings.retention_ms is not None:
-                totals_new = self._expire_days(totals_new, batch_id)
-            self.totals.write(totals_new, batch_id)
-            totals_now = self.totals.read_version(batch_id)
+                closing = self._closed_days(batch_id, days)
+            state_days = sorted(set(days) | set(closing))
+            totals_new = _merge_counts(self.totals.read(state_days, batch_id), totals_delta, keys)
+            if closing:
+                closed = F.col("day").isin(closing)
+                totals_new.where(closed).write.mode("overwrite").parquet(
+                    self._output("closed_totals", batch_id)
+                )
+                totals_new = totals_new.where(~closed)
+            self.totals.write(totals_new, state_days, batch_id)
+            totals_now = self.totals.read(days, batch_id + 1)
             changed = totals_now.join(totals_delta.select(*keys), keys, "left_semi")
             upserts.append(day_area_city_kv(changed, DAY_AREA_CITY_ADS_HASH))
 
@@ -199,6 +216,7 @@ class AdsStreamJob:
 
             if self.kv is not None:
                 self.kv.commit(batch_id, upserts=upserts, replacements=replacements)
+            totals_delta.unpersist()
             accepted.unpersist()
         finally:
             raw.unpersist()
@@ -208,9 +226,11 @@ class AdsStreamJob:
     ) -> list[DataFrame]:
         keys = ["day", "user_id", "ads_id"]
         delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-        counters_new = _merge_counts(self.counters.read_before(batch_id), delta, keys)
-        self.counters.write(counters_new, batch_id)
-        counters_now = self.counters.read_version(batch_id)
+        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        days = touched_days(delta)
+        counters_new = _merge_counts(self.counters.read(days, batch_id), delta, keys)
+        self.counters.write(counters_new, days, batch_id)
+        counters_now = self.counters.read(days, batch_id + 1)
         touched = counters_now.join(delta.select(*keys), keys, "left_semi")
         over = touched.where(F.col("clicks") > self.settings.threshold).select("user_id").distinct()
         new_bans = over.join(banned, "user_id", "left_anti").select(
@@ -244,13 +264,20 @@ class AdsStreamJob:
         self.marks.write(latest.agg(F.max("max_ts_ms").alias("max_ts_ms")), batch_id)
         return accepted.where(on_time)
 
-    def _expire_days(self, totals: DataFrame, batch_id: int) -> DataFrame:
-        """Move totals of days wholly behind the next batch's watermark to the final output."""
-        watermark = self._watermark(self.marks.read_version(batch_id))
-        day_end = (F.unix_date(F.to_date("day")).cast("long") + 1) * F.lit(DAY_MS)
-        closed = watermark.isNotNull() & (day_end <= watermark)
-        totals.where(closed).write.mode("overwrite").parquet(self._output("closed_totals", batch_id))
-        return totals.where(~closed)
+    def _closed_days(self, batch_id: int, touched: list[str]) -> list[str]:
+        """Days in the totals state or this batch that end at or before the next watermark."""
+        latest = self.marks.read_version(batch_id).first()
+        if latest is None or latest.max_ts_ms is None:
+            return []
+        watermark = latest.max_ts_ms - self.settings.retention_ms
+        closed = []
+        for day in set(self.totals.days()) | set(touched):
+            if day == DayVersionedTable.NULL_DAY:
+                continue
+            end = (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS + DAY_MS
+            if end <= watermark:
+                closed.append(day)
+        return sorted(closed)
 
     def _update_panes(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Keep 6-second pane counts of the trailing hour; return the last-hour hash contents."""
@@ -303,7 +330,7 @@ class AdsStreamJob:
 
     def current_totals(self) -> DataFrame:
         """Totals of every key: those still in state plus those of days closed by retention."""
-        live = self.totals.read_before(None)
+        live = self.totals.read()
         if self.settings.retention_ms is None:
             return live
         try:
@@ -316,7 +343,7 @@ class AdsStreamJob:
         return self.bans.read_before(None)
 
     def current_counters(self) -> DataFrame:
-        return self.counters.read_before(None)
+        return self.counters.read()
 
     def current_last_hour(self) -> DataFrame:
         return self.minute_counts(self.panes.read_before(None))

@@ -113,7 +113,7 @@ def test_restart_and_replay(spark, small_dir, tmp_path, expected):
     _same(restarted.current_totals(), ads.day_area_city_counts(expected.accepted))
 
     # Running the last batch again leaves every table as it was.
-    last = restarted.totals.latest_before(None)
+    last = restarted.totals.latest_version()
     before = spark_rows(restarted.current_totals())
     replay = spark.read.parquet(paths[-1])
     restarted.process(replay, last)
