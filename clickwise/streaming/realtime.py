@@ -175,9 +175,10 @@ class AdsStreamJob:
 
             upserts: list[DataFrame] = []
             replacements: list[tuple[str, DataFrame]] = []
+            cached: list[DataFrame] = [accepted]
 
             if settings.detect_abusers:
-                upserts += self._update_blacklist(accepted, bans_before, banned, batch_id)
+                upserts += self._update_blacklist(accepted, bans_before, banned, batch_id, cached)
 
             counted = accepted
             if settings.retention_ms is not None:
@@ -187,6 +188,7 @@ class AdsStreamJob:
                 F.count(F.lit(1)).alias("clicks")
             )
             totals_delta = totals_delta.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(totals_delta)
             keys = ["day", "area", "city", "ads_id"]
             days = touched_days(totals_delta)
             closing: list[str] = []
@@ -216,17 +218,23 @@ class AdsStreamJob:
 
             if self.kv is not None:
                 self.kv.commit(batch_id, upserts=upserts, replacements=replacements)
-            totals_delta.unpersist()
-            accepted.unpersist()
+            for frame in cached:
+                frame.unpersist()
         finally:
             raw.unpersist()
 
     def _update_blacklist(
-        self, accepted: DataFrame, bans_before: DataFrame, banned: DataFrame, batch_id: int
+        self,
+        accepted: DataFrame,
+        bans_before: DataFrame,
+        banned: DataFrame,
+        batch_id: int,
+        cached: list[DataFrame],
     ) -> list[DataFrame]:
         keys = ["day", "user_id", "ads_id"]
         delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
         delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(delta)
         days = touched_days(delta)
         counters_new = _merge_counts(self.counters.read(days, batch_id), delta, keys)
         self.counters.write(counters_new, days, batch_id)
