@@ -74,3 +74,32 @@ def assert_same_rows(df: DataFrame, sql: str, folder: str) -> None:
             f"{len(got)} rows vs {len(expected)} expected; only in Spark: {only_got}; "
             f"only in SQL: {only_exp}"
         )
+
+
+def assert_same_rows_in_duckdb(df: DataFrame, sql: str, folder: str, scratch: str) -> None:
+    """Compare a large result inside DuckDB: both sides as multisets, timestamps as epoch micros."""
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            cols.append(F.unix_micros(F.col(field.name).cast("timestamp")).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    out = os.path.join(scratch, "spark_result")
+    df.select(cols).write.parquet(out)
+    con = duck_connection(folder)
+    try:
+        con.execute(f"CREATE TEMP TABLE raw_want AS {sql}")
+        names = [r[0] for r in con.execute("DESCRIBE raw_want").fetchall()]
+        types = {r[0]: r[1] for r in con.execute("DESCRIBE raw_want").fetchall()}
+        assert names == df.columns, f"columns differ: {df.columns} vs {names}"
+        select = ", ".join(
+            f"epoch_us({n}) AS {n}" if types[n].startswith("TIMESTAMP") else n for n in names
+        )
+        con.execute(f"CREATE TEMP TABLE want AS SELECT {select} FROM raw_want")
+        con.execute(f"CREATE TEMP TABLE got AS SELECT {', '.join(names)} FROM read_parquet('{out}/*.parquet')")
+        missing = con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
+        extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchall()[0][0]
+        total = con.execute("SELECT count(*) FROM want").fetchall()[0][0]
+        assert (missing, extra) == (0, 0), f"{missing} rows missing and {extra} extra of {total}"
+    finally:
+        con.close()

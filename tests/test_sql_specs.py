@@ -4,7 +4,7 @@ import pytest
 
 from clickwise.plans import actions, ads, blacklist, categories, funnel, regions
 from clickwise.plans.sql_spec import spec_names, spec_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, assert_same_rows_in_duckdb
 
 QUERIES = {
     "filtered_actions": actions.filtered_actions,
@@ -55,7 +55,8 @@ QUERIES = {
 # also compared at thresholds that ban some users.
 THRESHOLDS = [3, 50]
 
-# Queries whose result has millions of rows at sf0.01 are compared on the sf0.001 tables.
+# Queries whose result has millions of rows at sf0.01: compared row by row on the sf0.001
+# tables, and inside DuckDB on the sf0.01 tables.
 LARGE = {
     "ads_sliding_hour_totals": ads.ads_sliding_hour_totals,
 }
@@ -70,6 +71,11 @@ def test_large_query_matches_sql(spark, small_dir, name):
     assert_same_rows(LARGE[name](spark, small_dir), spec_sql(name), small_dir)
 
 
+@pytest.mark.parametrize("name", sorted(LARGE))
+def test_large_query_matches_sql_in_duckdb(spark, sf_dir, tmp_path, name):
+    assert_same_rows_in_duckdb(LARGE[name](spark, sf_dir), spec_sql(name), sf_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_sql(spark, sf_dir, name):
     assert_same_rows(QUERIES[name](spark, sf_dir), spec_sql(name), sf_dir)
