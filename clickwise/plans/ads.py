@@ -431,3 +431,23 @@ def day_area_city_ads_retention(
 ) -> DataFrame:
     """Running totals with a lateness limit: clicks behind the watermark are dropped."""
     return day_area_city_counts(within_lateness(clean_stored(spark, tables), retention_ms))
+
+
+def ads_city_area_mismatch(spark: SparkSession, tables: str | TableSource) -> DataFrame:
+    """Clicks whose message files a known city under another area than the city table does.
+
+    The ad server and the shop's city table can disagree about a city's sales area; regional ad
+    reports then split that city's clicks. One row per (city, message area, table area) with the
+    clicks of the whole topic, repeats included and no blacklist applied. City names compare
+    exactly; a city the table files under no area disagrees with every message area.
+    """
+    source = as_source(tables)
+    cities = source.read(spark, "city_info").select(
+        F.col("city_name").alias("city"), F.col("area").alias("table_area")
+    )
+    clicks = parsed_clicks(_raw(spark, source)).select("city", "area")
+    per_city = clicks.groupBy("city", "area").agg(F.count(F.lit(1)).alias("clicks"))
+    joined = join_small(per_city, cities, "city", "inner")
+    return joined.where(~F.col("area").eqNullSafe(F.col("table_area"))).select(
+        "city", F.col("area").alias("message_area"), "table_area", "clicks"
+    )

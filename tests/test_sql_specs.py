@@ -42,6 +42,7 @@ QUERIES = {
     "ads_start_latest_counts": ads.ads_start_latest_counts,
     "day_area_city_ads_updates": ads.day_area_city_ads_updates,
     "day_area_city_ads_retention": ads.day_area_city_ads_retention,
+    "ads_city_area_mismatch": ads.ads_city_area_mismatch,
     "ads_blacklist_detect": blacklist.ads_blacklist_detect,
     "ads_clean_clicks": blacklist.ads_clean_clicks,
     "ads_blacklisted_clicks": blacklist.ads_blacklisted_clicks,
