@@ -31,7 +31,13 @@ from clickwise.plans.categories import (
 )
 from clickwise.plans.funnel import DEFAULT_FLOW, conversion_rates, flow_actions, flow_pairs
 from clickwise.plans.regions import area_product_totals, product_city_clicks, rank_in_area
-from clickwise.sinks.catalog import CatalogResultSink, load_shop_tables
+from clickwise.schemas import TABLE_SCHEMAS
+from clickwise.sinks.catalog import (
+    CatalogResultSink,
+    ensure_database,
+    load_shop_tables,
+    overwrite_table,
+)
 from clickwise.sources.tables import TableSource, as_source
 
 RESULT_TABLES = [
@@ -115,12 +121,23 @@ def offline_task_run(spark: SparkSession, tables: str | TableSource) -> DataFram
 
 
 def shop_actions_load(
-    spark: SparkSession, tables: str | TableSource, database: str = DEFAULT_SHOP_DATABASE
+    spark: SparkSession,
+    tables: str | TableSource,
+    database: str = DEFAULT_SHOP_DATABASE,
+    action_table: str = "user_visit_action",
 ) -> DataFrame:
-    """Load the raw shop tables into catalog database ``database``; return the action table.
+    """Load the raw action log into ``database.action_table``, and the user, city and product
+    tables beside it under their own names; return the action table read back.
 
     Every table is replaced as a whole, with its fixed schema and values unchanged, so a second
     run leaves the same contents.
     """
-    loaded = load_shop_tables(spark, as_source(tables), database)
-    return loaded["user_visit_action"]
+    source = as_source(tables)
+    ensure_database(spark, database)
+    load_shop_tables(spark, source, database, ["user_info", "city_info", "product_info"])
+    return overwrite_table(
+        spark,
+        source.read(spark, "user_visit_action"),
+        f"`{database}`.`{action_table}`",
+        TABLE_SCHEMAS["user_visit_action"],
+    )

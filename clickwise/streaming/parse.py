@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwise.plans.ads import parsed_clicks, rejected_messages
 from clickwise.schemas import AD_CLICK_COLUMNS
 from clickwise.session import scratch_path
+from clickwise.streaming.realtime import raise_on_rejects
 from clickwise.sources.ads_topic import topic_table_stream
 from clickwise.sources.tables import TableSource, as_source
 
@@ -25,16 +26,21 @@ def start_parse_stream(
     checkpoint_location: str,
     available_now: bool = False,
     processing_time: str = "2 seconds",
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Start a query that writes parsed clicks and rejected messages per micro-batch."""
+    """Start a query that writes parsed clicks and rejected messages per micro-batch.
+
+    With ``strict`` a batch holding a malformed message fails, after its rejects are written.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rejects = f"{rejects_path}/batch_id={batch_id}"
+            rejected_messages(batch).write.mode("overwrite").parquet(rejects)
+            if strict:
+                raise_on_rejects(batch.sparkSession, rejects, batch_id)
             parsed_clicks(batch).write.mode("overwrite").parquet(f"{clicks_path}/batch_id={batch_id}")
-            rejected_messages(batch).write.mode("overwrite").parquet(
-                f"{rejects_path}/batch_id={batch_id}"
-            )
         finally:
             batch.unpersist()
 

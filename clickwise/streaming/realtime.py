@@ -105,6 +105,7 @@ class StreamSettings:
     ``retention_ms`` sets a lateness limit: the watermark of a batch is the latest event time of
     earlier batches minus the retention, clicks behind it are dropped (and logged), and a day's
     totals leave the state once the watermark passes the day's end. None keeps every day open.
+    With ``strict_parsing`` a batch holding a malformed message fails instead of setting it aside.
     """
 
     threshold: int = DEFAULT_THRESHOLD
@@ -112,6 +113,21 @@ class StreamSettings:
     window_ms: int = HOUR_MS
     pane_ms: int = PANE_MS
     retention_ms: int | None = None
+    strict_parsing: bool = False
+
+
+class MalformedMessages(ValueError):
+    """A micro-batch held messages that cannot be parsed while parsing is strict."""
+
+
+def raise_on_rejects(spark: SparkSession, rejects_path: str, batch_id: int) -> None:
+    rejects = spark.read.parquet(rejects_path)
+    first = rejects.select("topic_partition", "msg_offset", "reason").first()
+    if first is not None:
+        raise MalformedMessages(
+            f"batch {batch_id}: message {first.topic_partition}/{first.msg_offset} is malformed "
+            f"({first.reason})"
+        )
 
 
 def touched_days(delta: DataFrame) -> list[str]:
@@ -162,7 +178,10 @@ class AdsStreamJob:
         settings = self.settings
         raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected_messages(raw).write.mode("overwrite").parquet(self._output("rejects", batch_id))
+            rejects_path = self._output("rejects", batch_id)
+            rejected_messages(raw).write.mode("overwrite").parquet(rejects_path)
+            if settings.strict_parsing:
+                raise_on_rejects(self.spark, rejects_path, batch_id)
             clicks = parsed_clicks(raw)
 
             bans_before = self.bans.read_before(batch_id)

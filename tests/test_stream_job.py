@@ -1,5 +1,6 @@
 """The stream job, fed the topic as a few micro-batches, agrees with the batch computations."""
 
+import datetime as dt
 import os
 import time
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from clickwise.plans import ads, blacklist
 from clickwise.sinks.kv import TableKeyValueStore
 from clickwise.sources.ads_topic import message_files_stream
-from clickwise.streaming.realtime import AdsStreamJob, StreamSettings
+from clickwise.schemas import ADS_BLACKLIST, ADS_LOG
+from clickwise.streaming.realtime import AdsStreamJob, MalformedMessages, StreamSettings
 from tests.compare import spark_rows
 
 BATCH_SECONDS = 6 * 3600
@@ -137,3 +139,19 @@ def test_lateness_limit_matches_batch(spark, small_dir, tmp_path):
     assert late == clean.count() - kept.count()
     assert late > 0
     assert job.read_output("closed_totals").count() > 0
+
+
+def test_strict_parsing_fails_on_a_malformed_message(spark, tmp_path):
+    # Messages made up for this test; the second one is malformed on purpose.
+    rows = [
+        (0, 0, dt.datetime(2025, 6, 14, tzinfo=dt.timezone.utc), "1749859232858,A,B,1,2"),
+        (0, 1, dt.datetime(2025, 6, 14, tzinfo=dt.timezone.utc), "heartbeat"),
+    ]
+    raw = spark.createDataFrame(rows, ADS_LOG)
+    stored = spark.createDataFrame([], ADS_BLACKLIST)
+    job = AdsStreamJob(spark, str(tmp_path / "state"), stored, None, StreamSettings(strict_parsing=True))
+    with pytest.raises(MalformedMessages):
+        job.process(raw, 0)
+    lenient = AdsStreamJob(spark, str(tmp_path / "state2"), stored, None, StreamSettings())
+    lenient.process(raw, 0)
+    assert [r.reason for r in lenient.read_output("rejects").collect()] == ["too_few_fields"]
