@@ -5,7 +5,7 @@ The stream writes its running totals, rankings and trends into hashes:
 * ``upserts``: fields replaced with new values, other fields of the hash kept;
 * ``replacements``: whole hashes rewritten, so fields not given are removed.
 
-``TableKeyValueStore`` keeps the hashes as a versioned table on shared storage, one snapshot per
+``TableKeyValueStore`` keeps the hashes as a change log on shared storage, one entry per
 micro-batch, which makes every batch's writes idempotent. ``RedisKeyValueStore`` writes to a
 Redis server from the executors, one connection per task with pipelined commands; it needs the
 ``redis`` client package on the cluster.
@@ -42,12 +42,34 @@ class KeyValueStore(Protocol):
     def read(self) -> DataFrame: ...
 
 
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("hash_key", T.StringType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("cleared", T.BooleanType()),
+    ]
+)
+
+
 class TableKeyValueStore:
-    """Hashes as rows (hash_key, field, value) in a table versioned per micro-batch."""
+    """Hashes kept as a change log on shared storage, one entry per micro-batch.
+
+    A commit appends only what the batch changes: the upserted fields, and for each replaced
+    hash a marker that clears its older fields together with its new fields. The contents are, per
+    (hash, field), the newest value written no earlier than the hash was last cleared. Every
+    ``compact_every`` versions the contents are written out as a snapshot, and reads start from
+    the newest snapshot, so neither writes nor reads grow with the whole history. A batch that is
+    committed again replaces its own log entry, so replays change nothing.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50):
         self.spark = spark
-        self.table = VersionedTable(spark, path, KV_SCHEMA)
+        self.path = path.rstrip("/")
+        self.log = VersionedTable(spark, f"{self.path}/log", LOG_SCHEMA, keep=10**9)
+        self.snapshots = VersionedTable(spark, f"{self.path}/snapshots", KV_SCHEMA)
+        self.compact_every = compact_every
 
     def commit(
         self,
@@ -55,24 +77,53 @@ class TableKeyValueStore:
         upserts: Iterable[DataFrame] = (),
         replacements: Iterable[tuple[str, DataFrame]] = (),
     ) -> None:
-        current = self.table.read_before(version)
-        replacements = list(replacements)
-        replaced_keys = [key for key, _ in replacements]
-        if replaced_keys:
-            current = current.where(~F.col("hash_key").isin(replaced_keys))
-        changes = [df.select("hash_key", "field", "value") for df in upserts]
-        changes += [df.select("hash_key", "field", "value") for _, df in replacements]
-        if changes:
-            new_rows = changes[0]
-            for more in changes[1:]:
-                new_rows = new_rows.unionByName(more)
-            current = current.join(
-                new_rows.select("hash_key", "field"), ["hash_key", "field"], "left_anti"
-            ).unionByName(new_rows)
-        self.table.write(current, version)
+        def entries(df: DataFrame) -> DataFrame:
+            return df.select(
+                "hash_key", "field", "value",
+                F.lit(version).cast("long").alias("version"), F.lit(False).alias("cleared"),
+            )
+
+        changes = [entries(df) for df in upserts]
+        for key, df in replacements:
+            clear = self.spark.createDataFrame([(key, None, None, version, True)], LOG_SCHEMA)
+            changes += [clear, entries(df)]
+        batch = changes[0] if changes else self.spark.createDataFrame([], LOG_SCHEMA)
+        for more in changes[1:]:
+            batch = batch.unionByName(more)
+        self.log.write(batch, version)
+        # A replayed batch finds its snapshot already committed, and that snapshot is right.
+        if version % self.compact_every == 0 and version not in self.snapshots.versions():
+            self.snapshots.write(self.contents(version + 1), version)
+            self.log.drop_written_through(version)
+
+    def contents(self, before: int | None = None) -> DataFrame:
+        """The hashes as they stand after every version before ``before`` (all if None)."""
+        base_version = self.snapshots.latest_before(before)
+        base = self.snapshots.read_version(base_version).select(
+            "hash_key", "field", "value",
+            F.lit(-1).cast("long").alias("version"), F.lit(False).alias("cleared"),
+        )
+        newer = [
+            v for v in self.log.versions()
+            if (base_version is None or v > base_version) and (before is None or v < before)
+        ]
+        entries = base
+        if newer:
+            paths = [f"{self.log.path}/v={v}" for v in newer]
+            entries = base.unionByName(self.spark.read.schema(LOG_SCHEMA).parquet(*paths))
+        cleared = entries.where("cleared").groupBy("hash_key").agg(
+            F.max("version").alias("_cleared_at")
+        )
+        latest = entries.where(~F.col("cleared")).groupBy("hash_key", "field").agg(
+            F.max_by("value", "version").alias("value"), F.max("version").alias("_at")
+        )
+        kept = latest.join(cleared, "hash_key", "left").where(
+            F.col("_cleared_at").isNull() | (F.col("_at") >= F.col("_cleared_at"))
+        )
+        return kept.select("hash_key", "field", "value")
 
     def read(self) -> DataFrame:
-        return self.table.read_before(None)
+        return self.contents(None)
 
 
 class RedisKeyValueStore:

@@ -61,6 +61,15 @@ class VersionedTable:
         self._written.append(version)
         self._drop_old_snapshots()
 
+    def drop_written_through(self, version: int) -> None:
+        """Delete the versions up to ``version`` that this object wrote in this run."""
+        for old in sorted(v for v in set(self._written) if v <= version):
+            fs, mark = self._fs_path(f"_committed/{old}")
+            fs.delete(mark, False)
+            data_fs, data = self._fs_path(f"v={old}")
+            data_fs.delete(data, True)
+            self._written = [v for v in self._written if v != old]
+
     def _drop_old_snapshots(self) -> None:
         """Delete snapshots this object wrote earlier in this run, beyond the newest ``keep``."""
         written = sorted(set(self._written))
@@ -84,11 +93,20 @@ class DayVersionedTable:
 
     NULL_DAY = "none"
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day_col: str = "day"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        day_col: str = "day",
+        keep: int = 2,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.day_col = day_col
+        self.keep = keep
+        self._written: dict[str, list[int]] = {}
 
     def _fs(self, suffix: str):
         jvm = self.spark.sparkContext._jvm
@@ -160,3 +178,20 @@ class DayVersionedTable:
             suffix = "" if data_fs.exists(data) else ".empty"
             fs, mark = self._fs(f"_committed/{day}/{version}{suffix}")
             fs.create(mark, True).close()
+            written = self._written.setdefault(day, [])
+            if version not in written:
+                written.append(version)
+            self._drop_old_versions(day)
+
+    def _drop_old_versions(self, day: str) -> None:
+        """Delete versions of a day that this object wrote in this run, beyond the newest ``keep``."""
+        written = sorted(self._written.get(day, []))
+        for old in written[: -self.keep] if len(written) > self.keep else []:
+            for suffix in ("", ".empty"):
+                fs, mark = self._fs(f"_committed/{day}/{old}{suffix}")
+                if fs.exists(mark):
+                    fs.delete(mark, False)
+            data_fs, data = self._fs(f"v={old}/_day={day}")
+            if data_fs.exists(data):
+                data_fs.delete(data, True)
+            written.remove(old)
