@@ -177,6 +177,7 @@ class AdsStreamJob:
     def process(self, raw: DataFrame, batch_id: int) -> None:
         settings = self.settings
         raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+        cached: list[DataFrame] = [raw]
         try:
             rejects_path = self._output("rejects", batch_id)
             rejected_messages(raw).write.mode("overwrite").parquet(rejects_path)
@@ -190,11 +191,11 @@ class AdsStreamJob:
             dropped = clicks.join(banned, "user_id", "left_semi").select(*clicks.columns)
             dropped.write.mode("overwrite").parquet(self._output("dropped", batch_id))
             accepted = accepted.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(accepted)
             accepted.write.mode("overwrite").parquet(self._output("accepted", batch_id))
 
             upserts: list[DataFrame] = []
             replacements: list[tuple[str, DataFrame]] = []
-            cached: list[DataFrame] = [accepted]
 
             if settings.detect_abusers:
                 upserts += self._update_blacklist(accepted, bans_before, banned, batch_id, cached)
@@ -237,10 +238,9 @@ class AdsStreamJob:
 
             if self.kv is not None:
                 self.kv.commit(batch_id, upserts=upserts, replacements=replacements)
+        finally:
             for frame in cached:
                 frame.unpersist()
-        finally:
-            raw.unpersist()
 
     def _update_blacklist(
         self,
