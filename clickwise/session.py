@@ -23,6 +23,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for large clusters: shuffle partitions sized by adaptive execution toward
+# ~256 MB each, input splits of 256 MB, and RocksDB for streaming state so that large state
+# lives off the JVM heap. The shuffle partition count is a starting point that adaptive
+# execution coalesces; size it to the largest shuffle divided by the advisory size.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "clickwise",

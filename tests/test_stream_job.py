@@ -155,3 +155,19 @@ def test_strict_parsing_fails_on_a_malformed_message(spark, tmp_path):
     lenient = AdsStreamJob(spark, str(tmp_path / "state2"), stored, None, StreamSettings())
     lenient.process(raw, 0)
     assert [r.reason for r in lenient.read_output("rejects").collect()] == ["too_few_fields"]
+
+
+def test_stream_matches_batch_on_odd_rows(spark, odd_dir, tmp_path):
+    stored = spark.read.parquet(os.path.join(odd_dir, "ads_blacklist.parquet"))
+    clicks = ads.parsed_clicks(spark.read.parquet(os.path.join(odd_dir, "ads_log.parquet")))
+    expected = blacklist.apply_blacklist(clicks, stored, THRESHOLD, batch_seconds=BATCH_SECONDS)
+    topic = str(tmp_path / "topic")
+    _split_topic(odd_dir, topic)
+    job, kv = _job(spark, str(tmp_path), odd_dir)
+    _run(spark, job, topic, str(tmp_path / "checkpoint"))
+    _same(job.read_output("accepted").drop("batch_id"), expected.accepted)
+    _same(job.current_totals(), ads.day_area_city_counts(expected.accepted))
+    _same(
+        kv.read().where(F.col("hash_key").startswith(ads.AREA_TOP3_HASH_PREFIX)),
+        ads.area_top3_kv(ads.top_ads(ads.day_area_counts(expected.accepted))),
+    )
