@@ -67,3 +67,13 @@ def topic_table_stream(
     if fs.getFileStatus(path).isDirectory():
         return message_files_stream(spark, path.toString(), None, max_files_per_trigger)
     return message_files_stream(spark, folder, f"{name}.parquet", max_files_per_trigger)
+
+
+def topic_source_stream(spark: SparkSession, source, name: str = "ads_log") -> DataFrame:
+    """Stream the message table of a ``TableSource``: a catalog table or a folder's Parquet."""
+    if source.database is not None:
+        table = spark.readStream.table(f"{source.database}.{name}")
+        return table.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ADS_LOG.fields])
+    if source.folder is None:
+        raise ValueError("a table source needs a folder or a database")
+    return topic_table_stream(spark, source.folder, name)

@@ -15,7 +15,7 @@ from clickwise.plans.ads import parsed_clicks, rejected_messages
 from clickwise.schemas import AD_CLICK_COLUMNS
 from clickwise.session import scratch_path
 from clickwise.streaming.realtime import raise_on_rejects
-from clickwise.sources.ads_topic import topic_table_stream
+from clickwise.sources.ads_topic import topic_source_stream
 from clickwise.sources.tables import TableSource, as_source
 
 
@@ -53,16 +53,9 @@ def start_parse_stream(
     return writer.start()
 
 
-def _topic_folder(tables: str | TableSource) -> str:
-    source = as_source(tables)
-    if source.folder is None:
-        raise ValueError("streaming the topic needs a folder of message files")
-    return source.folder
-
-
 def _parse_topic(spark: SparkSession, tables: str | TableSource) -> str:
     base = scratch_path(spark, "ads-log-parse")
-    stream = topic_table_stream(spark, _topic_folder(tables))
+    stream = topic_source_stream(spark, as_source(tables))
     query = start_parse_stream(
         stream, f"{base}/clicks", f"{base}/rejects", f"{base}/checkpoint", available_now=True
     )

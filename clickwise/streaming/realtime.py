@@ -55,7 +55,7 @@ from clickwise.plans.ads import (
 from clickwise.session import scratch_path
 from clickwise.sinks.kv import KeyValueStore, TableKeyValueStore
 from clickwise.sinks.versioned import DayVersionedTable, VersionedTable
-from clickwise.sources.ads_topic import topic_table_stream
+from clickwise.sources.ads_topic import topic_source_stream
 from clickwise.sources.tables import TableSource, as_source
 
 BLACKLIST_SET = "blacklist"
@@ -387,12 +387,10 @@ def run_topic(
 ) -> tuple[AdsStreamJob, TableKeyValueStore | None]:
     """Run the stream job over all messages of the topic table in ``tables``, then stop."""
     source = as_source(tables)
-    if source.folder is None:
-        raise ValueError("streaming the topic needs a folder of message files")
     base = scratch_path(spark, "ads-stream")
     kv = TableKeyValueStore(spark, f"{base}/kv") if with_kv else None
     job = AdsStreamJob(spark, f"{base}/state", source.read(spark, "ads_blacklist"), kv, settings)
-    query = job.start(topic_table_stream(spark, source.folder), f"{base}/checkpoint", available_now=True)
+    query = job.start(topic_source_stream(spark, source), f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

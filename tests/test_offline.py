@@ -36,3 +36,20 @@ def test_shop_actions_load_replaces_the_table(spark, small_dir):
     assert spark.table("load_test.user_info").count() == spark.read.parquet(
         f"{small_dir}/user_info.parquet"
     ).count()
+
+
+def test_topic_streams_from_a_catalog_table(spark, small_dir):
+    from clickwise.plans import ads
+    from clickwise.sinks.catalog import ensure_database, overwrite_table
+    from clickwise.schemas import ADS_BLACKLIST, ADS_LOG
+    from clickwise.sources.tables import TableSource
+    from clickwise.streaming import parse
+
+    ensure_database(spark, "topic_test")
+    overwrite_table(spark, spark.read.parquet(f"{small_dir}/ads_log.parquet"), "topic_test.ads_log", ADS_LOG)
+    overwrite_table(
+        spark, spark.read.parquet(f"{small_dir}/ads_blacklist.parquet"), "topic_test.ads_blacklist",
+        ADS_BLACKLIST,
+    )
+    streamed = parse.ads_log_parse_stream(spark, TableSource(database="topic_test"))
+    assert _rows(streamed) == _rows(ads.ads_log_parse(spark, small_dir))
