@@ -171,3 +171,24 @@ def test_stream_matches_batch_on_odd_rows(spark, odd_dir, tmp_path):
         kv.read().where(F.col("hash_key").startswith(ads.AREA_TOP3_HASH_PREFIX)),
         ads.area_top3_kv(ads.top_ads(ads.day_area_counts(expected.accepted))),
     )
+
+
+def test_parse_stream_restart_neither_skips_nor_repeats(spark, small_dir, tmp_path):
+    from clickwise.streaming.parse import start_parse_stream
+
+    staged = str(tmp_path / "staged")
+    paths = _split_topic(small_dir, staged)
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    half = len(paths) // 2
+    clicks, rejects, checkpoint = (str(tmp_path / n) for n in ("clicks", "rejects", "checkpoint"))
+    for part in (paths[:half], paths[half:]):
+        for path in part:
+            os.link(path, os.path.join(topic, os.path.basename(path)))
+        stream = message_files_stream(spark, topic, max_files_per_trigger=1)
+        query = start_parse_stream(stream, clicks, rejects, checkpoint, available_now=True)
+        query.awaitTermination(600)
+        assert query.exception() is None
+    raw = spark.read.parquet(os.path.join(small_dir, "ads_log.parquet"))
+    _same(spark.read.parquet(clicks).drop("batch_id"), ads.parsed_clicks(raw))
+    _same(spark.read.parquet(rejects).drop("batch_id"), ads.rejected_messages(raw))
