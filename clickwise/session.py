@@ -13,9 +13,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days and minutes, adaptive re-planning (partition coalescing,
-# skew-join splitting, runtime broadcast of small shuffled sides), and ANSI arithmetic.
+# skew-join splitting, runtime broadcast of small shuffled sides), ANSI arithmetic, and removal of
+# checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -132,7 +132,7 @@ class RedisKeyValueStore:
     def __init__(self, host: str, port: int = 6379, db: int = 0, pipeline_size: int = 1000):
         self.host, self.port, self.db, self.pipeline_size = host, port, db, pipeline_size
 
-    def _writer(self, replace: bool):
+    def _writer(self):
         host, port, db, size = self.host, self.port, self.db, self.pipeline_size
 
         def write_partition(rows):
@@ -161,14 +161,14 @@ class RedisKeyValueStore:
         import redis
 
         for df in upserts:
-            df.select("hash_key", "field", "value").foreachPartition(self._writer(False))
+            df.select("hash_key", "field", "value").foreachPartition(self._writer())
         for key, df in replacements:
             # Stage the new contents under a temporary key, then swap it in atomically.
             staging = f"{key}:staging:{version}"
             client = redis.Redis(host=self.host, port=self.port, db=self.db)
             client.delete(staging)
             df.select(F.lit(staging).alias("hash_key"), "field", "value").foreachPartition(
-                self._writer(True)
+                self._writer()
             )
             if client.exists(staging):
                 client.rename(staging, key)
