@@ -50,13 +50,15 @@ class VersionedTable:
         return self.read_version(self.latest_before(version))
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write snapshot ``version`` and mark it committed; writing it again replaces it."""
-        fs, mark = self._fs_path(f"_committed/{version}")
-        if fs.exists(mark):
-            fs.delete(mark, False)
+        """Write snapshot ``version`` and mark it committed; writing it again replaces it.
+
+        Only the batch that owns a version reads or writes it before it completes, so a marker
+        left by an interrupted earlier attempt is simply written again.
+        """
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/v={version}"
         )
+        fs, mark = self._fs_path(f"_committed/{version}")
         fs.create(mark, True).close()
         self._written.append(version)
         self._drop_old_snapshots()
@@ -85,7 +87,7 @@ class DayVersionedTable:
     """A versioned table split by a day column, where a batch rewrites only the days it touches.
 
     Version n of day d lives in ``<path>/v=<n>/_day=<d>`` and is committed by the marker
-    ``<path>/_committed/<d>/<n>`` (``<n>.empty`` when the day has no rows in that version).
+    ``<path>/_committed/<d>/<n>``; a committed version without a data folder is an empty day.
     Reading state for some days takes, for each day, its newest committed version before the
     batch; days a batch does not touch keep their older versions, so the cost of a batch follows
     the days it changes, not the whole history. Rows with a null day are kept under ``NULL_DAY``.
@@ -114,24 +116,27 @@ class DayVersionedTable:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, path
 
-    def _committed(self) -> dict[str, dict[int, bool]]:
-        """For each day, its committed versions and whether each holds rows."""
+    def _committed(self) -> dict[str, list[int]]:
+        """For each day, its committed versions, oldest first."""
         fs, marks = self._fs("_committed")
         if not fs.exists(marks):
             return {}
-        versions: dict[str, dict[int, bool]] = {}
-        for day_dir in fs.listStatus(marks):
-            day = day_dir.getPath().getName()
-            found = {}
-            for status in fs.listStatus(day_dir.getPath()):
-                name = status.getPath().getName()
-                found[int(name.split(".")[0])] = not name.endswith(".empty")
-            versions[day] = found
-        return versions
+        return {
+            day_dir.getPath().getName(): sorted(
+                int(status.getPath().getName()) for status in fs.listStatus(day_dir.getPath())
+            )
+            for day_dir in fs.listStatus(marks)
+        }
+
+    def _data(self, day: str, version: int) -> str | None:
+        """The data folder of a committed day version, or None when that version is empty."""
+        path = f"v={version}/_day={day}"
+        fs, data = self._fs(path)
+        return f"{self.path}/{path}" if fs.exists(data) else None
 
     def days(self) -> list[str]:
         """Days that have rows in their newest committed version."""
-        return [d for d, v in self._committed().items() if v and v[max(v)]]
+        return [d for d, v in self._committed().items() if v and self._data(d, v[-1])]
 
     def latest_version(self) -> int | None:
         every = [n for versions in self._committed().values() for n in versions]
@@ -144,8 +149,10 @@ class DayVersionedTable:
             if days is not None and day not in days:
                 continue
             older = [n for n in versions if before is None or n < before]
-            if older and versions[max(older)]:
-                paths.append(f"{self.path}/v={max(older)}/_day={day}")
+            if older:
+                data = self._data(day, older[-1])
+                if data:
+                    paths.append(data)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -162,11 +169,6 @@ class DayVersionedTable:
         becomes empty in this version.
         """
         columns = [f.name for f in self.schema.fields]
-        for day in days:
-            for suffix in ("", ".empty"):
-                fs, mark = self._fs(f"_committed/{day}/{version}{suffix}")
-                if fs.exists(mark):
-                    fs.delete(mark, False)
         (
             df.select(*columns, self.day_key().alias("_day"))
             .write.mode("overwrite")
@@ -174,9 +176,7 @@ class DayVersionedTable:
             .parquet(f"{self.path}/v={version}")
         )
         for day in days:
-            data_fs, data = self._fs(f"v={version}/_day={day}")
-            suffix = "" if data_fs.exists(data) else ".empty"
-            fs, mark = self._fs(f"_committed/{day}/{version}{suffix}")
+            fs, mark = self._fs(f"_committed/{day}/{version}")
             fs.create(mark, True).close()
             written = self._written.setdefault(day, [])
             if version not in written:
@@ -187,10 +187,8 @@ class DayVersionedTable:
         """Delete versions of a day that this object wrote in this run, beyond the newest ``keep``."""
         written = sorted(self._written.get(day, []))
         for old in written[: -self.keep] if len(written) > self.keep else []:
-            for suffix in ("", ".empty"):
-                fs, mark = self._fs(f"_committed/{day}/{old}{suffix}")
-                if fs.exists(mark):
-                    fs.delete(mark, False)
+            fs, mark = self._fs(f"_committed/{day}/{old}")
+            fs.delete(mark, False)
             data_fs, data = self._fs(f"v={old}/_day={day}")
             if data_fs.exists(data):
                 data_fs.delete(data, True)
