@@ -24,7 +24,7 @@ def writing(folder: str, name: str):
     """A new file in the folder, open for writing bytes."""
     system, path = file_system(folder)
     system.create_dir(path, recursive=True)
-    with system.open_output_stream(f"{path}/{name}") as out:
+    with system.open_output_stream(f"{path}/{name}", compression=None) as out:
         yield out
 
 
