@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.arrow_text import list_column, text_chunks
+from clickwise.llm.cell_tables import merged_table
 from clickwise.llm.components import connected_components
 from clickwise.llm.word_hashes import hash_runs, hash_words, mix
 from clickwise.session import materialize
@@ -36,7 +37,6 @@ from clickwise.session import materialize
 WORDS = 5
 PERCENT = 80
 CELL_BITS = 20  # shingles are counted in 2**20 cells
-BLOCKS = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -52,36 +52,19 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> I
 
 def count_shingles(df: DataFrame, words: int = WORDS) -> np.ndarray:
     """In how many texts the shingles of each cell occur, over all rows."""
-    size = 2**CELL_BITS // BLOCKS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         cells = np.zeros(2**CELL_BITS, np.int64)
         for _, data, texts in text_chunks(batches, "text"):
             found = np.concatenate([*shingle_sets(data, texts, words), np.empty(0, np.uint64)])
-            cells += np.bincount((found >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
-        if cells.any():
-            yield _blocks(cells.reshape(BLOCKS, size))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-        if sums:
-            yield _blocks(np.stack(list(sums.values())), list(sums))
-
-    schema = "block int, counts binary"
-    cells = np.zeros((BLOCKS, size), np.uint32)
-    for row in df.select("text").mapInArrow(count, schema).repartition(BLOCKS, "block").mapInArrow(add, schema).collect():
-        cells[row["block"]] = np.frombuffer(row["counts"], np.uint32)
-    return cells.ravel()
-
-
-def _blocks(counts: np.ndarray, numbers: list[int] | None = None) -> pa.RecordBatch:
-    rows = [row.astype(np.uint32).tobytes() for row in np.minimum(counts, 2**32 - 1)]
-    return pa.RecordBatch.from_pydict(
-        {"block": pa.array(range(len(rows)) if numbers is None else numbers, pa.int32()), "counts": pa.array(rows, pa.binary())}
-    )
+            cells += np.bincount(cell_of(found), minlength=len(cells))
+        return cells
+
+    return merged_table(df.select("text"), count, np.add, 2**CELL_BITS, np.uint32)
+
+
+def cell_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def prefix_length(size, percent: int = PERCENT):
@@ -97,7 +80,7 @@ def summarise_sets(df: DataFrame, cells: np.ndarray, words: int = WORDS, percent
         for rows, data, texts in text_chunks(batches, "text"):
             sizes, sums, others, prefixes = [], [], [], []
             for found in shingle_sets(data, texts, words):
-                order = np.argsort(cells[(found >> np.uint64(64 - CELL_BITS)).astype(np.int64)], kind="stable")
+                order = np.argsort(cells[cell_of(found)], kind="stable")
                 sizes.append(len(found))
                 sums.append(found.sum(dtype=np.uint64))
                 others.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
