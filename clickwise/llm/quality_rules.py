@@ -30,8 +30,10 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-# Character classes of a histogram; all that is left is one more class.
-CLASSES = ["a-z", "A-Z", "0-9", SPACES, r".,;:!?'\"()\-", SYMBOLS, r"\u0080-\x{10FFFF}"]
+# Character classes that are counted one by one. A histogram also has white space, the further bytes
+# of characters beyond ASCII, and the rest, which is mostly small letters.
+CLASSES = [SYMBOLS, "A-Z", "0-9", r".,;:!?'\"()\-"]
+
 # Frequent function words of English, French, German and Spanish.
 COMMON_WORDS = (
     "the of and to in is that for it with as on be at by this are from "
@@ -97,7 +99,7 @@ def document_counts(df: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
     rows = df.select("doc_id", "lang", text.alias("text"), words_of(F.col("text")).alias("words"), lines.alias("lines"))
     common = F.filter(F.transform("words", F.lower), lambda w: w.isin(COMMON_WORDS))
-    classes = [characters(F.col("text"), c) for c in CLASSES]
+    classes = F.array(*(characters(F.col("text"), c) for c in CLASSES))
     counted = rows.select(
         "doc_id",
         "lang",
@@ -106,16 +108,14 @@ def document_counts(df: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
         F.length("text").alias("n_chars"),
-        F.array(*classes).alias("classes"),
+        (F.octet_length("text") - F.length("text")).alias("further_bytes"),
+        classes.alias("classes"),
         bound(common, lambda c: F.array(*(F.size(c) - F.size(F.array_remove(c, w)) for w in COMMON_WORDS))).alias("common"),
     )
-    total = F.aggregate("classes", F.lit(0), lambda a, x: a + x)
-    return counted.withColumns(
-        {
-            "n_symbols": F.col("classes")[CLASSES.index(SYMBOLS)].cast("long"),
-            "classes": F.array_append("classes", F.greatest(F.col("n_chars") - total, F.lit(0))),
-        }
-    )
+    counted_one_by_one = sum((F.col("classes")[i] for i in range(len(CLASSES))), F.lit(0))
+    rest = F.greatest(F.col("word_chars").cast("int") - counted_one_by_one - F.col("further_bytes"), F.lit(0))
+    others = F.array((F.col("n_chars") - F.col("word_chars")).cast("int"), "further_bytes", rest)
+    return counted.withColumns({"n_symbols": F.col("classes")[0].cast("long"), "classes": F.concat("classes", others)}).drop("further_bytes")
 
 
 def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
@@ -124,7 +124,7 @@ def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[
     def sums(name: str, size: int) -> Column:
         return F.array(*(F.sum(F.col(name)[i]) for i in range(size))).alias(name)
 
-    rows = counts.where("lang IS NOT NULL").groupBy("lang").agg(sums("classes", len(CLASSES) + 1), sums("common", len(COMMON_WORDS)))
+    rows = counts.where("lang IS NOT NULL").groupBy("lang").agg(sums("classes", len(CLASSES) + 3), sums("common", len(COMMON_WORDS)))
 
     def shares(values: list[int]) -> list[float]:
         return [v / max(sum(values), 1) for v in values]
@@ -133,33 +133,42 @@ def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[
 
 
 def divergence(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance, 0 to 1, of a histogram from a distribution."""
+    """Jensen-Shannon distance, 0 to 1, from a distribution to a histogram of (count, bin) entries.
+
+    Bins without a count add just their share of the reference, so only the others are gone through.
+    """
+    shares = F.array(*(F.lit(max(q, 1e-12)) for q in reference))
 
     def distance(counts: Column) -> Column:
-        total = F.greatest(F.aggregate(counts, F.lit(0), lambda a, x: a + x), F.lit(1))
+        total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x["count"])
 
-        def part(x: Column, q: Column) -> Column:
-            p = x / total
-            own = F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-            return own + F.when(q > 0, q * F.log2(2 * q / (p + q))).otherwise(0.0)
+        def add(sum_: Column, x: Column) -> Column:
+            p, q = x["count"] / total, F.get(shares, x["bin"])
+            return sum_ + p * (1 + F.log2(p / (p + q))) + q * F.log2(q / (p + q))
 
-        parts = F.zip_with(counts, F.array(*map(F.lit, reference)), part)
-        return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+        return F.sqrt(F.greatest(F.aggregate(counts, F.lit(1.0), add) / 2, F.lit(0.0)))
 
     return bound(counts, distance)
 
 
+def filled_bins(counts: Column) -> Column:
+    """The bins of a histogram that hold something."""
+    entries = F.transform(counts, lambda c, i: F.struct(c.cast("double").alias("count"), i.alias("bin")))
+    return F.filter(entries, lambda x: x["count"] > 0)
+
+
 def judge_documents(df: DataFrame) -> DataFrame:
     """Counts, distances and the verdict ``kept`` for every row of (doc_id, text, lang)."""
     counts = materialize(document_counts(df))
     references = language_references(counts)
 
     def nearest(name: str, part: int) -> Column:
-        distances = [divergence(F.col(name), reference[part]) for reference in references.values()]
+        distances = [divergence(F.col(f"{name}_filled"), reference[part]) for reference in references.values()]
         return reduce(lambda a, b: F.least(a, b), distances, F.lit(1.0)) if distances else F.lit(0.0)
 
     few, many = F.col("n_words") < LEAST_WORDS, 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    measured = counts.withColumns(
+    filled = {f"{name}_filled": filled_bins(F.col(name)) for name in ("classes", "common")}
+    measured = counts.withColumns(filled).withColumns(
         {"base_failed": few | many, "class_distance": nearest("classes", 0), "word_distance": nearest("common", 1)}
     )
     odd = (F.col("n_chars") >= CLASS_LEAST_CHARS) & (F.col("class_distance") > CLASS_LIMIT)

@@ -37,6 +37,8 @@ from clickwise.session import materialize
 WORDS = 5
 PERCENT = 80
 CELL_BITS = 20  # shingles are counted in 2**20 cells
+MARK_BITS = 23  # texts to look at again are marked in 2**23 bits
+PRINTS = ["set1", "set2", "prefix1", "prefix2"]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -78,38 +80,56 @@ def summarise_sets(df: DataFrame, cells: np.ndarray, words: int = WORDS, percent
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, texts in text_chunks(batches, "text"):
-            sizes, sums, others, prefixes = [], [], [], []
+            sizes, prints, prefixes = [], [], []
             for found in shingle_sets(data, texts, words):
                 order = np.argsort(cells[cell_of(found)], kind="stable")
+                prefix = found[order[: prefix_length(len(found), percent)]] if len(found) else found
                 sizes.append(len(found))
-                sums.append(found.sum(dtype=np.uint64))
-                others.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                prefixes.append(found[order[: prefix_length(len(found), percent)]] if len(found) else found)
-            ends = np.cumsum([0, *map(len, prefixes)])
+                prints.append(fingerprint(found) + fingerprint(prefix))
+                prefixes.append(prefix)
+            lists = list_column(np.concatenate(prefixes).view(np.int64), np.cumsum([0, *map(len, prefixes)]), pa.int64())
+            columns = [pa.array(column) for column in np.array(prints, np.uint64).view(np.int64).T]
             yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(sums, np.uint64).view(np.int64)),
-                    pa.array(np.array(others, np.uint64).view(np.int64)),
-                    list_column(np.concatenate(prefixes).view(np.int64), ends, pa.int64()),
-                ],
-                names=["id", "n", "print1", "print2", "prefix"],
+                [rows.column("id"), pa.array(sizes, pa.int64()), *columns, lists], names=["id", "n", *PRINTS, "prefix"]
             )
 
-    return df.select("id", "text").mapInArrow(summarise, "id long, n long, print1 long, print2 long, prefix array<long>")
+    prints = ", ".join(f"{name} long" for name in PRINTS)
+    return df.select("id", "text").mapInArrow(summarise, f"id long, n long, {prints}, prefix array<long>")
 
 
-def whole_sets(df: DataFrame, words: int = WORDS) -> DataFrame:
-    """(id, shingles) of every row."""
+def fingerprint(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """128 bits that stand for a set, whatever its order."""
+    return shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
+
+
+def whole_sets(df: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
+    """(id, shingles) of the rows with a wanted id, and of a few more.
+
+    The wanted ids are marked in a bit table of fixed size, so texts need not be shuffled to find them.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        table = np.zeros(2**MARK_BITS, bool)
+        for batch in batches:
+            table[mark_of(batch.column("id").to_numpy())] = True
+        return np.packbits(table, bitorder="little")
+
+    table = merged_table(wanted.select("id"), mark, np.bitwise_or, 2**MARK_BITS // 8, np.uint8)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, texts in text_chunks(batches, "text"):
-            sets = list(shingle_sets(data, texts, words))
-            values = list_column(np.concatenate(sets).view(np.int64), np.cumsum([0, *map(len, sets)]), pa.int64())
-            yield pa.RecordBatch.from_arrays([rows.column("id"), values], names=["id", "shingles"])
+        for batch in batches:
+            marks = mark_of(batch.column("id").to_numpy())
+            batch = batch.filter(pa.array((table[marks >> 3] >> (marks & 7)) & 1 == 1))
+            for rows, data, texts in text_chunks(iter([batch]), "text"):
+                sets = list(shingle_sets(data, texts, words))
+                values = list_column(np.concatenate(sets).view(np.int64), np.cumsum([0, *map(len, sets)]), pa.int64())
+                yield pa.RecordBatch.from_arrays([rows.column("id"), values], names=["id", "shingles"])
+
+    return df.where("id IS NOT NULL").select("id", "text").mapInArrow(read, "id long, shingles array<long>")
 
-    return df.select("id", "text").mapInArrow(read, "id long, shingles array<long>")
+
+def mark_of(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
 def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -117,32 +137,28 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     texts = df.select(F.col(key).cast("long").alias("id"), "text")
     sets = materialize(summarise_sets(texts, count_shingles(texts, words), words, percent))
 
-    # Equal sets, then equal sizes and prefixes.
-    equal = ["n", "print1", "print2"]
-    alike = ["n", "prefix1", "prefix2"]
+    # Equal sets, then equal sizes and prefixes. Each group is named by its smallest id.
+    equal, alike = ["n", "set1", "set2"], ["n", "prefix1", "prefix2"]
     filled = sets.where("n > 0 AND id IS NOT NULL")
-    distinct = filled.groupBy(*equal).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"))
-    distinct = materialize(
-        distinct.select("id", "n", "prefix", F.xxhash64("prefix").alias("prefix1"), F.hash("prefix").alias("prefix2"))
-    )
-    groups = distinct.groupBy(*alike).agg(F.min("id").alias("group"), F.any_value("prefix").alias("prefix"), F.count("*").alias("members"))
-    tokens = groups.select("group", "n", F.explode("prefix").alias("token"))
+    distinct = filled.groupBy("n", *PRINTS).agg(F.min("id").alias("id"))
+    groups = distinct.groupBy(*alike).agg(F.min("id").alias("group"), F.count("*").alias("members"))
+    named = groups.select(F.col("group").alias("id"))
+    tokens = filled.select("id", "n", "prefix").join(named, "id", "left_semi")
+    tokens = tokens.select(F.col("id").alias("group"), "n", F.explode("prefix").alias("token"))
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
     shared = materialize(tokens.join(repeated, "token"))
-    members = distinct.drop("prefix").join(groups.select(*alike, "group", "members"), alike)
     wanted = shared.select("group").distinct().withColumn("met", F.lit(True))
-    members = members.join(wanted, "group", "left").where("met OR members > 1")
+    members = distinct.join(groups, alike).join(wanted, "group", "left").where("met OR members > 1")
     members = materialize(members.select("id", "group", "n"))
-    contents = materialize(whole_sets(texts.join(members.select("id"), "id", "left_semi"), words))
+    contents = materialize(whole_sets(texts, members, words))
 
     def fits(a: str, b: str) -> Column:
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
-    def promising(pairs: DataFrame, *more: str) -> DataFrame:
-        """Pairs (a, na, b, nb), a row for each shared prefix shingle, that share enough of them."""
-        rest = F.greatest(*(F.col(n) - prefix_length(F.col(n), percent) for n in ("na", "nb")))
-        enough = (F.count("*") + rest) * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
-        return pairs.groupBy("a", "na", "b", "nb", *more).agg(enough.alias("enough")).where("enough").select("a", "b").distinct()
+    def enough(common: Column, na: Column, nb: Column) -> Column:
+        """Whether sets with so many common prefix shingles can still be similar."""
+        rest = F.greatest(*(n - prefix_length(n, percent) for n in (na, nb)))
+        return (common + rest) * (100 + percent) >= (na + nb) * percent
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs of ids whose whole sets are similar enough."""
@@ -161,7 +177,9 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
         F.col("leader.group").alias("a"), F.col("leader.n").alias("na"), F.col("group").alias("b"), F.col("n").alias("nb"), "half"
     )
     within = members.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b"))
-    first = materialize(linked(promising(led.where("a <> b"), "half").unionByName(within)))
+    led = led.where("a <> b").groupBy("a", "na", "b", "nb", "half").agg(F.count("*").alias("common"))
+    led = led.where(enough(F.col("common"), F.col("na"), F.col("nb"))).select("a", "b").distinct()
+    first = materialize(linked(led.unionByName(within)))
     known = connected_components(first)
 
     # Then all candidates from different components.
@@ -173,13 +191,20 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     main = main.groupBy("token").agg(F.max_by("low", "n").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"))
     rows = met.join(main.where("low < high").select("token", "main"), "token")
     rows = rows.withColumn("apart", (F.col("low") != F.col("main")) | (F.col("high") != F.col("main")))
-    left = rows.where("apart").select("token", *(F.col(c).alias(f"{c}_a") for c in ("group", "n", "low", "high")))
+    # Prefix shingles that only one group has are never common to two.
+    prefixes = met.groupBy("group").agg(F.collect_set("token").alias("prefix"))
+    rows = rows.join(prefixes, "group")
+    left = rows.where("apart").select("token", *(F.col(c).alias(f"{c}_a") for c in ("group", "n", "low", "high", "prefix")))
+    # A pair counts only behind its smallest common shingle, and if its prefixes have enough in common.
+    common = F.array_intersect("prefix_a", "prefix")
     crossing = left.join(rows, "token").where(
         ((F.col("group_a") < F.col("group")) | (~F.col("apart") & (F.col("group_a") != F.col("group"))))
         & fits("n_a", "n")
         & (F.least("low_a", "low") < F.greatest("high_a", "high"))
+        & (F.array_min(common) == F.col("token"))
+        & enough(F.size(common), F.col("n_a"), F.col("n"))
     )
-    pairs = promising(crossing.select(F.col("group_a").alias("a"), F.col("n_a").alias("na"), F.col("group").alias("b"), F.col("n").alias("nb")))
+    pairs = crossing.select(F.col("group_a").alias("a"), F.col("group").alias("b"))
     pairs = pairs.unionByName(spans.where("low < high").select(F.col("group").alias("a"), F.col("group").alias("b")))
     for side in ("a", "b"):
         expanded = placed.select(F.col("group").alias(side), F.col("id").alias(f"id_{side}"), F.col("component").alias(f"in_{side}"))
