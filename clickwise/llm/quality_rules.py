@@ -47,7 +47,7 @@ WORD_LIMIT, WORD_LEAST_WORDS = 0.75, 50
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")
 
 
 def bound(value: Column, use) -> Column:
@@ -93,12 +93,24 @@ def characters(text: Column, class_: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{class_}]+", ""))
 
 
+def count_each(words: Column) -> Column:
+    """A histogram of common words, as (count, bin) entries of those that occur."""
+    bins = F.array(*map(F.lit, COMMON_WORDS))
+
+    def entry(word: Column) -> Column:
+        count = F.size(words) - F.size(F.array_remove(words, word))
+        return F.struct(count.cast("double").alias("count"), (F.array_position(bins, word) - 1).cast("int").alias("bin"))
+
+    return F.transform(F.array_distinct(words), entry)
+
+
 def document_counts(df: DataFrame) -> DataFrame:
     """Per row of (doc_id, text, lang): the counts that the rules and the histograms need."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
     rows = df.select("doc_id", "lang", text.alias("text"), words_of(F.col("text")).alias("words"), lines.alias("lines"))
-    common = F.filter(F.transform("words", F.lower), lambda w: w.isin(COMMON_WORDS))
+    written = [form for word in COMMON_WORDS for form in (word, word.capitalize(), word.upper())]
+    common = F.transform(F.filter("words", lambda w: w.isin(written)), F.lower)
     classes = F.array(*(characters(F.col("text"), c) for c in CLASSES))
     counted = rows.select(
         "doc_id",
@@ -110,26 +122,27 @@ def document_counts(df: DataFrame) -> DataFrame:
         F.length("text").alias("n_chars"),
         (F.octet_length("text") - F.length("text")).alias("further_bytes"),
         classes.alias("classes"),
-        bound(common, lambda c: F.array(*(F.size(c) - F.size(F.array_remove(c, w)) for w in COMMON_WORDS))).alias("common"),
+        bound(common, count_each).alias("common"),
     )
     counted_one_by_one = sum((F.col("classes")[i] for i in range(len(CLASSES))), F.lit(0))
     rest = F.greatest(F.col("word_chars").cast("int") - counted_one_by_one - F.col("further_bytes"), F.lit(0))
     others = F.array((F.col("n_chars") - F.col("word_chars")).cast("int"), "further_bytes", rest)
-    return counted.withColumns({"n_symbols": F.col("classes")[0].cast("long"), "classes": F.concat("classes", others)}).drop("further_bytes")
+    return counted.withColumns({"n_symbols": F.col("classes")[0].cast("long"), "classes": filled_bins(F.concat("classes", others))}).drop("further_bytes")
 
 
 def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Each language's distributions of character classes and of common words, over all documents."""
+    references: dict[str, tuple[list[float], list[float]]] = {}
+    for part, name in enumerate(("classes", "common")):
+        entries = counts.where("lang IS NOT NULL").select("lang", F.inline(name))
+        for row in entries.groupBy("lang", "bin").agg(F.sum("count").alias("count")).collect():
+            both = references.setdefault(row["lang"], ([0.0] * (len(CLASSES) + 3), [0.0] * len(COMMON_WORDS)))
+            both[part][row["bin"]] = row["count"]
 
-    def sums(name: str, size: int) -> Column:
-        return F.array(*(F.sum(F.col(name)[i]) for i in range(size))).alias(name)
-
-    rows = counts.where("lang IS NOT NULL").groupBy("lang").agg(sums("classes", len(CLASSES) + 3), sums("common", len(COMMON_WORDS)))
-
-    def shares(values: list[int]) -> list[float]:
-        return [v / max(sum(values), 1) for v in values]
+    def shares(values: list[float]) -> list[float]:
+        return [v / max(sum(values), 1.0) for v in values]
 
-    return {row["lang"]: (shares(row["classes"]), shares(row["common"])) for row in rows.collect()}
+    return {lang: (shares(classes), shares(common)) for lang, (classes, common) in references.items()}
 
 
 def divergence(counts: Column, reference: list[float]) -> Column:
@@ -163,12 +176,11 @@ def judge_documents(df: DataFrame) -> DataFrame:
     references = language_references(counts)
 
     def nearest(name: str, part: int) -> Column:
-        distances = [divergence(F.col(f"{name}_filled"), reference[part]) for reference in references.values()]
+        distances = [divergence(F.col(name), reference[part]) for reference in references.values()]
         return reduce(lambda a, b: F.least(a, b), distances, F.lit(1.0)) if distances else F.lit(0.0)
 
     few, many = F.col("n_words") < LEAST_WORDS, 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    filled = {f"{name}_filled": filled_bins(F.col(name)) for name in ("classes", "common")}
-    measured = counts.withColumns(filled).withColumns(
+    measured = counts.withColumns(
         {"base_failed": few | many, "class_distance": nearest("classes", 0), "word_distance": nearest("common", 1)}
     )
     odd = (F.col("n_chars") >= CLASS_LEAST_CHARS) & (F.col("class_distance") > CLASS_LIMIT)
