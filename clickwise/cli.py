@@ -51,7 +51,7 @@ def run_stream(args: argparse.Namespace) -> None:
         raw = kafka_topic_stream(spark, args.kafka, args.topic, args.starting_offsets)
     else:
         raw = message_files_stream(spark, args.message_folder, max_files_per_trigger=args.max_files)
-    stored = _source(args, "blacklist", "blacklist_database").read(spark, "ads_blacklist")
+    lists = _source(args, "blacklist", "blacklist_database")
     if args.redis_host:
         kv = RedisKeyValueStore(args.redis_host, args.redis_port)
     else:
@@ -62,7 +62,7 @@ def run_stream(args: argparse.Namespace) -> None:
         retention_ms=args.retention_minutes * 60_000 if args.retention_minutes else None,
         strict_parsing=args.strict,
     )
-    job = AdsStreamJob(spark, args.state, stored, kv, settings)
+    job = AdsStreamJob(spark, args.state, lambda: lists.read(spark, "ads_blacklist"), kv, settings)
     query = job.start(raw, args.checkpoint, processing_time=args.trigger, available_now=args.once)
     query.awaitTermination()
 

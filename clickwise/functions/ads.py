@@ -20,7 +20,7 @@ REASON_FIELDS = "too_few_fields"
 REASON_TS = "bad_ts"
 
 MIN_FIELDS = 5
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"  # $ would also match before a final newline
 
 
 def message_fields(value: Column) -> Column:
@@ -61,11 +61,14 @@ def floor_to(epoch_ms: Column, unit_ms: int) -> Column:
     return epoch_ms - F.pmod(epoch_ms, F.lit(unit_ms))
 
 
+def in_timestamp_range(epoch_ms: Column) -> Column:
+    return epoch_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+
+
 def utc_day(epoch_ms: Column) -> Column:
     """The UTC date of an epoch-ms instant as yyyy-MM-dd text."""
     days = F.call_function("div", floor_to(epoch_ms, MS_PER_DAY), F.lit(MS_PER_DAY))
-    in_range = F.abs(epoch_ms) <= F.lit(MAX_TIMESTAMP_MS)
-    return F.when(in_range, F.date_from_unix_date(days.cast("int")).cast("string"))
+    return F.when(in_timestamp_range(epoch_ms), F.date_from_unix_date(days.cast("int")).cast("string"))
 
 
 def utc_minute_label(epoch_ms: Column) -> Column:
@@ -78,4 +81,4 @@ def utc_minute_label(epoch_ms: Column) -> Column:
 
 def timestamp_of(epoch_ms: Column) -> Column:
     """An epoch-ms value as a timestamp; null outside the timestamp range."""
-    return F.when(F.abs(epoch_ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(epoch_ms))
+    return F.when(in_timestamp_range(epoch_ms), F.timestamp_millis(epoch_ms))

@@ -1,4 +1,4 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins whose small side is broadcast only where its size is known."""
 
 from __future__ import annotations
 
@@ -7,33 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is broadcast; a larger one takes the shuffled join, where
-# adaptive execution can still pick a broadcast from the measured shuffle size.
+# A side proven to have at most this many rows is broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
-) -> DataFrame:
-    """``broadcast(df)`` when it holds at most max_rows rows, else df unchanged.
-
-    ``known_rows`` is an upper bound the caller can prove from the plan itself, such as the k of
-    a top-k list; it saves the check. Otherwise the check counts at most max_rows + 1 rows, so it
-    stays cheap when the side is large.
-    """
-    if known_rows is not None and known_rows <= max_rows:
-        return F.broadcast(df)
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
     known_rows: int | None = None,
 ) -> DataFrame:
-    """Join big to small, broadcasting small only when its row count is within max_rows."""
-    return big.join(bounded(small, max_rows, known_rows), on, how)
+    """Join big to small, broadcasting small when ``known_rows`` proves that it is small.
+
+    ``known_rows`` is an upper bound that follows from the plan itself, such as the k of a top-k
+    list. Without one the choice is Spark's: by the size of the scanned files, or at run time by
+    the bytes that adaptive execution has measured. No job runs while the query is built.
+    """
+    if known_rows is not None and known_rows <= DEFAULT_BROADCAST_ROWS:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

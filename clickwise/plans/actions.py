@@ -46,10 +46,6 @@ class ActionFilter:
 
 DEFAULT_FILTER = ActionFilter()
 
-# The user table is broadcast to the action scan when the kept users number at most this many
-# (a few tens of MB of ids); a larger table takes a shuffled join, where adaptive execution
-# splits the partitions of very active users.
-USER_BROADCAST_ROWS = 5_000_000
 
 
 def select_filtered_actions(
@@ -64,7 +60,7 @@ def select_filtered_actions(
     """
     kept_users = users.where(condition.user_condition()).select("user_id")
     kept_actions = actions.where(condition.action_condition())
-    joined = join_small(kept_actions, kept_users, "user_id", "inner", max_rows=USER_BROADCAST_ROWS)
+    joined = join_small(kept_actions, kept_users, "user_id")
     return joined.select(*ACTION_COLUMNS)
 
 

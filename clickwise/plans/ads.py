@@ -43,6 +43,7 @@ DAY_AREA_CITY_ADS_HASH = "day:area:city:ads"
 AREA_TOP3_HASH_PREFIX = "area:ads:top3:"
 LAST_HOUR_HASH = "last:hour:clcik"
 CLICK_COUNTER_HASH = "day:userId:adsId"
+BLACKLIST_SET = "blacklist"
 
 
 # ---- parsing -------------------------------------------------------------------------------
@@ -439,7 +440,8 @@ def ads_city_area_mismatch(spark: SparkSession, tables: str | TableSource) -> Da
     The ad server and the shop's city table can disagree about a city's sales area; regional ad
     reports then split that city's clicks. One row per (city, message area, table area) with the
     clicks of the whole topic, repeats included and no blacklist applied. City names compare
-    exactly; a city the table files under no area disagrees with every message area.
+    exactly; a city the table files under no area disagrees with every message area. If several
+    cities share a name, a message agrees when one of them lies in its area.
     """
     source = as_source(tables)
     cities = source.read(spark, "city_info").select(
@@ -447,7 +449,10 @@ def ads_city_area_mismatch(spark: SparkSession, tables: str | TableSource) -> Da
     )
     clicks = parsed_clicks(_raw(spark, source)).select("city", "area")
     per_city = clicks.groupBy("city", "area").agg(F.count(F.lit(1)).alias("clicks"))
-    joined = join_small(per_city, cities, "city", "inner")
-    return joined.where(~F.col("area").eqNullSafe(F.col("table_area"))).select(
+    areas = cities.groupBy("city").agg(
+        F.min("table_area").alias("table_area"), F.collect_set("table_area").alias("_areas")
+    )
+    joined = join_small(per_city, areas, "city")
+    return joined.where(~F.coalesce(F.array_contains("_areas", F.col("area")), F.lit(False))).select(
         "city", F.col("area").alias("message_area"), "table_area", "clicks"
     )

@@ -8,8 +8,7 @@ number per user: the first micro-batch after which some (day, ad) running count
 threshold. Clicks of that user are kept through that batch and dropped afterwards.
 
 The computation counts clicks per (user, day, ad, micro-batch), which Spark combines map-side,
-keeps only keys whose total exceeds the threshold, and takes a running sum over batches for those
-keys. A hot user's window holds one row per micro-batch, never one per click.
+and takes a running sum over batches for each (user, day, ad). A hot user's window holds one row per micro-batch, never one per click.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from clickwise.functions.formatting import colon_key
 from clickwise.operators.joins import join_small
 from clickwise.plans.ads import (
     BATCH_SECONDS,
+    BLACKLIST_SET,
+    CLICK_COUNTER_HASH,
     DEFAULT_THRESHOLD,
     arrival_batch,
     batch_start,
@@ -47,22 +48,21 @@ class BlacklistOutcome:
     dropped: DataFrame  # clicks that are dropped, with the AD_CLICK columns
 
 
-def first_ban_batches(clicks: DataFrame, threshold: int) -> DataFrame:
+def first_ban_batches(clicks: DataFrame, threshold: int, counted: DataFrame | None = None) -> DataFrame:
     """user_id and ban_batch: the first micro-batch after which a (day, ad) count exceeds threshold.
 
     ``clicks`` must carry a ``_batch`` column and hold only clicks of users not banned at the start.
+    ``counted`` holds the counters (day, user_id, ads_id, clicks) as they stood before them.
     """
-    per_batch = clicks.groupBy("user_id", "day", "ads_id", "_batch").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
     key = ["user_id", "day", "ads_id"]
-    over = per_batch.groupBy(*key).agg(F.sum("_n").alias("_total")).where(F.col("_total") > threshold)
-    hot = per_batch.join(over.select(*key), key, "left_semi")
-    running = F.sum("_n").over(
-        Window.partitionBy(*key).orderBy("_batch").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    crossed = hot.withColumn("_running", running).where(F.col("_running") > threshold)
-    return crossed.groupBy("user_id").agg(F.min("_batch").alias("ban_batch"))
+    per_batch = clicks.groupBy(*key, "_batch").agg(F.count(F.lit(1)).alias("_n"))
+    if counted is not None:
+        before = counted.select(*key, F.lit(None).cast("long").alias("_batch"), F.col("clicks").alias("_n"))
+        per_batch = per_batch.unionByName(before)
+    by_batch = Window.partitionBy(*key).orderBy(F.asc_nulls_first("_batch"))
+    running = F.sum("_n").over(by_batch.rowsBetween(Window.unboundedPreceding, 0))
+    crossed = per_batch.withColumn("_running", running).where(F.col("_running") > threshold)
+    return crossed.groupBy("user_id").agg(F.min("_batch").alias("ban_batch")).where("ban_batch IS NOT NULL")
 
 
 def apply_blacklist(
@@ -130,6 +130,20 @@ def ads_blacklist_detect(
     )
 
 
+def ads_blacklist_kv(
+    spark: SparkSession, tables: str | TableSource, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """What the blacklist job leaves in the key-value store: the banned set and the counter hash."""
+    outcome = _outcome(spark, tables, threshold)
+    members = outcome.bans.select(
+        F.lit(BLACKLIST_SET).alias("store_key"), F.col("user_id").alias("field"), F.lit(None).cast("string").alias("value")
+    )
+    counters = click_counters(outcome.accepted).select(
+        F.lit(CLICK_COUNTER_HASH).alias("store_key"), "field", F.col("clicks").cast("string").alias("value")
+    )
+    return members.unionByName(counters)
+
+
 def ads_clean_clicks(
     spark: SparkSession, tables: str | TableSource, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:

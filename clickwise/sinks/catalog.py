@@ -62,7 +62,7 @@ class CatalogResultSink:
         """Empty the table and insert the rows, keeping an existing table's definition."""
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name.replace("`", "")):
-            df.write.insertInto(name, overwrite=True)
+            df.select(self.spark.table(name).columns).write.insertInto(name, overwrite=True)
         else:
             df.write.mode("overwrite").format("parquet").saveAsTable(name)
 

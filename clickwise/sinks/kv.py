@@ -3,7 +3,8 @@
 The stream writes its running totals, rankings and trends into hashes:
 
 * ``upserts``: fields replaced with new values, other fields of the hash kept;
-* ``replacements``: whole hashes rewritten, so fields not given are removed.
+* ``replacements``: whole hashes rewritten, so fields not given are removed;
+* ``members``: added to sets, given by the set's key and the member as field, without a value.
 
 ``TableKeyValueStore`` keeps the hashes as a change log on shared storage, one entry per
 micro-batch, which makes every batch's writes idempotent. ``RedisKeyValueStore`` writes to a
@@ -37,6 +38,7 @@ class KeyValueStore(Protocol):
         version: int,
         upserts: Iterable[DataFrame] = (),
         replacements: Iterable[tuple[str, DataFrame]] = (),
+        members: Iterable[DataFrame] = (),
     ) -> None: ...
 
     def read(self) -> DataFrame: ...
@@ -76,6 +78,7 @@ class TableKeyValueStore:
         version: int,
         upserts: Iterable[DataFrame] = (),
         replacements: Iterable[tuple[str, DataFrame]] = (),
+        members: Iterable[DataFrame] = (),
     ) -> None:
         def entries(df: DataFrame) -> DataFrame:
             return df.select(
@@ -83,7 +86,7 @@ class TableKeyValueStore:
                 F.lit(version).cast("long").alias("version"), F.lit(False).alias("cleared"),
             )
 
-        changes = [entries(df) for df in upserts]
+        changes = [entries(df) for df in (*upserts, *members)]
         for key, df in replacements:
             clear = self.spark.createDataFrame([(key, None, None, version, True)], LOG_SCHEMA)
             changes += [clear, entries(df)]
@@ -132,7 +135,7 @@ class RedisKeyValueStore:
     def __init__(self, host: str, port: int = 6379, db: int = 0, pipeline_size: int = 1000):
         self.host, self.port, self.db, self.pipeline_size = host, port, db, pipeline_size
 
-    def _writer(self):
+    def _writer(self, to_set: bool = False):
         host, port, db, size = self.host, self.port, self.db, self.pipeline_size
 
         def write_partition(rows):
@@ -142,7 +145,10 @@ class RedisKeyValueStore:
             pipe = client.pipeline(transaction=False)
             pending = 0
             for row in rows:
-                pipe.hset(row.hash_key, row.field, row.value)
+                if to_set:
+                    pipe.sadd(row.hash_key, row.field)
+                else:
+                    pipe.hset(row.hash_key, row.field, row.value)
                 pending += 1
                 if pending >= size:
                     pipe.execute()
@@ -157,11 +163,14 @@ class RedisKeyValueStore:
         version: int,
         upserts: Iterable[DataFrame] = (),
         replacements: Iterable[tuple[str, DataFrame]] = (),
+        members: Iterable[DataFrame] = (),
     ) -> None:
         import redis
 
         for df in upserts:
             df.select("hash_key", "field", "value").foreachPartition(self._writer())
+        for df in members:
+            df.select("hash_key", "field").foreachPartition(self._writer(to_set=True))
         for key, df in replacements:
             # Stage the new contents under a temporary key, then swap it in atomically.
             staging = f"{key}:staging:{version}"

@@ -134,9 +134,10 @@ class DayVersionedTable:
         fs, data = self._fs(path)
         return f"{self.path}/{path}" if fs.exists(data) else None
 
-    def days(self) -> list[str]:
-        """Days that have rows in their newest committed version."""
-        return [d for d, v in self._committed().items() if v and self._data(d, v[-1])]
+    def days(self, before: int | None = None) -> list[str]:
+        """Days that have rows in their newest committed version before ``before``."""
+        older = {d: [n for n in v if before is None or n < before] for d, v in self._committed().items()}
+        return [d for d, v in older.items() if v and self._data(d, v[-1])]
 
     def latest_version(self) -> int | None:
         every = [n for versions in self._committed().values() for n in versions]

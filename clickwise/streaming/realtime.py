@@ -11,10 +11,10 @@ checkpoint with the state of the last committed batch.
 Per micro-batch:
 
 1. messages that cannot be parsed go to the rejects output;
-2. clicks of users banned before the batch (the stored blacklist plus earlier bans) are dropped
-   and written to the dropped-clicks output; the rest are accepted;
-3. the accepted clicks add to the (day, user, ad) counters; a user whose counter exceeds the
-   threshold is banned from the next batch on;
+2. the stored blacklist is read afresh, and clicks of its users are dropped;
+3. the other clicks add to the (day, user, ad) counters, one 2-second arrival period after the
+   other; a user whose counter exceeds the threshold is banned from the next period on, also within
+   the same micro-batch, so bans do not depend on how the topic is cut into batches;
 4. running totals per (day, area, city, ad) absorb the batch's counts; the changed totals are
    upserted into the ``day:area:city:ads`` hash;
 5. the (day, area) groups that changed are re-ranked and their top ads upserted into the
@@ -25,9 +25,10 @@ Per micro-batch:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,15 @@ from clickwise.functions.ads import floor_to, utc_minute_label
 from clickwise.functions.formatting import colon_key
 from clickwise.plans.ads import (
     AREA_TOP3_HASH_PREFIX,
+    BATCH_SECONDS,
+    BLACKLIST_SET,
     CLICK_COUNTER_HASH,
     DAY_AREA_CITY_ADS_HASH,
     DEFAULT_THRESHOLD,
     HOUR_MS,
     LAST_HOUR_HASH,
     PANE_MS,
+    arrival_batch,
     area_top3_kv,
     day_area_city_kv,
     last_hour_kv,
@@ -52,19 +56,17 @@ from clickwise.plans.ads import (
     rejected_messages,
     top_ads,
 )
+from clickwise.plans.blacklist import first_ban_batches
 from clickwise.session import scratch_path
 from clickwise.sinks.kv import KeyValueStore, TableKeyValueStore
 from clickwise.sinks.versioned import DayVersionedTable, VersionedTable
 from clickwise.sources.ads_topic import topic_source_stream
 from clickwise.sources.tables import TableSource, as_source
 
-BLACKLIST_SET = "blacklist"
-
 BANS = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
-        T.StructField("banned_batch_id", T.LongType()),
-        T.StructField("banned_at", T.TimestampType()),
+        T.StructField("ban_batch", T.LongType()),  # the last arrival period whose clicks counted
     ]
 )
 COUNTERS = T.StructType(
@@ -114,6 +116,7 @@ class StreamSettings:
     pane_ms: int = PANE_MS
     retention_ms: int | None = None
     strict_parsing: bool = False
+    period_seconds: int = BATCH_SECONDS
 
 
 class MalformedMessages(ValueError):
@@ -149,13 +152,13 @@ class AdsStreamJob:
         self,
         spark: SparkSession,
         state_dir: str,
-        stored_blacklist: DataFrame,
+        read_blacklist: Callable[[], DataFrame],
         kv: KeyValueStore | None = None,
         settings: StreamSettings = StreamSettings(),
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.stored = stored_blacklist.select("user_id")
+        self.read_blacklist = read_blacklist
         self.kv = kv
         self.settings = settings
         self.bans = VersionedTable(spark, f"{self.state_dir}/bans", BANS)
@@ -185,20 +188,34 @@ class AdsStreamJob:
                 raise_on_rejects(self.spark, rejects_path, batch_id)
             clicks = parsed_clicks(raw)
 
-            bans_before = self.bans.read_before(batch_id)
-            banned = self.stored.unionByName(bans_before.select("user_id"))
-            accepted = clicks.join(banned, "user_id", "left_anti").select(*clicks.columns)
-            dropped = clicks.join(banned, "user_id", "left_semi").select(*clicks.columns)
-            dropped.write.mode("overwrite").parquet(self._output("dropped", batch_id))
-            accepted = accepted.persist(StorageLevel.MEMORY_AND_DISK)
+            clicks = clicks.withColumn("_batch", arrival_batch(seconds=settings.period_seconds))
+            stored = self.read_blacklist().select("user_id").distinct()
+            allowed = clicks.join(stored, "user_id", "left_anti")
+            bans = self.bans.read_before(batch_id)
+            if settings.detect_abusers:
+                bans = self._find_bans(allowed, bans, batch_id)
+            tagged = allowed.join(bans, "user_id", "left")
+            in_time = F.col("ban_batch").isNull() | (F.col("_batch") <= F.col("ban_batch"))
+            columns = [c for c in clicks.columns if c != "_batch"]
+            accepted = tagged.where(in_time).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(accepted)
+            dropped = clicks.join(stored, "user_id", "left_semi").select(*columns)
+            dropped = dropped.unionByName(tagged.where(~in_time).select(*columns))
+            dropped.write.mode("overwrite").parquet(self._output("dropped", batch_id))
             accepted.write.mode("overwrite").parquet(self._output("accepted", batch_id))
 
             upserts: list[DataFrame] = []
+            members: list[DataFrame] = []
             replacements: list[tuple[str, DataFrame]] = []
 
             if settings.detect_abusers:
-                upserts += self._update_blacklist(accepted, bans_before, banned, batch_id, cached)
+                upserts.append(self._count_clicks(accepted, batch_id, cached))
+                everyone = stored.unionByName(bans.select("user_id"))
+                members.append(
+                    everyone.select(
+                        F.lit(BLACKLIST_SET).alias("hash_key"), F.col("user_id").alias("field"), F.lit(None).cast("string").alias("value")
+                    )
+                )
 
             counted = accepted
             if settings.retention_ms is not None:
@@ -216,6 +233,8 @@ class AdsStreamJob:
                 closing = self._closed_days(batch_id, days)
             state_days = sorted(set(days) | set(closing))
             totals_new = _merge_counts(self.totals.read(state_days, batch_id), totals_delta, keys)
+            totals_now = totals_new.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(totals_now)
             if closing:
                 closed = F.col("day").isin(closing)
                 totals_new.where(closed).write.mode("overwrite").parquet(
@@ -223,7 +242,6 @@ class AdsStreamJob:
                 )
                 totals_new = totals_new.where(~closed)
             self.totals.write(totals_new, state_days, batch_id)
-            totals_now = self.totals.read(days, batch_id + 1)
             changed = totals_now.join(totals_delta.select(*keys), keys, "left_semi")
             upserts.append(day_area_city_kv(changed, DAY_AREA_CITY_ADS_HASH))
 
@@ -237,44 +255,35 @@ class AdsStreamJob:
             replacements.append((LAST_HOUR_HASH, self._update_panes(counted, batch_id)))
 
             if self.kv is not None:
-                self.kv.commit(batch_id, upserts=upserts, replacements=replacements)
+                self.kv.commit(batch_id, upserts=upserts, replacements=replacements, members=members)
         finally:
             for frame in cached:
                 frame.unpersist()
 
-    def _update_blacklist(
-        self,
-        accepted: DataFrame,
-        bans_before: DataFrame,
-        banned: DataFrame,
-        batch_id: int,
-        cached: list[DataFrame],
-    ) -> list[DataFrame]:
+    def _find_bans(self, allowed: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
+        """All bans after this batch: earlier ones, and users whose counters cross the threshold in it."""
+        free = allowed.join(before, "user_id", "left_anti")
+        keys = ["day", "user_id", "ads_id"]
+        touched = free.select(*keys).distinct()
+        counted = self.counters.read(touched_days(touched), batch_id).join(touched, keys, "left_semi")
+        found = first_ban_batches(free, self.settings.threshold, counted)
+        self.bans.write(before.unionByName(found), batch_id)
+        return self.bans.read_version(batch_id)
+
+    def _count_clicks(self, accepted: DataFrame, batch_id: int, cached: list[DataFrame]) -> DataFrame:
+        """Add the accepted clicks to the counters; return the changed fields of the counter hash."""
         keys = ["day", "user_id", "ads_id"]
         delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
         delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(delta)
         days = touched_days(delta)
-        counters_new = _merge_counts(self.counters.read(days, batch_id), delta, keys)
-        self.counters.write(counters_new, days, batch_id)
-        counters_now = self.counters.read(days, batch_id + 1)
-        touched = counters_now.join(delta.select(*keys), keys, "left_semi")
-        over = touched.where(F.col("clicks") > self.settings.threshold).select("user_id").distinct()
-        new_bans = over.join(banned, "user_id", "left_anti").select(
-            "user_id",
-            F.lit(batch_id).cast("long").alias("banned_batch_id"),
-            accepted.select(F.max("arrival_ts")).scalar().alias("banned_at"),
-        )
-        self.bans.write(bans_before.unionByName(new_bans), batch_id)
-        counter_fields = touched.select(
+        self.counters.write(_merge_counts(self.counters.read(days, batch_id), delta, keys), days, batch_id)
+        touched = self.counters.read(days, batch_id + 1).join(delta.select(*keys), keys, "left_semi")
+        return touched.select(
             F.lit(CLICK_COUNTER_HASH).alias("hash_key"),
             colon_key("day", "user_id", "ads_id").alias("field"),
             F.col("clicks").cast("string").alias("value"),
         )
-        ban_members = new_bans.select(
-            F.lit(BLACKLIST_SET).alias("hash_key"), F.col("user_id").alias("field"), F.lit("").alias("value")
-        )
-        return [counter_fields, ban_members]
 
     def _watermark(self, marks: DataFrame):
         """Latest event time in ``marks`` minus the retention, as a scalar column (null if none)."""
@@ -298,10 +307,10 @@ class AdsStreamJob:
             return []
         watermark = latest.max_ts_ms - self.settings.retention_ms
         closed = []
-        for day in set(self.totals.days()) | set(touched):
+        for day in set(self.totals.days(batch_id)) | set(touched):
             if day == DayVersionedTable.NULL_DAY:
                 continue
-            end = (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS + DAY_MS
+            end = int(np.datetime64(day, "ms").astype("int64")) + DAY_MS  # also after year 9999
             if end <= watermark:
                 closed.append(day)
         return sorted(closed)
@@ -389,7 +398,7 @@ def run_topic(
     source = as_source(tables)
     base = scratch_path(spark, "ads-stream")
     kv = TableKeyValueStore(spark, f"{base}/kv") if with_kv else None
-    job = AdsStreamJob(spark, f"{base}/state", source.read(spark, "ads_blacklist"), kv, settings)
+    job = AdsStreamJob(spark, f"{base}/state", lambda: source.read(spark, "ads_blacklist"), kv, settings)
     query = job.start(topic_source_stream(spark, source), f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     if query.exception() is not None:

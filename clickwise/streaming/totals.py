@@ -8,8 +8,8 @@ them, stamped with the batch, to an updates log. Late clicks update their own da
 cut-off, as the totals never expire.
 
 With ``exactly_once`` each topic message, identified by (partition, offset), counts once however
-often it is delivered. Copies of a message are identical, arrival time included, so the
-de-duplication state can expire behind a watermark on arrival time.
+often it is delivered. The ids seen stay in the checkpointed state for good: topic partitions can
+lag one another by any time, so no age proves that a message has been counted before.
 """
 
 from __future__ import annotations
@@ -28,14 +28,11 @@ def running_totals(
     raw_stream: DataFrame,
     stored_blacklist: DataFrame,
     exactly_once: bool = False,
-    redelivery_window: str = "10 minutes",
 ) -> DataFrame:
     """Streaming totals per (day, area, city, ad), stored blacklist applied."""
     messages = raw_stream
     if exactly_once:
-        messages = messages.withWatermark("arrival_ts", redelivery_window).dropDuplicates(
-            ["topic_partition", "msg_offset", "arrival_ts"]
-        )
+        messages = messages.dropDuplicates(["topic_partition", "msg_offset"])
     clicks = parsed_clicks(messages)
     kept = clicks.join(stored_blacklist.select("user_id"), "user_id", "left_anti")
     return kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("clicks"))

@@ -78,3 +78,15 @@ def test_reject_reasons(spark):
 def test_json_pairs(spark):
     df = spark.createDataFrame([([("4", 27), ("1", 26)],)], "items array<struct<k:string,v:long>>")
     assert df.select(json_pairs(F.col("items"), "k", "v").alias("j")).first().j == '[{"4":27},{"1":26}]'
+
+
+def test_extreme_and_damaged_messages_stop_nothing(spark):
+    from clickwise.plans import ads
+
+    # Made-up messages: a final newline, both ends of the 64-bit range, and a date after year 9999.
+    firsts = ["17\n", str(-(2**63)), str(2**63 - 1), "300000000000000"]
+    rows = [(0, i, None, f"{first},A,B,1,2") for i, first in enumerate(firsts)]
+    raw = spark.createDataFrame(rows, "topic_partition int, msg_offset long, arrival_ts timestamp, value string")
+    assert [(r.msg_offset, r.reason) for r in ads.rejected_messages(raw).collect()] == [(0, "bad_ts")]
+    days = {r.msg_offset: r.day for r in ads.parsed_clicks(raw).select("msg_offset", "day").collect()}
+    assert days[1] is None and days[2] is None and days[3] == "+11476-08-15"

@@ -40,8 +40,8 @@ def _split_topic(source_dir, folder):
 def _job(spark, base, small_dir):
     stored = spark.read.parquet(os.path.join(small_dir, "ads_blacklist.parquet"))
     kv = TableKeyValueStore(spark, os.path.join(base, "kv"))
-    settings = StreamSettings(threshold=THRESHOLD)
-    return AdsStreamJob(spark, os.path.join(base, "state"), stored, kv, settings), kv
+    settings = StreamSettings(threshold=THRESHOLD, period_seconds=BATCH_SECONDS)
+    return AdsStreamJob(spark, os.path.join(base, "state"), lambda: stored, kv, settings), kv
 
 
 def _run(spark, job, topic_dir, checkpoint):
@@ -73,6 +73,9 @@ def test_stream_matches_batch(spark, small_dir, tmp_path, expected):
     _same(job.read_output("dropped").drop("batch_id"), expected.dropped)
     _same(job.current_totals(), ads.day_area_city_counts(expected.accepted))
     _same(job.current_counters(), blacklist.click_counters(expected.accepted).drop("field"))
+    assert {r.user_id for r in kv.read().where("hash_key = 'blacklist'").select(F.col("field").alias("user_id")).collect()} == {
+        r.user_id for r in expected.bans.collect()
+    }
     assert {r.user_id for r in job.current_bans().collect()} == {
         r.user_id for r in expected.bans.where(F.col("ban_batch").isNotNull()).collect()
     }
@@ -128,7 +131,7 @@ def test_lateness_limit_matches_batch(spark, small_dir, tmp_path):
     stored = spark.read.parquet(os.path.join(small_dir, "ads_blacklist.parquet"))
     retention = 60 * 60 * 1000
     settings = StreamSettings(detect_abusers=False, retention_ms=retention)
-    job = AdsStreamJob(spark, str(tmp_path / "state"), stored, None, settings)
+    job = AdsStreamJob(spark, str(tmp_path / "state"), lambda: stored, None, settings)
     _run(spark, job, topic, str(tmp_path / "checkpoint"))
 
     raw = spark.read.parquet(os.path.join(small_dir, "ads_log.parquet"))
@@ -149,10 +152,10 @@ def test_strict_parsing_fails_on_a_malformed_message(spark, tmp_path):
     ]
     raw = spark.createDataFrame(rows, ADS_LOG)
     stored = spark.createDataFrame([], ADS_BLACKLIST)
-    job = AdsStreamJob(spark, str(tmp_path / "state"), stored, None, StreamSettings(strict_parsing=True))
+    job = AdsStreamJob(spark, str(tmp_path / "state"), lambda: stored, None, StreamSettings(strict_parsing=True))
     with pytest.raises(MalformedMessages):
         job.process(raw, 0)
-    lenient = AdsStreamJob(spark, str(tmp_path / "state2"), stored, None, StreamSettings())
+    lenient = AdsStreamJob(spark, str(tmp_path / "state2"), lambda: stored, None, StreamSettings())
     lenient.process(raw, 0)
     assert [r.reason for r in lenient.read_output("rejects").collect()] == ["too_few_fields"]
 
@@ -192,3 +195,42 @@ def test_parse_stream_restart_neither_skips_nor_repeats(spark, small_dir, tmp_pa
     raw = spark.read.parquet(os.path.join(small_dir, "ads_log.parquet"))
     _same(spark.read.parquet(clicks).drop("batch_id"), ads.parsed_clicks(raw))
     _same(spark.read.parquet(rejects).drop("batch_id"), ads.rejected_messages(raw))
+
+
+def _message(offset, clicked, user_id, second=0):
+    """A made-up message that arrives so many seconds after the topic's start."""
+    arrival = dt.datetime(2025, 6, 14, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+    return (0, offset, arrival, f"{int(clicked.timestamp() * 1000)},A,B,{user_id},1")
+
+
+def test_bans_start_within_a_backlog_and_edits_of_the_list_take_effect(spark, tmp_path):
+    noon = dt.datetime(2025, 6, 14, 12, tzinfo=dt.timezone.utc)
+    listed = []
+    job = AdsStreamJob(
+        spark, str(tmp_path / "state"), lambda: spark.createDataFrame(listed, ADS_BLACKLIST), None, StreamSettings(threshold=2)
+    )
+    # Seven clicks in seven periods: the third one crosses the threshold, the rest come too late.
+    backlog = [_message(i, noon, "busy", 2 * i) for i in range(7)] + [_message(9, noon, "calm")]
+    job.process(spark.createDataFrame(backlog, ADS_LOG), 0)
+    assert {r.user_id: r.clicks for r in job.current_counters().collect()} == {"busy": 3, "calm": 1}
+    listed.append(("calm",))
+    job.process(spark.createDataFrame([_message(10, noon, "calm", 60)], ADS_LOG), 1)
+    assert {r.user_id: r.clicks for r in job.current_counters().collect()} == {"busy": 3, "calm": 1}
+
+
+def test_closed_days_survive_a_replay_and_reach_the_hash(spark, tmp_path):
+    first, second, later = (dt.datetime(2025, 6, d, 12, tzinfo=dt.timezone.utc) for d in (12, 13, 16))
+    kv = TableKeyValueStore(spark, str(tmp_path / "kv"))
+    job = AdsStreamJob(
+        spark, str(tmp_path / "state"), lambda: spark.createDataFrame([], ADS_BLACKLIST), kv,
+        StreamSettings(detect_abusers=False, retention_ms=86_400_000),
+    )
+    job.process(spark.createDataFrame([_message(0, first, "1"), _message(1, second, "1")], ADS_LOG), 0)
+    # Both days close; only the second one has another click.
+    batch = spark.createDataFrame([_message(2, second, "1"), _message(3, later, "1")], ADS_LOG)
+    expected = {"2025-06-12": 1, "2025-06-13": 2, "2025-06-16": 1}
+    for _ in range(2):
+        job.process(batch, 1)
+        assert {r.day: r.clicks for r in job.current_totals().collect()} == expected
+        hashed = kv.read().where(F.col("hash_key") == ads.DAY_AREA_CITY_ADS_HASH).collect()
+        assert {r.field.split(":")[0]: int(r.value) for r in hashed} == expected
