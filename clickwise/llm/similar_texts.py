@@ -37,6 +37,7 @@ from clickwise.session import materialize
 WORDS = 5
 PERCENT = 80
 CELL_BITS = 20  # shingles are counted in 2**20 cells
+CROWD = 100  # groups behind one shingle from which on their pairs are taken once, not counted
 MARK_BITS = 23  # texts to look at again are marked in 2**23 bits
 PRINTS = ["set1", "set2", "prefix1", "prefix2"]
 
@@ -132,7 +133,7 @@ def mark_of(ids: np.ndarray) -> np.ndarray:
     return (mix(ids.view(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
-def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
     """(key, n_shingles, component_id) for every row; a component is named by its smallest key."""
     texts = df.select(F.col(key).cast("long").alias("id"), "text")
     sets = materialize(summarise_sets(texts, count_shingles(texts, words), words, percent))
@@ -188,23 +189,38 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     spans = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     met = materialize(shared.join(spans, "group"))
     main = met.groupBy("token", "low").agg(F.count("*").alias("n"), F.max("high").alias("high"))
-    main = main.groupBy("token").agg(F.max_by("low", "n").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"))
-    rows = met.join(main.where("low < high").select("token", "main"), "token")
+    main = main.groupBy("token").agg(
+        F.max_by("low", "n").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), (F.sum("n") > crowd).alias("crowded")
+    )
+    rows = materialize(met.join(main.where("low < high").select("token", "main", "crowded"), "token"))
+    counts = rows.groupBy("group").agg(
+        F.count_if("crowded").alias("crowds"), F.count_if(~F.col("crowded")).alias("others"),
+        F.collect_set(F.when(F.col("crowded"), F.col("token"))).alias("behind"),
+    )
     rows = rows.withColumn("apart", (F.col("low") != F.col("main")) | (F.col("high") != F.col("main")))
-    # Prefix shingles that only one group has are never common to two.
-    prefixes = met.groupBy("group").agg(F.collect_set("token").alias("prefix"))
-    rows = rows.join(prefixes, "group")
-    left = rows.where("apart").select("token", *(F.col(c).alias(f"{c}_a") for c in ("group", "n", "low", "high", "prefix")))
-    # A pair counts only behind its smallest common shingle, and if its prefixes have enough in common.
-    common = F.array_intersect("prefix_a", "prefix")
-    crossing = left.join(rows, "token").where(
-        ((F.col("group_a") < F.col("group")) | (~F.col("apart") & (F.col("group_a") != F.col("group"))))
-        & fits("n_a", "n")
-        & (F.least("low_a", "low") < F.greatest("high_a", "high"))
-        & (F.array_min(common) == F.col("token"))
-        & enough(F.size(common), F.col("n_a"), F.col("n"))
+
+    def meet(rows: DataFrame, *more: str) -> DataFrame:
+        """Pairs of groups behind the same shingle that fit in size and may lie in different components."""
+        carried = ["group", "n", "low", "high", *more]
+        left = rows.where("apart").select("token", *(F.col(c).alias(f"{c}_a") for c in carried))
+        return left.join(rows.select("token", "apart", *carried), "token").where(
+            ((F.col("group_a") < F.col("group")) | (~F.col("apart") & (F.col("group_a") != F.col("group"))))
+            & fits("n_a", "n")
+            & (F.least("low_a", "low") < F.greatest("high_a", "high"))
+        )
+
+    # Behind most shingles there are few groups, and a pair's common ones are counted. Where a crowd
+    # shares a shingle, its pairs are taken just once: behind the smallest crowded shingle they share.
+    few = meet(rows.where("NOT crowded").join(counts.select("group", "crowds"), "group"), "crowds")
+    few = few.groupBy("group_a", "n_a", "crowds_a", "group", "n", "crowds").agg(F.count("*").alias("common"))
+    few = few.where(enough(F.col("common") + F.least("crowds_a", "crowds"), F.col("n_a"), F.col("n")))
+    common = F.array_intersect("behind_a", "behind")
+    many = meet(rows.where("crowded").join(counts.select("group", "others", "behind"), "group"), "others", "behind").where(
+        (F.array_min(common) == F.col("token"))
+        & enough(F.size(common) + F.least("others_a", "others"), F.col("n_a"), F.col("n"))
     )
-    pairs = crossing.select(F.col("group_a").alias("a"), F.col("group").alias("b"))
+    pair = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
+    pairs = few.select(*pair).unionByName(many.select(*pair)).distinct()
     pairs = pairs.unionByName(spans.where("low < high").select(F.col("group").alias("a"), F.col("group").alias("b")))
     for side in ("a", "b"):
         expanded = placed.select(F.col("group").alias(side), F.col("id").alias(f"id_{side}"), F.col("component").alias(f"in_{side}"))

@@ -32,8 +32,9 @@ def test_similar_texts_link_as_by_brute_force(spark):
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    rows = similar_texts.link_texts(df).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in texts}
+    for crowd in (similar_texts.CROWD, 3):
+        rows = similar_texts.link_texts(df, crowd=crowd).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in texts}
 
 
 def test_reordered_passages_are_found(spark):
