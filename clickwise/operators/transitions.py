@@ -30,21 +30,30 @@ def session_steps(
     session_cols: Sequence[str] = ("session_id",),
     time_col: str = "action_time",
     page_col: str = "page_id",
+    tie_col: str | None = None,
+    with_ends: bool = False,
 ) -> DataFrame:
     """Weighted steps: session columns, from_page, to_page, from_time, to_time, steps.
 
     ``steps`` is how many identical consecutive pairs the row stands for; summing it gives
     transition counts, and repeating each row ``steps`` times gives the individual pairs.
     Times must sort chronologically as text, as ``yyyy-MM-dd HH:mm:ss`` does.
+
+    ``tie_col`` orders actions of equal time and page, nulls first; its value at the start of each
+    step is returned under its own name. ``with_ends`` adds a step with null to_page and to_time
+    for each session's last action, so that every action starts exactly one step.
     """
     session_cols = list(session_cols)
-    per_page = actions.groupBy(*session_cols, time_col, page_col).agg(
+    tie_cols = [tie_col] if tie_col else []
+    per_page = actions.groupBy(*session_cols, time_col, page_col, *tie_cols).agg(
         F.count(F.lit(1)).alias("_n")
     )
     # One row per (session, second): its distinct pages in ascending order, with counts.
     per_second = per_page.groupBy(*session_cols, time_col).agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.col(page_col).alias("page"), F.col("_n").alias("n")))
+        F.sort_array(
+            F.collect_list(
+                F.struct(F.col(page_col).alias("page"), *tie_cols, F.col("_n").alias("n"))
+            )
         ).alias("_pages")
     )
     in_session = Window.partitionBy(*session_cols).orderBy(time_col)
@@ -55,36 +64,38 @@ def session_steps(
     time = F.col(time_col)
     pages = F.col("_pages")
 
-    def step(from_page, to_page, from_time, to_time, steps):
+    def step(start, to_page, to_time, steps):
         return F.struct(
-            from_page.cast("long").alias("from_page"),
+            start["page"].cast("long").alias("from_page"),
             to_page.cast("long").alias("to_page"),
-            from_time.alias("from_time"),
+            time.alias("from_time"),
             to_time.alias("to_time"),
             steps.cast("long").alias("steps"),
+            *[start[c].alias(c) for c in tie_cols],
         )
 
     repeats = F.filter(
-        F.transform(pages, lambda p: step(p["page"], p["page"], time, time, p["n"] - 1)),
+        F.transform(pages, lambda p: step(p, p["page"], time, p["n"] - 1)),
         lambda s: s["steps"] > 0,
     )
     count = F.size(pages)
     upward = F.zip_with(
         F.slice(pages, 1, count - 1),
         F.slice(pages, 2, count - 1),
-        lambda a, b: step(a["page"], b["page"], time, time, F.lit(1)),
+        lambda a, b: step(a, b["page"], time, F.lit(1)),
     )
-    # The step into the next second; it drops out for the session's last second.
-    crossing = F.filter(
-        F.array(
-            step(F.element_at(pages, -1)["page"], F.col("_next_first"), time, F.col("_next_time"), F.lit(1))
-        ),
-        lambda s: s["to_time"].isNotNull(),
+    # The step into the next second, or the end of the session.
+    crossing = F.array(
+        step(F.element_at(pages, -1), F.col("_next_first"), F.col("_next_time"), F.lit(1))
     )
+    if not with_ends:
+        crossing = F.filter(crossing, lambda s: s["to_time"].isNotNull())
     exploded = ordered.select(
         *session_cols, F.explode(F.concat(repeats, upward, crossing)).alias("_step")
     )
-    return exploded.select(*session_cols, *[F.col("_step")[c].alias(c) for c in STEP_COLUMNS])
+    return exploded.select(
+        *session_cols, *[F.col("_step")[c].alias(c) for c in [*STEP_COLUMNS, *tie_cols]]
+    )
 
 
 def expand_steps(steps: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,23 +46,28 @@ class ActionFilter:
 
 
 DEFAULT_FILTER = ActionFilter()
-
+EVERY_ACTION = ActionFilter(start_age=None, end_age=None)
 
 
 def select_filtered_actions(
-    actions: DataFrame, users: DataFrame, condition: ActionFilter = DEFAULT_FILTER
+    actions: DataFrame,
+    users: DataFrame,
+    condition: ActionFilter = DEFAULT_FILTER,
+    user_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Actions of known users within the date and age bounds, with the 13 action columns.
 
+    ``user_cols`` names columns of the user table to add.
+
     An inner join on user_id: actions of unknown users drop and an action repeats once per
     matching user row. A null age fails an active age bound (the comparison is not true).
     Both conditions sit below the join, so the date bound reaches the Parquet scan.
-    The kept users are counted first and broadcast when few enough.
+    Spark broadcasts the kept users where their measured size allows it.
     """
-    kept_users = users.where(condition.user_condition()).select("user_id")
+    kept_users = users.where(condition.user_condition()).select("user_id", *user_cols)
     kept_actions = actions.where(condition.action_condition())
     joined = join_small(kept_actions, kept_users, "user_id")
-    return joined.select(*ACTION_COLUMNS)
+    return joined.select(*ACTION_COLUMNS, *user_cols)
 
 
 def with_kind(actions: DataFrame, kind_col: str = "kind") -> DataFrame:

@@ -16,6 +16,7 @@ from clickwise.operators.joins import join_small
 from clickwise.operators.topk import top_k_rows
 from clickwise.plans.actions import (
     DEFAULT_FILTER,
+    EVERY_ACTION,
     ActionFilter,
     explode_categories,
     select_filtered_actions,
@@ -191,6 +192,26 @@ def category_top10_by_area(
     return top_categories_per_group(counts, ["area"]).select("area", "category_id", *COUNT_COLUMNS)
 
 
+def category_top10_by_age_band(
+    spark: SparkSession,
+    tables: str | TableSource,
+    condition: ActionFilter = EVERY_ACTION,
+) -> DataFrame:
+    """For each ten-year age band of the acting users, the ten best categories.
+
+    ``band_start`` is the band's lowest age; users of unknown age form a band of their own.
+    """
+    source = as_source(tables)
+    actions = select_filtered_actions(
+        source.read(spark, "user_visit_action"), source.read(spark, "user_info"), condition, ["age"]
+    )
+    age = F.col("age").cast("long")
+    banded = actions.withColumn("band_start", age - F.pmod(age, F.lit(10)))
+    counts = count_by_category(banded, ["band_start"])
+    top = top_categories_per_group(counts, ["band_start"])
+    return top.select("band_start", "category_id", *COUNT_COLUMNS)
+
+
 def category_action_counts(spark: SparkSession, tables: str | TableSource) -> DataFrame:
     """Click, order and payment counts of every category over the whole action log."""
     actions = as_source(tables).read(spark, "user_visit_action")

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.formatting import percent_text
+from clickwise.operators.joins import join_small
 from clickwise.operators.transitions import expand_steps, session_steps
 from clickwise.plans.actions import DEFAULT_FILTER, ActionFilter, select_filtered_actions
 from clickwise.plans.categories import DEFAULT_TASK_ID, stamp
@@ -44,15 +45,33 @@ def page_view_counts(actions: DataFrame, group_cols: Sequence[str] = ()) -> Data
     return actions.groupBy(*group_cols, "page_id").agg(F.count(F.lit(1)).alias("views"))
 
 
-def transition_counts(
-    actions: DataFrame, session_cols: Sequence[str] = ("session_id",), group_cols: Sequence[str] = ()
+def rates_of_steps(
+    steps: DataFrame,
+    group_cols: Sequence[str] = (),
+    pairs: Sequence[tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Transitions per (group, from_page, to_page), repeats within a session all counted."""
-    steps = session_steps(actions.select(*group_cols, *session_cols, "action_time", "page_id"),
-                          [*group_cols, *session_cols])
-    return steps.groupBy(*group_cols, "from_page", "to_page").agg(
+    """Transitions, views of the source page and their ratio, from steps that include ends.
+
+    Every action starts one step or ends its session, so a page's views are the sum of what
+    starts from it: the log is read once and the window sees one row per pair of pages.
+    """
+    counts = steps.groupBy(*group_cols, "from_page", "to_page").agg(
         F.sum("steps").cast("long").alias("transitions")
     )
+    from_same_page = Window.partitionBy(*group_cols, "from_page")
+    counts = counts.withColumn("views", F.sum("transitions").over(from_same_page))
+    counts = counts.where(F.col("to_page").isNotNull())
+    if pairs is not None:
+        counts = counts.where(page_flow_label().isin([f"{a}->{b}" for a, b in pairs]))
+    return counts.select(
+        *group_cols,
+        page_flow_label().alias("page_flow"),
+        "from_page",
+        "to_page",
+        "transitions",
+        "views",
+        percent_text(F.col("transitions"), F.col("views")).alias("conversion_rate"),
+    )
 
 
 def conversion_rates(
@@ -63,23 +82,14 @@ def conversion_rates(
     """Transitions, views of the source page and their ratio for each observed page pair.
 
     With ``pairs``, only those (from, to) pairs are reported. A pair never observed has no row.
+    Sessions are split where a group column changes.
     """
-    group_cols = list(group_cols)
-    transitions = transition_counts(actions, group_cols=group_cols)
-    if pairs is not None:
-        labels = [f"{a}->{b}" for a, b in pairs]
-        transitions = transitions.where(page_flow_label().isin(labels))
-    views = page_view_counts(actions, group_cols).withColumnRenamed("page_id", "from_page")
-    joined = transitions.join(views, [*group_cols, "from_page"], "inner")
-    return joined.select(
-        *group_cols,
-        page_flow_label().alias("page_flow"),
-        "from_page",
-        "to_page",
-        "transitions",
-        "views",
-        percent_text(F.col("transitions"), F.col("views")).alias("conversion_rate"),
+    steps = session_steps(
+        actions.select(*group_cols, "session_id", "action_time", "page_id"),
+        [*group_cols, "session_id"],
+        with_ends=True,
     )
+    return rates_of_steps(steps, group_cols, pairs)
 
 
 # ---- registered queries -------------------------------------------------------------------
@@ -147,3 +157,26 @@ def page_conversion_by_day(
         flow,
     )
     return conversion_rates(actions, group_cols=["date"], pairs=flow_pairs(flow))
+
+
+def page_conversion_by_area(
+    spark: SparkSession,
+    tables: str | TableSource,
+    condition: ActionFilter = DEFAULT_FILTER,
+    flow: Sequence[int] = DEFAULT_FLOW,
+) -> DataFrame:
+    """Flow conversion for each sales area: the area of the city in which a step starts.
+
+    Actions of one second and page are ordered by city id. Actions in unknown cities take part in
+    their session's steps but belong to no area; cities without an area form a group of their own.
+    """
+    actions = flow_actions(
+        _filtered(spark, tables, condition).select(
+            "session_id", "action_time", "page_id", "city_id"
+        ),
+        flow,
+    )
+    steps = session_steps(actions, tie_col="city_id", with_ends=True)
+    per_city = steps.groupBy("city_id", "from_page", "to_page").agg(F.sum("steps").alias("steps"))
+    cities = as_source(tables).read(spark, "city_info").select("city_id", "area")
+    return rates_of_steps(join_small(per_city, cities, "city_id"), ["area"], flow_pairs(flow))
