@@ -2,7 +2,16 @@
 
 import pytest
 
-from clickwise.plans import actions, ads, blacklist, categories, funnel, regions
+from clickwise.plans import (
+    actions,
+    ads,
+    attribution,
+    blacklist,
+    categories,
+    funnel,
+    regions,
+    shoppers,
+)
 from clickwise.plans.sql_spec import spec_names, spec_sql
 from tests.compare import assert_same_rows, assert_same_rows_in_duckdb
 
@@ -15,6 +24,7 @@ QUERIES = {
     "category_top10": categories.category_top10,
     "category_top10_by_day": categories.category_top10_by_day,
     "category_top10_by_area": categories.category_top10_by_area,
+    "category_top10_by_age_band": categories.category_top10_by_age_band,
     "category_session_top10": categories.category_session_top10,
     "category_session_top10_all": categories.category_session_top10_all,
     "page_views": funnel.page_views,
@@ -22,6 +32,11 @@ QUERIES = {
     "page_conversion_rate": funnel.page_conversion_rate,
     "page_conversion_all_pairs": funnel.page_conversion_all_pairs,
     "page_conversion_by_day": funnel.page_conversion_by_day,
+    "page_conversion_by_area": funnel.page_conversion_by_area,
+    "search_keyword_outcomes": shoppers.search_keyword_outcomes,
+    "products_ordered_together": shoppers.products_ordered_together,
+    "user_return_by_day": shoppers.user_return_by_day,
+    "ads_payment_attribution": attribution.ads_payment_attribution,
     "area_product_top3": regions.area_product_top3,
     "area_product_top3_filtered": regions.area_product_top3_filtered,
     "area_product_top3_by_day": regions.area_product_top3_by_day,
