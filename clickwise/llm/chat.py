@@ -2,9 +2,9 @@
 
 A conversation is rendered as ``<|im_start|>role<|im_sep|>text<|im_end|>`` per turn. Inside roles
 and texts every ``<``, any backslashes, ``|`` gains one backslash, so no control string can be
-forged and the change can be undone. The whole rendering is encoded once, with character offsets.
-Control strings are tokens of their own, so no token reaches over the edge of a text; the turns'
-spans, sorted as they are, are matched with the tokens' spans by binary search.
+forged and the change can be undone. The whole rendering is encoded once, and every token keeps its
+byte offsets in it. Control strings are tokens of their own, so no token reaches over the edge of a
+text; the turns' spans, sorted as they are, are matched with the tokens' spans by binary search.
 
 Turns are ordered by turn number, then role and text, nulls first; repeated rows are repeated
 turns. A null role or text is empty. An empty table gives no conversation.
@@ -16,40 +16,35 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.llm.arrow_text import list_column
+from clickwise.llm.token_files import library_encoder
+
 START, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 VOCABULARY = "byte_bpe_50k.json"
 FORMATTED = "conv_id long, text string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>"
 TOGETHER = 256  # conversations encoded in one call
 
 
-def escape(text: str) -> str:
-    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+def escape(texts: pa.Array) -> pa.Array:
+    """Texts in which no control string can occur; null becomes empty."""
+    filled = pc.fill_null(texts.cast(pa.large_string()), "")
+    return pc.replace_substring_regex(filled, r"<(\\*)\|", r"<\\\1|")
 
 
 def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def render(turns: list[tuple[str, str]]) -> tuple[str, np.ndarray]:
-    """The conversation's text, and the (start, end) of each turn's own text in it."""
-    parts, spans, at = [], [], 0
-    for role, text in turns:
-        head, body = f"{START}{escape(role)}{BODY}", escape(text)
-        parts += (head, body, END)
-        spans.append((at + len(head), at + len(head) + len(body)))
-        at = spans[-1][1] + len(END)
-    return "".join(parts), np.array(spans, np.int64).reshape(-1, 2)
-
-
 def parse(text: str) -> list[tuple[str, str]]:
-    """The turns that render() was given."""
+    """The turns of a rendered conversation."""
     turns = [turn.removeprefix(START).split(BODY) for turn in text.split(END)[:-1]]
     return [(unescape(role), unescape(body)) for role, body in turns]
 
@@ -67,45 +62,76 @@ def masked_texts(text: str, starts: np.ndarray, ends: np.ndarray, loss: np.ndarr
     starts, ends = starts[loss], ends[loss]
     if not len(starts):
         return []
+    content = text.encode()
     gap = np.flatnonzero(starts[1:] > ends[:-1])
     firsts, lasts = np.append(0, gap + 1), np.append(gap, len(starts) - 1)
-    return [unescape(text[starts[a] : ends[b]]) for a, b in zip(firsts, lasts)]
-
-
-@lru_cache(2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import AddedToken, Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.add_special_tokens([AddedToken(t, normalized=False, special=True) for t in (START, BODY, END)])
-    return tokenizer
+    return [unescape(content[starts[a] : ends[b]].decode()) for a, b in zip(firsts, lasts)]
+
+
+def _joined(*parts: pa.Array | str) -> tuple[pa.Buffer | None, np.ndarray]:
+    """The bytes of all rows, each its parts end to end, and the length of each row."""
+    parts = [pa.scalar(p, pa.large_string()) if isinstance(p, str) else p for p in parts]
+    rows = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string()))
+    return rows.buffers()[2], pc.binary_length(rows).to_numpy()
+
+
+def _sums(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def _format(turns: pa.ListArray, tokenizer_path: str, learned_role: str) -> list[pa.Array]:
+    """Text, ids, starts, ends and loss of conversations given as lists of turns."""
+    encoder, sizes = library_encoder(tokenizer_path)
+    all_turns, first_turn = turns.flatten(), _sums(pc.list_value_length(turns).to_numpy())
+    given_roles = all_turns.field("role")
+    roles, texts = escape(given_roles), escape(all_turns.field("text"))
+
+    rendered, turn_lengths = _joined(START, roles, BODY, texts, END)
+    turn_ends = np.cumsum(turn_lengths, dtype=np.int64)
+    text_ends = turn_ends - len(END)
+    spans = np.stack((text_ends - pc.binary_length(texts).to_numpy(), text_ends), axis=1)
+
+    # What stands between control strings is encoded in one call; then their ids are put in.
+    content, _ = _joined(roles, texts)
+    between = np.stack([pc.binary_length(part).to_numpy() for part in (roles, texts)], axis=1)
+    data = np.frombuffer(content, np.uint8) if content else np.empty(0, np.uint8)
+    ids, firsts = encoder(data, _sums(between.ravel()))
+    places = np.stack((firsts[:-1:2], firsts[1::2], firsts[2::2]), axis=1).ravel()
+    ids = np.insert(ids, places, np.tile(len(sizes) + np.arange(3), len(all_turns)))
+    sizes = np.append(sizes, [len(START), len(BODY), len(END)])[ids]
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+
+    learned = pc.fill_null(pc.equal(given_roles, learned_role), False).to_numpy(zero_copy_only=False)
+    loss = tokens_within(starts, ends, spans[learned])
+    text_offsets = _sums(turn_lengths)[first_turn]
+    token_offsets = np.searchsorted(starts, text_offsets)
+    shift = np.repeat(text_offsets[:-1], np.diff(token_offsets))
+    whole = pa.LargeStringArray.from_buffers(len(turns), pa.py_buffer(text_offsets), rendered)
+    return [
+        whole.cast(pa.string()),
+        list_column(ids.astype(np.int32), token_offsets, pa.int32()),
+        list_column((starts - shift).astype(np.int32), token_offsets, pa.int32()),
+        list_column((ends - shift).astype(np.int32), token_offsets, pa.int32()),
+        list_column(loss, token_offsets, pa.bool_()),
+    ]
 
 
 def format_conversations(df: DataFrame, tokenizer_path: str, learned_role: str = "assistant") -> DataFrame:
-    """One row per conversation: text, token ids, their character spans, and which bear loss."""
-
-    def turns_of(turns) -> list[tuple[str, str]]:
-        return [(turn["role"] or "", turn["text"] or "") for turn in turns]
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(tokenizer_path)
-        for frame in frames:
-            for first in range(0, len(frame), TOGETHER):
-                part = frame.iloc[first : first + TOGETHER]
-                turns = [turns_of(t) for t in part["turns"]]
-                texts, spans = zip(*map(render, turns))
-                rows = []
-                for conv_id, talk, text, span, e in zip(
-                    part["conv_id"], turns, texts, spans, tokenizer.encode_batch(list(texts), add_special_tokens=False)
-                ):
-                    starts, ends = np.array(e.offsets, np.int32).reshape(-1, 2).T
-                    learned = np.array([role == learned_role for role, _ in talk], bool)
-                    rows.append((conv_id, text, e.ids, starts, ends, tokens_within(starts, ends, span[learned])))
-                yield pd.DataFrame(rows, columns=["conv_id", "text", "ids", "starts", "ends", "loss"])
+    """One row per conversation: text, token ids, their byte spans in it, and which bear loss."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), TOGETHER):
+                part = batch.slice(first, TOGETHER)
+                columns = _format(part.column("turns"), tokenizer_path, learned_role)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("conv_id"), *columns],
+                    names=["conv_id", "text", "ids", "starts", "ends", "loss"],
+                )
 
     turns = df.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return turns.mapInPandas(encode, FORMATTED)
+    return turns.mapInArrow(encode, FORMATTED)
 
 
 def summarise(formatted: DataFrame) -> DataFrame:

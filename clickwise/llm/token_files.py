@@ -39,8 +39,8 @@ NO_ID = -(2**63)
 
 
 @lru_cache(2)
-def _library_encoder(path: str) -> tuple[PieceEncoder, int]:
-    """The tokenizers library behind a cache of pieces, and the vocabulary's size.
+def library_encoder(path: str) -> tuple[PieceEncoder, np.ndarray]:
+    """The tokenizers library behind a cache of pieces, and how many bytes each id stands for.
 
     The library never merges across the pieces of its own split rule, so a text's ids are those of
     its pieces in order, and each distinct piece needs to be encoded once only.
@@ -55,15 +55,18 @@ def _library_encoder(path: str) -> tuple[PieceEncoder, int]:
         texts = [piece.decode() for piece in new]
         return (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    return PieceEncoder(encode), tokenizer.get_vocab_size()
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        sizes[i] = len(token)  # the vocabulary writes every byte as one character
+    return PieceEncoder(encode), sizes
 
 
 def write_token_files(df: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Write the tokens of (doc_id, text) rows, each closed by end_id, in ascending doc_id order."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, vocabulary = _library_encoder(tokenizer_path)
-        kind = np.dtype("<u2" if max(vocabulary, end_id + 1) <= 2**16 else "<u4")
+        encoder, sizes = library_encoder(tokenizer_path)
+        kind = np.dtype("<u2" if max(len(sizes), end_id + 1) <= 2**16 else "<u4")
         shard, keys, counts = uuid.uuid4().hex, [], []
         with writing(folder, f"{shard}.ids") as out:
             for rows, data, texts in text_chunks(batches, "text"):
