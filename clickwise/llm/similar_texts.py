@@ -211,16 +211,18 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
 
     # Behind most shingles there are few groups, and a pair's common ones are counted. Where a crowd
     # shares a shingle, its pairs are taken just once: behind the smallest crowded shingle they share.
+    # Which of two groups comes first differs from shingle to shingle, so pairs are put in order.
+    pair = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
     few = meet(rows.where("NOT crowded").join(counts.select("group", "crowds"), "group"), "crowds")
-    few = few.groupBy("group_a", "n_a", "crowds_a", "group", "n", "crowds").agg(F.count("*").alias("common"))
-    few = few.where(enough(F.col("common") + F.least("crowds_a", "crowds"), F.col("n_a"), F.col("n")))
+    sizes = [F.least("n_a", "n").alias("na"), F.greatest("n_a", "n").alias("nb")]
+    few = few.groupBy(*pair, *sizes, F.least("crowds_a", "crowds").alias("crowds")).agg(F.count("*").alias("common"))
+    few = few.where(enough(F.col("common") + F.col("crowds"), F.col("na"), F.col("nb")))
     common = F.array_intersect("behind_a", "behind")
     many = meet(rows.where("crowded").join(counts.select("group", "others", "behind"), "group"), "others", "behind").where(
         (F.array_min(common) == F.col("token"))
         & enough(F.size(common) + F.least("others_a", "others"), F.col("n_a"), F.col("n"))
     )
-    pair = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
-    pairs = few.select(*pair).unionByName(many.select(*pair)).distinct()
+    pairs = few.select("a", "b").unionByName(many.select(*pair)).distinct()
     pairs = pairs.unionByName(spans.where("low < high").select(F.col("group").alias("a"), F.col("group").alias("b")))
     for side in ("a", "b"):
         expanded = placed.select(F.col("group").alias(side), F.col("id").alias(f"id_{side}"), F.col("component").alias(f"in_{side}"))

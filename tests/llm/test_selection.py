@@ -37,6 +37,21 @@ def test_similar_texts_link_as_by_brute_force(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_pairs_of_unequal_length_are_linked(spark):
+    """Many pairs of 96 and 110 shingles, of which they share 91 to 93: 79 % to 82 % of all they have."""
+    texts, expected = {}, {}
+    for i in range(60):
+        shared = 91 + i % 3
+        words = [f"{word}{i}x{k}" for k, word in enumerate(_text(i, 220))]
+        same, ends = words[: shared + 4], (words[110 : 206 - shared], words[150 : 260 - shared])
+        texts |= {2 * i + k: " ".join(same + end) for k, end in enumerate(ends)}
+        similar = 100 * shared >= 80 * (96 + 110 - shared)
+        expected |= {2 * i: (96, 2 * i), 2 * i + 1: (110, 2 * i + (not similar))}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = similar_texts.link_texts(df).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+
+
 def test_reordered_passages_are_found(spark):
     passage, other = _text(3, 40), _text(4, 200)
     turned = passage[20:] + ["between"] + [w.upper() + "," for w in passage[:20]]
