@@ -5,7 +5,8 @@ eight-word windows that occur twice or more. Of the others, each document's hist
 classes and its histogram of common words are compared with those of every language, summed over
 all documents of that language. A document whose Jensen-Shannon distance from its nearest language
 passes a limit is rejected. Short documents have ragged histograms, so each comparison has a least
-length under which it is not made.
+length under which it is not made. A text without any common word is as far as can be from every
+language, apart from those that hardly use these words.
 
 Everything is a DataFrame expression. Repeated windows are found inside the row, by sorting the
 hashes of its windows, so nothing is shuffled but one small histogram row per language and task.
@@ -130,25 +131,34 @@ def document_counts(df: DataFrame) -> DataFrame:
     return counted.withColumns({"n_symbols": F.col("classes")[0].cast("long"), "classes": filled_bins(F.concat("classes", others))}).drop("further_bytes")
 
 
-def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Each language's distributions of character classes and of common words, over all documents."""
+def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float], bool]]:
+    """Each language's distributions of character classes and of common words, over all documents.
+
+    The last value tells whether the language uses the common words: at least one in as many words
+    as a text must have to be compared by them.
+    """
     references: dict[str, tuple[list[float], list[float]]] = {}
-    for part, name in enumerate(("classes", "common")):
-        entries = counts.where("lang IS NOT NULL").select("lang", F.inline(name))
+    n_words = F.struct(F.col("n_words").cast("double").alias("count"), F.lit(len(COMMON_WORDS)).alias("bin"))
+    for part, entries in enumerate((F.col("classes"), F.concat("common", F.array(n_words)))):
+        entries = counts.where("lang IS NOT NULL").select("lang", F.inline(entries))
         for row in entries.groupBy("lang", "bin").agg(F.sum("count").alias("count")).collect():
-            both = references.setdefault(row["lang"], ([0.0] * (len(CLASSES) + 3), [0.0] * len(COMMON_WORDS)))
+            both = references.setdefault(row["lang"], ([0.0] * (len(CLASSES) + 3), [0.0] * (len(COMMON_WORDS) + 1)))
             both[part][row["bin"]] = row["count"]
 
     def shares(values: list[float]) -> list[float]:
         return [v / max(sum(values), 1.0) for v in values]
 
-    return {lang: (shares(classes), shares(common)) for lang, (classes, common) in references.items()}
+    return {
+        lang: (shares(classes), shares(common), sum(common) * WORD_LEAST_WORDS >= n_words > 0)
+        for lang, (classes, (*common, n_words)) in references.items()
+    }
 
 
-def divergence(counts: Column, reference: list[float]) -> Column:
+def divergence(counts: Column, reference: list[float], of_none: float = 1.0) -> Column:
     """Jensen-Shannon distance, 0 to 1, from a distribution to a histogram of (count, bin) entries.
 
     Bins without a count add just their share of the reference, so only the others are gone through.
+    An empty histogram is no distribution; its distance is of_none.
     """
     shares = F.array(*(F.lit(max(q, 1e-12)) for q in reference))
 
@@ -159,7 +169,8 @@ def divergence(counts: Column, reference: list[float]) -> Column:
             p, q = x["count"] / total, F.get(shares, x["bin"])
             return sum_ + p * (1 + F.log2(p / (p + q))) + q * F.log2(q / (p + q))
 
-        return F.sqrt(F.greatest(F.aggregate(counts, F.lit(1.0), add) / 2, F.lit(0.0)))
+        filled = F.sqrt(F.greatest(F.aggregate(counts, F.lit(1.0), add) / 2, F.lit(0.0)))
+        return F.when(F.size(counts) > 0, filled).otherwise(F.lit(of_none))
 
     return bound(counts, distance)
 
@@ -175,13 +186,15 @@ def judge_documents(df: DataFrame) -> DataFrame:
     counts = materialize(document_counts(df))
     references = language_references(counts)
 
-    def nearest(name: str, part: int) -> Column:
-        distances = [divergence(F.col(name), reference[part]) for reference in references.values()]
+    def nearest(distances: list[Column]) -> Column:
         return reduce(lambda a, b: F.least(a, b), distances, F.lit(1.0)) if distances else F.lit(0.0)
 
+    by_class = [divergence(F.col("classes"), classes) for classes, _, _ in references.values()]
+    by_word = [divergence(F.col("common"), common, float(used)) for _, common, used in references.values()]
+
     few, many = F.col("n_words") < LEAST_WORDS, 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     measured = counts.withColumns(
-        {"base_failed": few | many, "class_distance": nearest("classes", 0), "word_distance": nearest("common", 1)}
+        {"base_failed": few | many, "class_distance": nearest(by_class), "word_distance": nearest(by_word)}
     )
     odd = (F.col("n_chars") >= CLASS_LEAST_CHARS) & (F.col("class_distance") > CLASS_LIMIT)
     odd |= (F.col("n_words") >= WORD_LEAST_WORDS) & (F.col("word_distance") > WORD_LIMIT)

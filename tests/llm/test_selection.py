@@ -74,6 +74,21 @@ def test_repeated_windows_and_lines_are_counted(spark):
     assert not any(r.kept for r in rows.values())
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    # Made-up words; the second language does without the common words but for a stray one.
+    words, stray = _text(6, 60), _text(8, 80) + ["of"]
+    prose = " ".join(f"the {a} of {b}" for a, b in zip(words[::2], words[1::2]))
+    docs = [(1, prose, "en"), (2, " ".join(words), "en"), (3, " ".join(words[:45]), "en")]
+    others = [(4, " ".join(_text(7, 80)), "xx"), (5, " ".join(stray), "xx")]
+
+    def kept(docs: list) -> dict:
+        judged = quality_rules.judge_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+        return {r.doc_id: r.kept for r in judged.collect()}
+
+    assert kept(docs) == {1: True, 2: False, 3: True}
+    assert kept(docs + others)[4]
+
+
 def test_languages_are_told_apart(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = language_profiles.is_held_out(F.col("doc_id"))
