@@ -43,16 +43,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, without_signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z taken as a-z, and the offset of each text's first word.
-
-    Words end at ASCII white space and at text ends. Without signs, a word's ASCII signs do not
-    count and words of signs only are left out.
-    """
-    if without_signs:
-        kept = ~SIGN[data]
-        offsets = np.concatenate(([0], np.cumsum(kept)))[offsets]
-        data = data[kept]
+def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops. Words end at ASCII white space and at text ends."""
     inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -61,11 +53,27 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, without_signs: bool = Fals
     edge = offsets[(offsets > 0) & (offsets < len(data))]
     begins[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of each span of bytes, A-Z taken as a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_letters()[data] * powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[stops] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, without_signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z taken as a-z, and the offset of each text's first word.
+
+    Without signs, a word's ASCII signs do not count and words of signs only are left out.
+    """
+    if without_signs:
+        kept = ~SIGN[data]
+        offsets = np.concatenate(([0], np.cumsum(kept)))[offsets]
+        data = data[kept]
+    starts, stops = word_edges(data, offsets)
+    return hash_spans(data, starts, stops), np.searchsorted(starts, offsets)
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
