@@ -6,9 +6,10 @@ cut into bands; texts with an equal band are candidates. At a similarity of 80 %
 million has no band in common. Candidates are linked if their whole sets are similar enough.
 
 Texts with equal sets are one from the start. Each of the others first meets one partner: the smallest id
-behind its bands that it shares most of them with. The links found make up components. Then every
-other candidate pair is compared that lies in two components and fits in size, so a crowd of copies is
-never listed pair by pair.
+behind its bands that it shares most of them with. The links found make up components. Then the
+other candidate pairs are looked at that lie in two components, so a crowd of copies is never listed
+pair by pair. Four bits of each signature value estimate their similarity: of the pairs that
+fit in size, those within five standard deviations of the limit, or above it, are compared.
 
 Texts without words have an empty set and link with nothing. Null texts are empty. Rows without a key
 are returned without a component, and kept. Repeated rows count as copies of one another. Of each
@@ -18,6 +19,9 @@ component the text with the smallest key is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import sqrt
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,9 @@ WORDS = 2
 PERCENT = 80
 BAND_VALUES = 6
 BANDS = 44  # half of them from the smallest values, half from the largest
+VALUES = BANDS * BAND_VALUES
+VALUE_BITS = 4  # of each signature value, to estimate similarities with
+SKETCH_LONGS = -(-VALUES * VALUE_BITS // 64)
 LISTED = 1_000_000  # so many ids may be sent to every task
 
 
@@ -47,39 +54,56 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     ]
 
 
-def signature_bands(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of band hashes for each set, none of which may be empty."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of band hashes and of a few bits of all values for each set, none of which may be empty."""
     firsts = np.cumsum([0, *map(len, sets)])[:-1]
     shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     draw = np.random.default_rng(12)
-    bands = np.zeros((BANDS, len(sets)), np.uint64)
+    bands, bits = np.zeros((BANDS, len(sets)), np.uint64), np.zeros((SKETCH_LONGS, len(sets)), np.uint64)
     for i in range(BANDS // 2 * BAND_VALUES):
         shift, factor = draw.integers(0, 2**32, 2, np.uint32)
         permuted = (shingles ^ shift) * (factor | np.uint32(1))
         permuted ^= permuted >> np.uint32(15)
         band = i // BAND_VALUES
-        for place, ends in ((band, np.minimum), (band + BANDS // 2, np.maximum)):
-            bands[place] = mix(bands[place] + ends.reduceat(permuted, firsts) + np.uint64(place + 1))
-    return bands.T
+        for number, place, ends in ((2 * i, band, np.minimum), (2 * i + 1, band + BANDS // 2, np.maximum)):
+            values = mix(ends.reduceat(permuted, firsts) + np.uint64(number << 32))
+            bands[place] = mix(bands[place] + values)
+            at = number * VALUE_BITS
+            bits[at // 64] |= (values >> np.uint64(64 - VALUE_BITS)) << np.uint64(at % 64)
+    return bands.T, bits.T
+
+
+def may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two texts can reach the similarity by the estimate from their signatures' bits.
+
+    Equal values agree in all bits, others in half of them.
+    """
+    share = percent / 100
+    deviation = sqrt(share * (1 - share) / VALUES + (1 - share) / (VALUES * VALUE_BITS)) / 2
+    different = reduce(add, (F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SKETCH_LONGS)))
+    return different <= VALUES * VALUE_BITS * ((1 - share) / 2 + 5 * deviation)
 
 
 def sign_texts(df: DataFrame, words: int = WORDS) -> DataFrame:
-    """Per row (id, text) its id, its set's size and 128-bit fingerprint, and the bands of its signature."""
+    """Per row (id, text) its id, its set's size and 128-bit fingerprint, and its signature's bands and bits."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, texts in text_chunks(batches, "text"):
             sets = shingle_sets(data, texts, words)
             sizes = np.array([len(s) for s in sets])
             filled = [s for s in sets if len(s)]
-            bands = signature_bands(filled) if filled else np.empty((0, BANDS), np.uint64)
+            parts = signatures(filled) if filled else (np.empty(0, np.uint64),) * 2
             prints = [[s.sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)] for s in sets]
             columns = [pa.array(column) for column in np.array(prints, np.uint64).view(np.int64).T]
-            lists = list_column(bands.ravel().view(np.int64), np.cumsum([0, *np.where(sizes, BANDS, 0)]), pa.int64())
+            lists = [
+                list_column(part.ravel().view(np.int64), np.cumsum([0, *np.where(sizes, width, 0)]), pa.int64())
+                for part, width in zip(parts, (BANDS, SKETCH_LONGS))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array(sizes.astype(np.int64)), *columns, lists], names=["id", "n", "set1", "set2", "bands"]
+                [rows.column("id"), pa.array(sizes.astype(np.int64)), *columns, *lists], names=["id", "n", "set1", "set2", "bands", "bits"]
             )
 
-    return df.select("id", "text").mapInArrow(sign, "id long, n long, set1 long, set2 long, bands array<long>")
+    return df.select("id", "text").mapInArrow(sign, "id long, n long, set1 long, set2 long, bands array<long>, bits array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -110,7 +134,8 @@ def find_duplicates(df: DataFrame, key: str = "doc_id", words: int = WORDS, perc
     same = ["n", "set1", "set2"]
     filled = signed.where("n > 0 AND id IS NOT NULL")
     distinct = filled.groupBy(*same).agg(F.min("id").alias("id")).select("id")
-    banded = filled.join(distinct, "id", "left_semi").dropDuplicates(["id"]).select("id", "n", F.explode("bands").alias("band"))
+    single = filled.join(distinct, "id", "left_semi").dropDuplicates(["id"])
+    banded = single.select("id", "n", F.explode("bands").alias("band"))
     behind = banded.groupBy("band").agg(F.min(F.struct("id", "n")).alias("least"), F.count("*").alias("texts"))
     shared = materialize(banded.join(behind.where("texts > 1").select("band", "least"), "band"))
 
@@ -129,10 +154,14 @@ def find_duplicates(df: DataFrame, key: str = "doc_id", words: int = WORDS, perc
     main = placed.groupBy("band", "component").count().groupBy("band").agg(
         F.max_by("component", "count").alias("main"), F.count("*").alias("components")
     )
-    rows = materialize(placed.join(main.where("components > 1").select("band", "main"), "band"))
-    apart = rows.where("component <> main").select("band", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "component")))
+    rows = placed.join(main.where("components > 1").select("band", "main"), "band")
+    rows = materialize(rows.join(single.select("id", "bits"), "id"))
+    apart = rows.where("component <> main").select("band", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "component", "bits")))
     others = apart.join(rows, "band").where(
-        (F.col("component_a") != F.col("component")) & fits("n_a", "n") & ((F.col("component") == F.col("main")) | (F.col("id_a") < F.col("id")))
+        (F.col("component_a") != F.col("component"))
+        & ((F.col("component") == F.col("main")) | (F.col("id_a") < F.col("id")))
+        & fits("n_a", "n")
+        & may_be_similar(F.col("bits_a"), F.col("bits"), percent)
     )
     others = others.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
     found = connected_components(first.unionByName(similar_pairs(others, texts, words, percent)))
@@ -140,7 +169,7 @@ def find_duplicates(df: DataFrame, key: str = "doc_id", words: int = WORDS, perc
     names = filled.groupBy(*same).agg(F.min("id").alias("first")).join(
         found.select(F.col("id").alias("first"), "component"), "first", "left"
     )
-    named = signed.drop("bands").join(names, same, "left").withColumn("component", F.coalesce("component", "first", "id"))
+    named = signed.drop("bands", "bits").join(names, same, "left").withColumn("component", F.coalesce("component", "first", "id"))
     return named.select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
