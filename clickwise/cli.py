@@ -3,8 +3,7 @@
     python -m clickwise offline --tables /data/shop --results-database shop_reports \\
         --start-date 2025-06-05 --end-date 2025-06-13
     spark-submit --py-files clickwise.zip clickwise/__main__.py stream --kafka broker:9092 \\
-        --topic ads_log --blacklist /data/ads --state /shared/ads/state \\
-        --checkpoint /shared/ads/checkpoint
+        --topic ads_log --blacklist /data/ads --folder /shared/ads
 
 Both read the shared checkpoint folder from the session (``spark.checkpoint.dir``).
 """
@@ -20,10 +19,10 @@ from clickwise.plans.offline import run_offline_task
 from clickwise.session import build_session
 from clickwise.sinks.catalog import CatalogResultSink
 from clickwise.sinks.jdbc import JdbcResultSink
-from clickwise.sinks.kv import RedisKeyValueStore, TableKeyValueStore
-from clickwise.sources.ads_topic import kafka_topic_stream, message_files_stream
+from clickwise.sinks.kv import ChangeTable, ClientStore, RedisClient
+from clickwise.sources.ads_topic import blacklist_edits, kafka_topic_stream, message_files_stream
 from clickwise.sources.tables import TableSource
-from clickwise.streaming.realtime import AdsStreamJob, StreamSettings
+from clickwise.streaming.realtime import AdsStream, StreamSettings
 
 
 def _source(args: argparse.Namespace, folder_attr: str, database_attr: str) -> TableSource:
@@ -48,23 +47,21 @@ def run_offline(args: argparse.Namespace) -> str:
 def run_stream(args: argparse.Namespace) -> None:
     spark = build_session(app_name="clickwise-stream")
     if args.kafka:
-        raw = kafka_topic_stream(spark, args.kafka, args.topic, args.starting_offsets)
+        messages = kafka_topic_stream(spark, args.kafka, args.topic, args.starting_offsets, args.max_offsets)
     else:
-        raw = message_files_stream(spark, args.message_folder, max_files_per_trigger=args.max_files)
-    lists = _source(args, "blacklist", "blacklist_database")
+        messages = message_files_stream(spark, args.message_folder, max_files_per_trigger=args.max_files)
+    edits = blacklist_edits(spark, _source(args, "blacklist", "blacklist_database"))
+    if args.blacklist_edits:
+        edits = edits.unionByName(spark.readStream.schema(edits.schema).parquet(args.blacklist_edits))
     if args.redis_host:
-        kv = RedisKeyValueStore(args.redis_host, args.redis_port)
+        host, port = args.redis_host, args.redis_port
+        store = ClientStore(lambda: RedisClient(host, port))
     else:
-        kv = TableKeyValueStore(spark, args.kv_path or f"{args.state.rstrip('/')}/kv")
-    settings = StreamSettings(
-        threshold=args.threshold,
-        detect_abusers=not args.no_detection,
-        retention_ms=args.retention_minutes * 60_000 if args.retention_minutes else None,
-        strict_parsing=args.strict,
-    )
-    job = AdsStreamJob(spark, args.state, lambda: lists.read(spark, "ads_blacklist"), kv, settings)
-    query = job.start(raw, args.checkpoint, processing_time=args.trigger, available_now=args.once)
-    query.awaitTermination()
+        store = ChangeTable(spark, f"{args.folder.rstrip('/')}/store")
+    settings = StreamSettings(threshold=None if args.no_detection else args.threshold)
+    stream = AdsStream(spark, args.folder, store, settings)
+    for query in stream.start(messages, edits, processing_time=args.trigger, available_now=args.once):
+        query.awaitTermination()
 
 
 def parser() -> argparse.ArgumentParser:
@@ -91,18 +88,16 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--topic", default="ads_log")
     stream.add_argument("--starting-offsets", default="latest")
     stream.add_argument("--message-folder")
-    stream.add_argument("--max-files", type=int)
+    stream.add_argument("--max-files", type=int, help="message files to take per micro-batch")
+    stream.add_argument("--max-offsets", type=int, default=10_000_000, help="topic messages to take per micro-batch")
     stream.add_argument("--blacklist", help="folder holding ads_blacklist.parquet")
     stream.add_argument("--blacklist-database")
-    stream.add_argument("--state", required=True, help="shared folder for the job's state")
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--kv-path")
+    stream.add_argument("--blacklist-edits", help="folder where files of later edits arrive: user_id, at, listed")
+    stream.add_argument("--folder", required=True, help="shared folder for the stream's tables and checkpoints")
     stream.add_argument("--redis-host")
     stream.add_argument("--redis-port", type=int, default=6379)
     stream.add_argument("--threshold", type=int, default=100_000)
     stream.add_argument("--no-detection", action="store_true")
-    stream.add_argument("--retention-minutes", type=int)
-    stream.add_argument("--strict", action="store_true")
     stream.add_argument("--trigger", default="2 seconds")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     stream.set_defaults(run=run_stream)

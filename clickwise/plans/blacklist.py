@@ -101,6 +101,23 @@ def apply_blacklist(
     )
 
 
+def drop_listed(clicks: DataFrame, entries: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Clicks whose user was not on the list when their micro-batch started.
+
+    An entry (user_id, listed_from, listed_until) holds for the micro-batches that start within
+    [listed_from, listed_until); a null time stands for the start, or for no end yet. A user may have
+    several entries.
+    """
+    start = batch_start(arrival_batch(seconds=batch_seconds), batch_seconds)
+    entries = entries.select(F.col("user_id").alias("_user"), "listed_from", "listed_until")
+    listed = (
+        (F.col("user_id") == F.col("_user"))
+        & (F.col("listed_from").isNull() | (F.col("_start") >= F.col("listed_from")))
+        & (F.col("listed_until").isNull() | (F.col("_start") < F.col("listed_until")))
+    )
+    return clicks.withColumn("_start", start).join(entries, listed, "left_anti").select(*clicks.columns)
+
+
 def click_counters(accepted: DataFrame) -> DataFrame:
     """Per-day counters of each user on each ad, with their field name in the counter hash."""
     counts = accepted.groupBy("day", "user_id", "ads_id").agg(F.count(F.lit(1)).alias("clicks"))

@@ -1,3 +1 @@
-"""Result and state sinks: catalog tables, JDBC tables, key-value hashes and versioned
-snapshot tables.
-"""
+"""Result sinks: catalog tables, JDBC tables and key-value stores."""

@@ -1,189 +1,105 @@
-"""Key-value sinks holding hashes of (field -> value) under string keys.
+"""Key-value stores that follow the stream: hashes of fields, and sets of members.
 
-The stream writes its running totals, rankings and trends into hashes:
+Every micro-batch sends the fields that changed, with their new values rather than differences, so a
+batch that is sent again changes nothing. A change is a row (hash_key, field, value, removed); a row
+without a value is a member of a set.
 
-* ``upserts``: fields replaced with new values, other fields of the hash kept;
-* ``replacements``: whole hashes rewritten, so fields not given are removed;
-* ``members``: added to sets, given by the set's key and the member as field, without a value.
-
-``TableKeyValueStore`` keeps the hashes as a change log on shared storage, one entry per
-micro-batch, which makes every batch's writes idempotent. ``RedisKeyValueStore`` writes to a
-Redis server from the executors, one connection per task with pipelined commands; it needs the
-``redis`` client package on the cluster.
+``ChangeTable`` keeps the changes as Parquet and reads the newest one of each field. ``ClientStore``
+sends them to a server through a client that the caller supplies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from clickwise.sinks.versioned import VersionedTable
 
-KV_SCHEMA = T.StructType(
-    [
-        T.StructField("hash_key", T.StringType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
+CHANGES = "hash_key string, field string, value string, removed boolean"
 
 
 class KeyValueStore(Protocol):
-    def commit(
-        self,
-        version: int,
-        upserts: Iterable[DataFrame] = (),
-        replacements: Iterable[tuple[str, DataFrame]] = (),
-        members: Iterable[DataFrame] = (),
-    ) -> None: ...
-
-    def read(self) -> DataFrame: ...
-
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("hash_key", T.StringType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("cleared", T.BooleanType()),
-    ]
-)
-
-
-class TableKeyValueStore:
-    """Hashes kept as a change log on shared storage, one entry per micro-batch.
-
-    A commit appends only what the batch changes: the upserted fields, and for each replaced
-    hash a marker that clears its older fields together with its new fields. The contents are, per
-    (hash, field), the newest value written no earlier than the hash was last cleared. Every
-    ``compact_every`` versions the contents are written out as a snapshot, and reads start from
-    the newest snapshot, so neither writes nor reads grow with the whole history. A batch that is
-    committed again replaces its own log entry, so replays change nothing.
-    """
+    def write(self, changes: DataFrame, writer: str, batch_id: int) -> None:
+        """Apply a micro-batch's changes. Each hash has one writer, whose batch numbers grow."""
+
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log = VersionedTable(spark, f"{self.path}/log", LOG_SCHEMA, keep=10**9)
-        self.snapshots = VersionedTable(spark, f"{self.path}/snapshots", KV_SCHEMA)
-        self.compact_every = compact_every
-
-    def commit(
-        self,
-        version: int,
-        upserts: Iterable[DataFrame] = (),
-        replacements: Iterable[tuple[str, DataFrame]] = (),
-        members: Iterable[DataFrame] = (),
-    ) -> None:
-        def entries(df: DataFrame) -> DataFrame:
-            return df.select(
-                "hash_key", "field", "value",
-                F.lit(version).cast("long").alias("version"), F.lit(False).alias("cleared"),
-            )
-
-        changes = [entries(df) for df in (*upserts, *members)]
-        for key, df in replacements:
-            clear = self.spark.createDataFrame([(key, None, None, version, True)], LOG_SCHEMA)
-            changes += [clear, entries(df)]
-        batch = changes[0] if changes else self.spark.createDataFrame([], LOG_SCHEMA)
-        for more in changes[1:]:
-            batch = batch.unionByName(more)
-        self.log.write(batch, version)
-        # A replayed batch finds its snapshot already committed, and that snapshot is right.
-        if version % self.compact_every == 0 and version not in self.snapshots.versions():
-            self.snapshots.write(self.contents(version + 1), version)
-            self.log.drop_written_through(version)
-
-    def contents(self, before: int | None = None) -> DataFrame:
-        """The hashes as they stand after every version before ``before`` (all if None)."""
-        base_version = self.snapshots.latest_before(before)
-        base = self.snapshots.read_version(base_version).select(
-            "hash_key", "field", "value",
-            F.lit(-1).cast("long").alias("version"), F.lit(False).alias("cleared"),
-        )
-        newer = [
-            v for v in self.log.versions()
-            if (base_version is None or v > base_version) and (before is None or v < before)
-        ]
-        entries = base
-        if newer:
-            paths = [f"{self.log.path}/v={v}" for v in newer]
-            entries = base.unionByName(self.spark.read.schema(LOG_SCHEMA).parquet(*paths))
-        cleared = entries.where("cleared").groupBy("hash_key").agg(
-            F.max("version").alias("_cleared_at")
-        )
-        latest = entries.where(~F.col("cleared")).groupBy("hash_key", "field").agg(
-            F.max_by("value", "version").alias("value"), F.max("version").alias("_at")
-        )
-        kept = latest.join(cleared, "hash_key", "left").where(
-            F.col("_cleared_at").isNull() | (F.col("_at") >= F.col("_cleared_at"))
-        )
-        return kept.select("hash_key", "field", "value")
+class ChangeTable:
+    """Changes on shared storage, in a folder for each writer and micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def write(self, changes: DataFrame, writer: str, batch_id: int) -> None:
+        folder = f"{self.path}/writer={writer}/batch_id={batch_id}"
+        changes.select("hash_key", "field", "value", "removed").write.mode("overwrite").parquet(folder)
 
     def read(self) -> DataFrame:
-        return self.contents(None)
-
-
-class RedisKeyValueStore:
-    """Hashes in a Redis server, written from the executors with pipelined commands."""
-
-    def __init__(self, host: str, port: int = 6379, db: int = 0, pipeline_size: int = 1000):
-        self.host, self.port, self.db, self.pipeline_size = host, port, db, pipeline_size
-
-    def _writer(self, to_set: bool = False):
-        host, port, db, size = self.host, self.port, self.db, self.pipeline_size
-
-        def write_partition(rows):
-            import redis
-
-            client = redis.Redis(host=host, port=port, db=db)
-            pipe = client.pipeline(transaction=False)
-            pending = 0
-            for row in rows:
-                if to_set:
-                    pipe.sadd(row.hash_key, row.field)
-                else:
-                    pipe.hset(row.hash_key, row.field, row.value)
-                pending += 1
-                if pending >= size:
-                    pipe.execute()
-                    pending = 0
-            pipe.execute()
-            client.close()
-
-        return write_partition
-
-    def commit(
-        self,
-        version: int,
-        upserts: Iterable[DataFrame] = (),
-        replacements: Iterable[tuple[str, DataFrame]] = (),
-        members: Iterable[DataFrame] = (),
-    ) -> None:
+        """(hash_key, field, value) as the changes left them."""
+        changes = self.spark.read.schema(f"{CHANGES}, writer string, batch_id long").parquet(self.path)
+        newest = changes.groupBy("hash_key", "field").agg(F.max_by(F.struct("value", "removed"), "batch_id").alias("newest"))
+        return newest.where(~F.col("newest.removed")).select("hash_key", "field", "newest.value")
+
+
+class FieldClient(Protocol):
+    """A connection to a server that can write one field, unless it holds a newer batch's value."""
+
+    def write_unless_newer(self, batch_id: int, hash_key: str, field: str, value: str | None, removed: bool) -> None: ...
+
+    def close(self) -> None: ...
+
+
+class ClientStore:
+    """Sends changes from the tasks, with one client per task.
+
+    A task of an old batch may still be running when a newer batch is written. So every field carries
+    the number of its batch, and the server compares and sets both in one step.
+    """
+
+    def __init__(self, connect: Callable[[], FieldClient]):
+        self.connect = connect
+
+    def write(self, changes: DataFrame, writer: str, batch_id: int) -> None:
+        connect = self.connect
+
+        def send(rows: Iterator[Row]) -> None:
+            client = connect()
+            try:
+                for row in rows:
+                    client.write_unless_newer(batch_id, row.hash_key, row.field, row.value, row.removed)
+            finally:
+                client.close()
+
+        changes.select("hash_key", "field", "value", "removed").foreachPartition(send)
+
+
+class RedisClient:
+    """Fields in a Redis server; the batch numbers of a hash or set are kept in a hash beside it."""
+
+    WRITE = """
+    local newest = tonumber(redis.call('HGET', KEYS[2], ARGV[2]) or '-1')
+    if newest > tonumber(ARGV[1]) then return 0 end
+    redis.call('HSET', KEYS[2], ARGV[2], ARGV[1])
+    if ARGV[3] == 'set' then redis.call('HSET', KEYS[1], ARGV[2], ARGV[4])
+    elseif ARGV[3] == 'unset' then redis.call('HDEL', KEYS[1], ARGV[2])
+    elseif ARGV[3] == 'join' then redis.call('SADD', KEYS[1], ARGV[2])
+    else redis.call('SREM', KEYS[1], ARGV[2]) end
+    return 1
+    """
+
+    def __init__(self, host: str, port: int = 6379, sets: tuple[str, ...] = ("blacklist",), pipeline_size: int = 1000):
         import redis
 
-        for df in upserts:
-            df.select("hash_key", "field", "value").foreachPartition(self._writer())
-        for df in members:
-            df.select("hash_key", "field").foreachPartition(self._writer(to_set=True))
-        for key, df in replacements:
-            # Stage the new contents under a temporary key, then swap it in atomically.
-            staging = f"{key}:staging:{version}"
-            client = redis.Redis(host=self.host, port=self.port, db=self.db)
-            client.delete(staging)
-            df.select(F.lit(staging).alias("hash_key"), "field", "value").foreachPartition(
-                self._writer()
-            )
-            if client.exists(staging):
-                client.rename(staging, key)
-            else:
-                client.delete(key)
-            client.close()
+        self.sets, self.size, self.waiting = sets, pipeline_size, 0
+        self.pipeline = redis.Redis(host=host, port=port).pipeline(transaction=False)
 
-    def read(self) -> DataFrame:
-        raise NotImplementedError("read hashes with a Redis client; Spark has no Redis source")
+    def write_unless_newer(self, batch_id: int, hash_key: str, field: str, value: str | None, removed: bool) -> None:
+        action = ("leave" if removed else "join") if hash_key in self.sets else ("unset" if removed else "set")
+        self.pipeline.eval(self.WRITE, 2, hash_key, f"{hash_key}:batches", batch_id, field, action, value or "")
+        self.waiting += 1
+        if self.waiting == self.size:
+            self.pipeline.execute()
+            self.waiting = 0
+
+    def close(self) -> None:
+        self.pipeline.execute()

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickwise.schemas import ADS_LOG
+from clickwise.schemas import ADS_BLACKLIST, ADS_LOG
 
 
 def kafka_topic_stream(
@@ -43,13 +44,14 @@ def message_files_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType = ADS_LOG,
 ) -> DataFrame:
-    """Stream message files (Parquet, the topic's four columns) arriving in a folder.
+    """Stream files (Parquet, by default with the topic's four columns) arriving in a folder.
 
     ``file_glob`` limits the files read, e.g. to one table's file in a shared folder; files are
     taken oldest first, at most ``max_files_per_trigger`` per micro-batch.
     """
-    reader = spark.readStream.schema(ADS_LOG)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -57,23 +59,34 @@ def message_files_stream(
     return reader.parquet(folder)
 
 
-def topic_table_stream(
-    spark: SparkSession, folder: str, name: str = "ads_log", max_files_per_trigger: int | None = None
+def table_stream(
+    spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the message table ``<folder>/<name>.parquet``, whether one file or a folder of parts."""
+    """Stream the table ``<folder>/<name>.parquet``, whether one file or a folder of parts."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(path).isDirectory():
-        return message_files_stream(spark, path.toString(), None, max_files_per_trigger)
-    return message_files_stream(spark, folder, f"{name}.parquet", max_files_per_trigger)
+        return message_files_stream(spark, path.toString(), None, max_files_per_trigger, schema)
+    return message_files_stream(spark, folder, f"{name}.parquet", max_files_per_trigger, schema)
 
 
-def topic_source_stream(spark: SparkSession, source, name: str = "ads_log") -> DataFrame:
-    """Stream the message table of a ``TableSource``: a catalog table or a folder's Parquet."""
+def topic_source_stream(
+    spark: SparkSession, source, name: str = "ads_log", schema: StructType = ADS_LOG, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a table of a ``TableSource``: a catalog table or a folder's Parquet."""
     if source.database is not None:
-        table = spark.readStream.table(f"{source.database}.{name}")
-        return table.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ADS_LOG.fields])
+        reader = spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        table = reader.table(f"{source.database}.{name}")
+        return table.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if source.folder is None:
         raise ValueError("a table source needs a folder or a database")
-    return topic_table_stream(spark, source.folder, name)
+    return table_stream(spark, source.folder, name, schema, max_files_per_trigger)
+
+
+def blacklist_edits(spark: SparkSession, source, name: str = "ads_blacklist") -> DataFrame:
+    """The stored blacklist as a stream of edits (user_id, at, listed) that hold from the start."""
+    users = topic_source_stream(spark, source, name, ADS_BLACKLIST)
+    return users.select("user_id", F.lit(None).cast("timestamp").alias("at"), F.lit(True).alias("listed"))

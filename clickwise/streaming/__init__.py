@@ -1,3 +1 @@
-"""Structured Streaming jobs over the ad-click topic: parsing with a rejects output, the
-blacklist-aware stream job with versioned state, and state-store running totals.
-"""
+"""Structured Streaming jobs over the ad-click topic: parsing, screening, totals, top ads and trends."""

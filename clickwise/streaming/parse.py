@@ -14,11 +14,22 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwise.plans.ads import parsed_clicks, rejected_messages
 from clickwise.schemas import AD_CLICK_COLUMNS
 from clickwise.session import scratch_path
-from clickwise.streaming.realtime import raise_on_rejects
 from clickwise.sources.ads_topic import topic_source_stream
 from clickwise.sources.tables import TableSource, as_source
 
 
+class MalformedMessages(ValueError):
+    """A micro-batch held messages that cannot be parsed while parsing is strict."""
+
+
+def raise_on_rejects(spark: SparkSession, rejects_path: str, batch_id: int) -> None:
+    first = spark.read.parquet(rejects_path).select("topic_partition", "msg_offset", "reason").first()
+    if first is not None:
+        raise MalformedMessages(
+            f"batch {batch_id}: message {first.topic_partition}/{first.msg_offset} is malformed ({first.reason})"
+        )
+
+
 def start_parse_stream(
     raw_stream: DataFrame,
     clicks_path: str,

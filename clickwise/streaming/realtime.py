@@ -1,412 +1,192 @@
-"""The ad-click stream job: parse, blacklist, running totals, top ads and the last-hour trend.
-
-One Structured Streaming query reads the topic and hands each micro-batch to ``process``
-through ``foreachBatch``. The blacklist is a feedback loop (its counters are fed by the clicks it
-lets through), which a single streaming plan cannot express, so the job keeps its state in
-tables versioned by batch id (``VersionedTable``): each batch reads the state committed by
-earlier batches and writes its own version. A batch that runs again after a failure therefore
-reads the same state and rewrites the same versions, and a restarted query resumes from its
-checkpoint with the state of the last committed batch.
-
-Per micro-batch:
-
-1. messages that cannot be parsed go to the rejects output;
-2. the stored blacklist is read afresh, and clicks of its users are dropped;
-3. the other clicks add to the (day, user, ad) counters, one 2-second arrival period after the
-   other; a user whose counter exceeds the threshold is banned from the next period on, also within
-   the same micro-batch, so bans do not depend on how the topic is cut into batches;
-4. running totals per (day, area, city, ad) absorb the batch's counts; the changed totals are
-   upserted into the ``day:area:city:ads`` hash;
-5. the (day, area) groups that changed are re-ranked and their top ads upserted into the
-   ``area:ads:top3:<day>`` hashes;
-6. per-ad counts of 6-second event-time panes are kept for the trailing hour only; the
-   ``last:hour:clcik`` hash is rewritten from them, so ads that left the window disappear.
+"""The ad-click stream: one screened stream that feeds totals, top ads, the last-hour trend and the ban list.
+
+One query reads the topic, keeps the users' counters and bans in Spark's state store
+(``screening``) and appends the screened counts to a table through Spark's exactly-once file sink. The
+other queries each stream that table into a part of the key-value store, with state of their own:
+
+* ``totals``: the ``day:area:city:ads`` hash;
+* ``leaders``: the ``area:ads:top3:<day>`` hashes;
+* ``trend``: the ``last:hour:clcik`` hash, which ads leave with their last click in the window;
+* ``members``: the ``blacklist`` set and the ``day:userId:adsId`` hash of click counters.
+
+Each query resumes from its own checkpoint, which holds its offsets and its state together. They can run
+in one session or in several. Everything lies under one folder on storage that all executors reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickwise.functions.ads import floor_to, utc_minute_label
 from clickwise.functions.formatting import colon_key
 from clickwise.plans.ads import (
-    AREA_TOP3_HASH_PREFIX,
     BATCH_SECONDS,
     BLACKLIST_SET,
     CLICK_COUNTER_HASH,
-    DAY_AREA_CITY_ADS_HASH,
     DEFAULT_THRESHOLD,
     HOUR_MS,
-    LAST_HOUR_HASH,
-    PANE_MS,
-    arrival_batch,
-    area_top3_kv,
+    batch_start,
     day_area_city_kv,
-    last_hour_kv,
     parsed_clicks,
-    rejected_messages,
-    top_ads,
 )
-from clickwise.plans.blacklist import first_ban_batches
 from clickwise.session import scratch_path
-from clickwise.sinks.kv import KeyValueStore, TableKeyValueStore
-from clickwise.sinks.versioned import DayVersionedTable, VersionedTable
-from clickwise.sources.ads_topic import topic_source_stream
+from clickwise.sinks.kv import ChangeTable, KeyValueStore
+from clickwise.sources.ads_topic import blacklist_edits, topic_source_stream
 from clickwise.sources.tables import TableSource, as_source
+from clickwise.streaming.leaders import area_leaders, leader_changes
+from clickwise.streaming.screening import CLICKS, COUNTER, FROM_THE_START, MEMBER, SCREENED, screen_clicks
+from clickwise.streaming.totals import running_totals
+from clickwise.streaming.trailing import trailing_minutes, trend_changes
 
-BANS = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("ban_batch", T.LongType()),  # the last arrival period whose clicks counted
-    ]
-)
-COUNTERS = T.StructType(
-    [
-        T.StructField("day", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("ads_id", T.StringType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-TOTALS = T.StructType(
-    [
-        T.StructField("day", T.StringType()),
-        T.StructField("area", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("ads_id", T.StringType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-PANES = T.StructType(
-    [
-        T.StructField("ads_id", T.StringType()),
-        T.StructField("pane_ms", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-
-
-MARKS = T.StructType([T.StructField("max_ts_ms", T.LongType())])
-
-DAY_MS = 86_400_000
+# Keyed state needs RocksDB. Queries with a single stateful operator can judge lateness by the newest
+# watermark; those with several must wait for one more batch.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+FILES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Parameters of the stream job.
+    """Parameters of the stream. Without a threshold, only the stored blacklist screens the clicks."""
 
-    ``retention_ms`` sets a lateness limit: the watermark of a batch is the latest event time of
-    earlier batches minus the retention, clicks behind it are dropped (and logged), and a day's
-    totals leave the state once the watermark passes the day's end. None keeps every day open.
-    With ``strict_parsing`` a batch holding a malformed message fails instead of setting it aside.
-    """
-
-    threshold: int = DEFAULT_THRESHOLD
-    detect_abusers: bool = True
+    threshold: int | None = DEFAULT_THRESHOLD
     window_ms: int = HOUR_MS
-    pane_ms: int = PANE_MS
-    retention_ms: int | None = None
-    strict_parsing: bool = False
     period_seconds: int = BATCH_SECONDS
 
 
-class MalformedMessages(ValueError):
-    """A micro-batch held messages that cannot be parsed while parsing is strict."""
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within can hold keyed state; the session's own settings stay as they are."""
+    before = {name: spark.conf.get(name) for name in STATE_CONF}
+    try:
+        for name, value in STATE_CONF.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
-def raise_on_rejects(spark: SparkSession, rejects_path: str, batch_id: int) -> None:
-    rejects = spark.read.parquet(rejects_path)
-    first = rejects.select("topic_partition", "msg_offset", "reason").first()
-    if first is not None:
-        raise MalformedMessages(
-            f"batch {batch_id}: message {first.topic_partition}/{first.msg_offset} is malformed "
-            f"({first.reason})"
-        )
+class AdsStream:
+    """The stream's queries and what they leave under one folder."""
 
-
-def touched_days(delta: DataFrame) -> list[str]:
-    """The distinct day keys of a batch's counts: a handful, however many clicks it holds."""
-    key = F.coalesce(F.col("day"), F.lit(DayVersionedTable.NULL_DAY))
-    return sorted(r[0] for r in delta.select(key).distinct().collect())
-
-
-def _merge_counts(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add delta counts to old counts per key."""
-    both = old.select(*keys, "clicks").unionByName(delta.select(*keys, "clicks"))
-    return both.groupBy(*keys).agg(F.sum("clicks").cast("long").alias("clicks"))
-
-
-class AdsStreamJob:
-    """State, outputs and per-batch logic of the ad-click stream."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_dir: str,
-        read_blacklist: Callable[[], DataFrame],
-        kv: KeyValueStore | None = None,
-        settings: StreamSettings = StreamSettings(),
-    ):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.read_blacklist = read_blacklist
-        self.kv = kv
-        self.settings = settings
-        self.bans = VersionedTable(spark, f"{self.state_dir}/bans", BANS)
-        self.counters = DayVersionedTable(spark, f"{self.state_dir}/counters", COUNTERS)
-        self.totals = DayVersionedTable(spark, f"{self.state_dir}/totals", TOTALS)
-        self.panes = VersionedTable(spark, f"{self.state_dir}/panes", PANES)
-        self.marks = VersionedTable(spark, f"{self.state_dir}/marks", MARKS)
-
-    # -- side outputs, one folder per batch id so a replay overwrites its own output --
-
-    def _output(self, name: str, batch_id: int) -> str:
-        return f"{self.state_dir}/{name}/batch_id={batch_id}"
-
-    def read_output(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state_dir}/{name}")
-
-    # -- the micro-batch --
-
-    def process(self, raw: DataFrame, batch_id: int) -> None:
-        settings = self.settings
-        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-        cached: list[DataFrame] = [raw]
-        try:
-            rejects_path = self._output("rejects", batch_id)
-            rejected_messages(raw).write.mode("overwrite").parquet(rejects_path)
-            if settings.strict_parsing:
-                raise_on_rejects(self.spark, rejects_path, batch_id)
-            clicks = parsed_clicks(raw)
-
-            clicks = clicks.withColumn("_batch", arrival_batch(seconds=settings.period_seconds))
-            stored = self.read_blacklist().select("user_id").distinct()
-            allowed = clicks.join(stored, "user_id", "left_anti")
-            bans = self.bans.read_before(batch_id)
-            if settings.detect_abusers:
-                bans = self._find_bans(allowed, bans, batch_id)
-            tagged = allowed.join(bans, "user_id", "left")
-            in_time = F.col("ban_batch").isNull() | (F.col("_batch") <= F.col("ban_batch"))
-            columns = [c for c in clicks.columns if c != "_batch"]
-            accepted = tagged.where(in_time).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(accepted)
-            dropped = clicks.join(stored, "user_id", "left_semi").select(*columns)
-            dropped = dropped.unionByName(tagged.where(~in_time).select(*columns))
-            dropped.write.mode("overwrite").parquet(self._output("dropped", batch_id))
-            accepted.write.mode("overwrite").parquet(self._output("accepted", batch_id))
-
-            upserts: list[DataFrame] = []
-            members: list[DataFrame] = []
-            replacements: list[tuple[str, DataFrame]] = []
-
-            if settings.detect_abusers:
-                upserts.append(self._count_clicks(accepted, batch_id, cached))
-                everyone = stored.unionByName(bans.select("user_id"))
-                members.append(
-                    everyone.select(
-                        F.lit(BLACKLIST_SET).alias("hash_key"), F.col("user_id").alias("field"), F.lit(None).cast("string").alias("value")
-                    )
-                )
-
-            counted = accepted
-            if settings.retention_ms is not None:
-                counted = self._drop_late(accepted, batch_id)
-
-            totals_delta = counted.groupBy("day", "area", "city", "ads_id").agg(
-                F.count(F.lit(1)).alias("clicks")
-            )
-            totals_delta = totals_delta.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(totals_delta)
-            keys = ["day", "area", "city", "ads_id"]
-            days = touched_days(totals_delta)
-            closing: list[str] = []
-            if settings.retention_ms is not None:
-                closing = self._closed_days(batch_id, days)
-            state_days = sorted(set(days) | set(closing))
-            totals_new = _merge_counts(self.totals.read(state_days, batch_id), totals_delta, keys)
-            totals_now = totals_new.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(totals_now)
-            if closing:
-                closed = F.col("day").isin(closing)
-                totals_new.where(closed).write.mode("overwrite").parquet(
-                    self._output("closed_totals", batch_id)
-                )
-                totals_new = totals_new.where(~closed)
-            self.totals.write(totals_new, state_days, batch_id)
-            changed = totals_now.join(totals_delta.select(*keys), keys, "left_semi")
-            upserts.append(day_area_city_kv(changed, DAY_AREA_CITY_ADS_HASH))
-
-            groups = totals_delta.select("day", "area").distinct()
-            regrouped = totals_now.join(groups, ["day", "area"], "left_semi")
-            per_ad = regrouped.groupBy("day", "area", "ads_id").agg(
-                F.sum("clicks").cast("long").alias("clicks")
-            )
-            upserts.append(area_top3_kv(top_ads(per_ad), AREA_TOP3_HASH_PREFIX))
-
-            replacements.append((LAST_HOUR_HASH, self._update_panes(counted, batch_id)))
-
-            if self.kv is not None:
-                self.kv.commit(batch_id, upserts=upserts, replacements=replacements, members=members)
-        finally:
-            for frame in cached:
-                frame.unpersist()
-
-    def _find_bans(self, allowed: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
-        """All bans after this batch: earlier ones, and users whose counters cross the threshold in it."""
-        free = allowed.join(before, "user_id", "left_anti")
-        keys = ["day", "user_id", "ads_id"]
-        touched = free.select(*keys).distinct()
-        counted = self.counters.read(touched_days(touched), batch_id).join(touched, keys, "left_semi")
-        found = first_ban_batches(free, self.settings.threshold, counted)
-        self.bans.write(before.unionByName(found), batch_id)
-        return self.bans.read_version(batch_id)
-
-    def _count_clicks(self, accepted: DataFrame, batch_id: int, cached: list[DataFrame]) -> DataFrame:
-        """Add the accepted clicks to the counters; return the changed fields of the counter hash."""
-        keys = ["day", "user_id", "ads_id"]
-        delta = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(delta)
-        days = touched_days(delta)
-        self.counters.write(_merge_counts(self.counters.read(days, batch_id), delta, keys), days, batch_id)
-        touched = self.counters.read(days, batch_id + 1).join(delta.select(*keys), keys, "left_semi")
-        return touched.select(
-            F.lit(CLICK_COUNTER_HASH).alias("hash_key"),
-            colon_key("day", "user_id", "ads_id").alias("field"),
-            F.col("clicks").cast("string").alias("value"),
-        )
-
-    def _watermark(self, marks: DataFrame):
-        """Latest event time in ``marks`` minus the retention, as a scalar column (null if none)."""
-        return marks.select(F.max("max_ts_ms") - F.lit(self.settings.retention_ms)).scalar()
-
-    def _drop_late(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Clicks at or after the watermark of earlier batches; the rest go to the late output."""
-        marks_before = self.marks.read_before(batch_id)
-        watermark = self._watermark(marks_before)
-        ms = F.unix_millis("ts")
-        on_time = watermark.isNull() | (ms >= watermark)
-        accepted.where(~on_time).write.mode("overwrite").parquet(self._output("late", batch_id))
-        latest = marks_before.select("max_ts_ms").unionByName(accepted.select(ms.alias("max_ts_ms")))
-        self.marks.write(latest.agg(F.max("max_ts_ms").alias("max_ts_ms")), batch_id)
-        return accepted.where(on_time)
-
-    def _closed_days(self, batch_id: int, touched: list[str]) -> list[str]:
-        """Days in the totals state or this batch that end at or before the next watermark."""
-        latest = self.marks.read_version(batch_id).first()
-        if latest is None or latest.max_ts_ms is None:
-            return []
-        watermark = latest.max_ts_ms - self.settings.retention_ms
-        closed = []
-        for day in set(self.totals.days(batch_id)) | set(touched):
-            if day == DayVersionedTable.NULL_DAY:
-                continue
-            end = int(np.datetime64(day, "ms").astype("int64")) + DAY_MS  # also after year 9999
-            if end <= watermark:
-                closed.append(day)
-        return sorted(closed)
-
-    def _update_panes(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Keep 6-second pane counts of the trailing hour; return the last-hour hash contents."""
-        pane_ms, window_ms = self.settings.pane_ms, self.settings.window_ms
-        ms = F.unix_millis("ts")
-        delta = accepted.groupBy("ads_id", floor_to(ms, pane_ms).alias("pane_ms")).agg(
-            F.count(F.lit(1)).alias("clicks")
-        )
-        merged = _merge_counts(self.panes.read_before(batch_id), delta, ["ads_id", "pane_ms"])
-        as_of = merged.select(F.max("pane_ms") + F.lit(pane_ms)).scalar()
-        trailing = merged.where(F.col("pane_ms") >= as_of - F.lit(window_ms))
-        self.panes.write(trailing, batch_id)
-        return last_hour_kv(self.minute_counts(self.panes.read_version(batch_id)), LAST_HOUR_HASH)
-
-    @staticmethod
-    def minute_counts(panes: DataFrame) -> DataFrame:
-        minute_ms = floor_to(F.col("pane_ms"), 60_000)
-        per_minute = panes.groupBy("ads_id", minute_ms.alias("_m")).agg(
-            F.sum("clicks").cast("long").alias("clicks")
-        )
-        return per_minute.select(
-            "ads_id",
-            F.timestamp_millis("_m").alias("minute_start"),
-            utc_minute_label(F.col("_m")).alias("minute"),
-            "clicks",
-        )
-
-    # -- running the query --
+    def __init__(self, spark: SparkSession, folder: str, store: KeyValueStore, settings: StreamSettings = StreamSettings()):
+        self.spark, self.folder, self.store, self.settings = spark, folder.rstrip("/"), store, settings
+        self.screened_path = f"{self.folder}/screened"
 
     def start(
-        self,
-        raw_stream: DataFrame,
-        checkpoint_location: str,
-        processing_time: str | None = "2 seconds",
-        available_now: bool = False,
-        query_name: str | None = None,
-    ) -> StreamingQuery:
-        writer = raw_stream.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", checkpoint_location
+        self, messages: DataFrame, edits: DataFrame | None = None, processing_time: str = "2 seconds", available_now: bool = False
+    ) -> list[StreamingQuery]:
+        """Start all queries, over a stream of topic messages and one of edits of the stored blacklist.
+
+        With ``available_now`` each query takes what there is and ends before the next one starts.
+        """
+        screened = screen_clicks(parsed_clicks(messages), edits, self.settings.threshold, self.settings.period_seconds)
+        outputs: dict[str, Callable[[], DataStreamWriter]] = {
+            "screening": lambda: screened.writeStream.format("parquet").partitionBy("kind").option("path", self.screened_path),
+            "totals": lambda: self._stored("totals", running_totals(self._accepted()), day_area_city_kv),
+            "leaders": lambda: self._stored("leaders", area_leaders(self._accepted()), leader_changes),
+            "trend": lambda: self._stored("trend", trailing_minutes(self._accepted(), self.settings.window_ms), trend_changes),
+            "members": lambda: self._stored("members", self._screened().where(F.col("kind") != CLICKS), member_changes, "append"),
+        }
+        self._make_folder()
+        queries = []
+        with keyed_state(self.spark):
+            for name, output in outputs.items():
+                writer = output().option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+                queries.append(writer.trigger(**trigger).start())
+                if available_now:
+                    queries[-1].awaitTermination()
+        return queries
+
+    def _make_folder(self) -> None:
+        """The screened table must exist before other queries can wait for its rows."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.screened_path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+    def _screened(self) -> DataFrame:
+        return self.spark.readStream.schema(SCREENED).parquet(self.screened_path)
+
+    def _accepted(self) -> DataFrame:
+        return self._screened().where((F.col("kind") == CLICKS) & F.col("accepted"))
+
+    def _stored(
+        self, name: str, changed: DataFrame, render: Callable[[DataFrame], DataFrame], output_mode: str = "update"
+    ) -> DataStreamWriter:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            changes = render(batch)
+            if "removed" not in changes.columns:
+                changes = changes.withColumn("removed", F.lit(False))
+            self.store.write(changes, name, batch_id)
+
+        return changed.writeStream.outputMode(output_mode).foreachBatch(write)
+
+    # -- what the stream has found so far --
+
+    def screened(self) -> DataFrame:
+        """Counts of accepted and dropped clicks, changed counters and list members."""
+        return self.spark.read.schema(SCREENED).parquet(self.screened_path)
+
+    def list_entries(self) -> DataFrame:
+        """(user_id, listed_from, listed_until): who was kept out when, by a ban or by the stored list.
+
+        A null time stands for the start, or for no end yet.
+        """
+        members = self.screened().where(F.col("kind") == MEMBER)
+        banned = F.col("clicks").isNotNull()
+        seconds = self.settings.period_seconds
+        following = F.lead("period").over(Window.partitionBy("user_id").orderBy("period"))
+        listed = members.where(~banned).withColumn("until", following).where("accepted")
+        return listed.select(
+            "user_id",
+            F.when(F.col("period") != FROM_THE_START, batch_start(F.col("period"), seconds)).alias("listed_from"),
+            batch_start(F.col("until"), seconds).alias("listed_until"),
+        ).unionByName(
+            members.where(banned).select(
+                "user_id", batch_start(F.col("period") + 1, seconds).alias("listed_from"), F.lit(None).cast("timestamp").alias("listed_until")
+            )
         )
-        if query_name:
-            writer = writer.queryName(query_name)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-    # -- state as it stands --
-
-    def current_totals(self) -> DataFrame:
-        """Totals of every key: those still in state plus those of days closed by retention."""
-        live = self.totals.read()
-        if self.settings.retention_ms is None:
-            return live
-        try:
-            closed = self.read_output("closed_totals").select(*TOTALS.fieldNames())
-        except AnalysisException:
-            return live
-        return live.unionByName(closed)
-
-    def current_bans(self) -> DataFrame:
-        return self.bans.read_before(None)
 
-    def current_counters(self) -> DataFrame:
-        return self.counters.read()
 
-    def current_last_hour(self) -> DataFrame:
-        return self.minute_counts(self.panes.read_before(None))
+def member_changes(screened: DataFrame) -> DataFrame:
+    """The changed members of the blacklist set and fields of the counter hash, the last change of each."""
+    member = F.col("kind") == MEMBER
+    changes = screened.where(F.col("kind").isin(MEMBER, COUNTER)).select(
+        F.when(member, F.lit(BLACKLIST_SET)).otherwise(F.lit(CLICK_COUNTER_HASH)).alias("hash_key"),
+        F.when(member, F.col("user_id")).otherwise(colon_key("day", "user_id", "ads_id")).alias("field"),
+        F.when(~member, F.col("clicks").cast("string")).alias("value"),
+        (member & ~F.coalesce("accepted", F.lit(False))).alias("removed"),
+        # Counters only grow, and a ban outlasts every edit of the stored list.
+        F.when(~member | F.col("clicks").isNotNull(), F.lit(2**62) + F.coalesce("clicks", F.lit(0))).otherwise(F.col("period")).alias("_order"),
+    )
+    newest = changes.groupBy("hash_key", "field").agg(F.max_by(F.struct("value", "removed"), "_order").alias("newest"))
+    return newest.select("hash_key", "field", "newest.*")
 
 
 # ---- registered queries -------------------------------------------------------------------
 
 
 def run_topic(
-    spark: SparkSession,
-    tables: str | TableSource,
-    settings: StreamSettings = StreamSettings(),
-    with_kv: bool = True,
-) -> tuple[AdsStreamJob, TableKeyValueStore | None]:
-    """Run the stream job over all messages of the topic table in ``tables``, then stop."""
+    spark: SparkSession, tables: str | TableSource, settings: StreamSettings = StreamSettings(), files_per_batch: int = FILES_PER_BATCH
+) -> tuple[AdsStream, ChangeTable]:
+    """Run the stream over all messages of the topic table in ``tables``, then stop."""
     source = as_source(tables)
-    base = scratch_path(spark, "ads-stream")
-    kv = TableKeyValueStore(spark, f"{base}/kv") if with_kv else None
-    job = AdsStreamJob(spark, f"{base}/state", lambda: source.read(spark, "ads_blacklist"), kv, settings)
-    query = job.start(topic_source_stream(spark, source), f"{base}/checkpoint", available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return job, kv
+    folder = scratch_path(spark, "ads-stream")
+    store = ChangeTable(spark, f"{folder}/store")
+    stream = AdsStream(spark, folder, store, settings)
+    stream.start(topic_source_stream(spark, source, max_files_per_trigger=files_per_batch), blacklist_edits(spark, source), available_now=True)
+    return stream, store
 
 
 def realtime_ads_run(spark: SparkSession, tables: str | TableSource) -> DataFrame:
-    """The streaming entry point over the whole topic; returns the key-value hashes it leaves."""
-    _, kv = run_topic(spark, tables)
-    return kv.read()
+    """The streaming entry point over the whole topic; returns the key-value hashes and sets it leaves."""
+    _, store = run_topic(spark, tables)
+    return store.read()

@@ -4,6 +4,7 @@ import os
 
 from clickwise.cli import main
 from clickwise.plans import ads, categories
+from clickwise.sinks.kv import ChangeTable
 from tests.compare import spark_rows
 from tests.test_stream_job import _split_topic
 
@@ -19,16 +20,9 @@ def test_offline_command(spark, small_dir):
 def test_stream_command(spark, small_dir, tmp_path):
     topic = str(tmp_path / "topic")
     _split_topic(small_dir, topic)
-    state = str(tmp_path / "state")
-    main([
-        "stream", "--message-folder", topic, "--max-files", "1", "--blacklist", small_dir,
-        "--state", state, "--checkpoint", str(tmp_path / "checkpoint"), "--no-detection", "--once",
-    ])
-    totals = spark.read.parquet(os.path.join(state, "kv", "log"))
-    assert totals.count() > 0
-    from clickwise.sinks.kv import TableKeyValueStore
-
-    kv = TableKeyValueStore(spark, os.path.join(state, "kv")).read()
+    folder = str(tmp_path / "stream")
+    main(["stream", "--message-folder", topic, "--max-files", "4", "--blacklist", small_dir, "--folder", folder, "--no-detection", "--once"])
+    contents = ChangeTable(spark, os.path.join(folder, "store")).read()
     want = ads.day_area_city_kv(ads.day_area_city_ads_count(spark, small_dir))
-    got = kv.where(kv.hash_key == ads.DAY_AREA_CITY_ADS_HASH)
+    got = contents.where(contents.hash_key == ads.DAY_AREA_CITY_ADS_HASH)
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
