@@ -7,6 +7,7 @@ reach (HDFS, S3, a shared mount).
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark import StorageLevel
@@ -95,6 +96,16 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return True
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that no DataFrame can read any more.
+
+    It does so whenever the garbage collector finds them unused, which on a large heap can take half
+    an hour. A job of several large steps would keep the files of all of them on disk until then.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute df once and cut its lineage for reuse by several later steps.
 
