@@ -19,6 +19,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -32,7 +33,8 @@ from pyspark.sql import functions as F
 from clickwise.llm.boosted_trees import BoostedTrees, fit
 
 TRAINING_PAGES = 500
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<!?(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag that has not ended where another one begins is text. So no place is read more than a few times.
+MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<!?(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|data-part)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?]")
@@ -57,7 +59,7 @@ class Page:
 
 
 def read_page(source: str) -> Page:
-    page, stack, run, links, at = Page(), [], [], 0, 0
+    page, stack, run, links, at, opened = Page(), [], [], 0, 0, Counter()
 
     def open_block(tag: str, attributes: str) -> None:
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
@@ -68,6 +70,7 @@ def read_page(source: str) -> Page:
         page.parts.append(values.get("data-part", ""))
         page.linked.append(0)
         stack.append((tag, len(page.parents) - 1))
+        opened[tag] += 1
 
     def close_run() -> None:
         if run:
@@ -77,9 +80,10 @@ def read_page(source: str) -> Page:
             run.clear()
 
     def close(tag: str, within: set[str] = frozenset()) -> None:
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
             if stack[i][0] == tag:
                 close_run()
+                opened.subtract(name for name, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in within:

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickwise.llm.arrow_text import text_chunks
 from clickwise.llm.pretokens import LETTER, character_classes
@@ -29,6 +30,7 @@ DIMENSIONS = 1024
 PER_LANGUAGE = 4000
 TRAINING_TASKS = 12
 UNKNOWN = "und"
+TABLE_CELLS = 2**24  # the largest table of texts and their trigrams, so 64 MB
 
 
 @lru_cache(1)
@@ -43,8 +45,11 @@ def _letter(point: int) -> np.ndarray:
     return np.random.default_rng(point).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
 
-def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Trigrams found, a row of three code points each, and their counts by text."""
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """Trigrams found, a row of three code points each, and their counts by text.
+
+    None if that table would be too large and several texts share it.
+    """
     texts = len(offsets) - 1
     if not len(data):
         return np.empty((0, 3), np.int64), np.empty((texts, 0), np.float32)
@@ -70,6 +75,8 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         gram = number[key]
     else:
         found, gram = np.unique(key, return_inverse=True)
+    if texts > 1 and texts * len(found) > TABLE_CELLS:
+        return None
     counts = np.bincount(text[letters > 0] * len(found) + gram, minlength=texts * len(found))
     alphabet = np.append(0, alphabet)
     grams = np.stack([alphabet[found // size**2], alphabet[found // size % size], alphabet[found % size]], 1)
@@ -78,7 +85,12 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def text_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The texts' vectors at length one; a text without letters has only zeros."""
-    grams, counts = _trigrams(data, offsets)
+    table = _trigrams(data, offsets)
+    if table is None:
+        middle = len(offsets) // 2
+        cut = offsets[middle]
+        return np.concatenate((text_vectors(data[:cut], offsets[: middle + 1]), text_vectors(data[cut:], offsets[middle:] - cut)))
+    grams, counts = table
     vectors = np.zeros((len(counts), DIMENSIONS), np.float32)
     points = np.unique(grams)
     letters = np.stack([_letter(int(p)) for p in points]) if len(points) else np.empty((0, DIMENSIONS), np.int8)
@@ -117,8 +129,8 @@ def learn_prototypes(labelled: DataFrame, key: str = "doc_id", per_language: int
     return {lang: (v / n).astype(np.float32) for lang, v in sorted(totals.items()) if (n := np.linalg.norm(v))}
 
 
-def predict_languages(df: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """Replace ``text`` by ``lang_pred`` and ``score``, the cosine with that language's prototype."""
+def predict_languages(df: DataFrame, prototypes: dict[str, np.ndarray], keep_text: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and ``score``, the cosine with that language's prototype; ``text`` goes unless kept."""
     names = np.array([*prototypes, UNKNOWN], object)
     matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS, np.float32)], 1)
 
@@ -127,14 +139,14 @@ def predict_languages(df: DataFrame, prototypes: dict[str, np.ndarray]) -> DataF
             cosines = text_vectors(data, texts) @ matrix
             best = np.where(cosines.any(axis=1), cosines[:, :-1].argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
             score = np.clip(cosines[np.arange(len(best)), best].astype(float), 0, 1)
-            rows = rows.drop_columns(["text"])
+            rows = rows if keep_text else rows.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(names[best], pa.string()), pa.array(score)], names=[*rows.schema.names, "lang_pred", "score"]
             )
 
     rest = df.drop("lang_pred", "score")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields if f.name != "text")
-    return rest.mapInArrow(predict, f"{fields}, lang_pred string, score double")
+    schema = StructType([f for f in rest.schema.fields if keep_text or f.name != "text"])
+    return rest.mapInArrow(predict, schema.add("lang_pred", "string").add("score", "double"))
 
 
 def is_held_out(key: Column) -> Column:

@@ -105,11 +105,11 @@ def count_each(words: Column) -> Column:
     return F.transform(F.array_distinct(words), entry)
 
 
-def document_counts(df: DataFrame) -> DataFrame:
-    """Per row of (doc_id, text, lang): the counts that the rules and the histograms need."""
+def document_counts(df: DataFrame, *more: str) -> DataFrame:
+    """Per row of (doc_id, text, lang): the counts that the rules and the histograms need, and more columns."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
-    rows = df.select("doc_id", "lang", text.alias("text"), words_of(F.col("text")).alias("words"), lines.alias("lines"))
+    rows = df.select("doc_id", "lang", text.alias("text"), words_of(F.col("text")).alias("words"), lines.alias("lines"), *more)
     written = [form for word in COMMON_WORDS for form in (word, word.capitalize(), word.upper())]
     common = F.transform(F.filter("words", lambda w: w.isin(written)), F.lower)
     classes = F.array(*(characters(F.col("text"), c) for c in CLASSES))
@@ -124,6 +124,7 @@ def document_counts(df: DataFrame) -> DataFrame:
         (F.octet_length("text") - F.length("text")).alias("further_bytes"),
         classes.alias("classes"),
         bound(common, count_each).alias("common"),
+        *more,
     )
     counted_one_by_one = sum((F.col("classes")[i] for i in range(len(CLASSES))), F.lit(0))
     rest = F.greatest(F.col("word_chars").cast("int") - counted_one_by_one - F.col("further_bytes"), F.lit(0))
@@ -181,9 +182,9 @@ def filled_bins(counts: Column) -> Column:
     return F.filter(entries, lambda x: x["count"] > 0)
 
 
-def judge_documents(df: DataFrame) -> DataFrame:
-    """Counts, distances and the verdict ``kept`` for every row of (doc_id, text, lang)."""
-    counts = materialize(document_counts(df))
+def judge_documents(df: DataFrame, *more: str) -> DataFrame:
+    """Counts, distances and the verdict ``kept`` for every row of (doc_id, text, lang), and more of its columns."""
+    counts = materialize(document_counts(df, *more))
     references = language_references(counts)
 
     def nearest(distances: list[Column]) -> Column:

@@ -32,7 +32,7 @@ from clickwise.llm.arrow_text import list_column, text_chunks
 from clickwise.llm.cell_tables import merged_table
 from clickwise.llm.components import connected_components
 from clickwise.llm.word_hashes import hash_runs, hash_words, mix
-from clickwise.session import materialize
+from clickwise.session import materialize, release_shuffles
 
 WORDS = 5
 PERCENT = 80
@@ -152,6 +152,8 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     members = distinct.join(groups, alike).join(wanted, "group", "left").where("met OR members > 1")
     members = materialize(members.select("id", "group", "n"))
     contents = materialize(whole_sets(texts, members, words))
+    del tokens, repeated, wanted
+    release_shuffles(df.sparkSession)
 
     def fits(a: str, b: str) -> Column:
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
@@ -182,6 +184,8 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     led = led.where(enough(F.col("common"), F.col("na"), F.col("nb"))).select("a", "b").distinct()
     first = materialize(linked(led.unionByName(within)))
     known = connected_components(first)
+    del banded, leaders, led
+    release_shuffles(df.sparkSession)
 
     # Then all candidates from different components.
     placed = members.join(known, "id", "left").select("id", "group", "n", F.coalesce("component", "id").alias("component"))
@@ -192,6 +196,7 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     main = main.groupBy("token").agg(
         F.max_by("low", "n").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), (F.sum("n") > crowd).alias("crowded")
     )
+    release_shuffles(df.sparkSession)
     rows = materialize(met.join(main.where("low < high").select("token", "main", "crowded"), "token"))
     counts = rows.groupBy("group").agg(
         F.count_if("crowded").alias("crowds"), F.count_if(~F.col("crowded")).alias("others"),
