@@ -1,9 +1,8 @@
 """Turn raw documents into training tokens, one stage after another.
 
 Every stage takes (session, documents, table folder) and works on all that the stage before it kept.
-All but the last return documents with their columns unchanged. Documents without an id pass the
-stages that decide by id together: they are never taken for copies or leaks, and they go in the
-quality stage if one of them does.
+All but the last return documents with their columns unchanged. Quality and language are decided row by
+row. Documents without an id are never taken for copies or leaks.
 """
 
 from __future__ import annotations
@@ -29,14 +28,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the counting rules or read unlike any language."""
-    return _without(docs, judge_documents(docs).where(~F.col("kept")))
+    judged = judge_documents(docs.withColumn("document", F.struct("*")), "document")
+    return judged.where("kept").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be made out."""
-    predicted = predict_languages(docs.select("doc_id", "text"), learn_prototypes(docs))
-    unclear = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return _without(docs, predicted.where(unclear))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    predicted = predict_languages(docs.select(others, "text"), learn_prototypes(docs), keep_text=True)
+    clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return predicted.where(clear).select("others.*", "text").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
