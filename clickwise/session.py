@@ -106,6 +106,16 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.java.lang.System.gc()
 
 
+def discard(*kept: DataFrame) -> None:
+    """Delete what ``materialize`` has stored of these DataFrames; nothing can read them afterwards."""
+    for df in kept:
+        df.unpersist()
+        file = df._jdf.queryExecution().logical().rdd().getCheckpointFile() if has_checkpoint_dir(df.sparkSession) else None
+        if file is not None and file.isDefined():
+            path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(file.get())
+            path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute df once and cut its lineage for reuse by several later steps.
 
