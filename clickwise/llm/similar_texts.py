@@ -32,7 +32,7 @@ from clickwise.llm.arrow_text import list_column, text_chunks
 from clickwise.llm.cell_tables import merged_table
 from clickwise.llm.components import connected_components
 from clickwise.llm.word_hashes import hash_runs, hash_words, mix
-from clickwise.session import materialize, release_shuffles
+from clickwise.session import discard, materialize, release_shuffles
 
 WORDS = 5
 PERCENT = 80
@@ -192,17 +192,20 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     placed = materialize(placed)
     spans = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     met = materialize(shared.join(spans, "group"))
+    discard(shared)
     main = met.groupBy("token", "low").agg(F.count("*").alias("n"), F.max("high").alias("high"))
     main = main.groupBy("token").agg(
         F.max_by("low", "n").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), (F.sum("n") > crowd).alias("crowded")
     )
     release_shuffles(df.sparkSession)
-    rows = materialize(met.join(main.where("low < high").select("token", "main", "crowded"), "token"))
+    apart = (F.col("low") != F.col("main")) | (F.col("high") != F.col("main"))
+    rows = met.join(main.where("low < high").select("token", "main", "crowded"), "token").withColumn("apart", apart)
+    rows = materialize(rows)
+    discard(met)
     counts = rows.groupBy("group").agg(
         F.count_if("crowded").alias("crowds"), F.count_if(~F.col("crowded")).alias("others"),
         F.collect_set(F.when(F.col("crowded"), F.col("token"))).alias("behind"),
     )
-    rows = rows.withColumn("apart", (F.col("low") != F.col("main")) | (F.col("high") != F.col("main")))
 
     def meet(rows: DataFrame, *more: str) -> DataFrame:
         """Pairs of groups behind the same shingle that fit in size and may lie in different components."""
@@ -234,6 +237,9 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
         pairs = pairs.join(expanded, side)
     pairs = pairs.where("in_a <> in_b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     found = connected_components(first.unionByName(linked(pairs)))
+    discard(rows, contents, members, placed, first)
+    del few, many, pairs, met, shared, counts, expanded
+    release_shuffles(df.sparkSession)
 
     names = filled.groupBy(*equal).agg(F.min("id").alias("first")).join(
         found.select(F.col("id").alias("first"), "component"), "first", "left"
