@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.plans import categories, funnel, regions
 from clickwise.plans.actions import DEFAULT_FILTER, ActionFilter, select_filtered_actions
 from clickwise.plans.categories import (
     COUNT_COLUMNS,
@@ -33,6 +34,7 @@ from clickwise.plans.funnel import DEFAULT_FLOW, conversion_rates, flow_actions,
 from clickwise.plans.regions import area_product_totals, product_city_clicks, rank_in_area
 from clickwise.schemas import TABLE_SCHEMAS
 from clickwise.sinks.catalog import (
+    DIVIDED_BY,
     CatalogResultSink,
     ensure_database,
     load_shop_tables,
@@ -107,6 +109,34 @@ def run_offline_task(
 # ---- registered queries -------------------------------------------------------------------
 
 
+def stored_category_top10(spark: SparkSession, tables: str | TableSource, **parameters) -> DataFrame:
+    """The ten best categories, as result table ``category_top10`` holds them after this run."""
+    sink = CatalogResultSink(spark, DEFAULT_RESULTS_DATABASE)
+    sink.replace_rows(categories.category_top10(spark, tables, **parameters), "category_top10")
+    return sink.read("category_top10")
+
+
+def stored_category_sessions(spark: SparkSession, tables: str | TableSource, **parameters) -> DataFrame:
+    """The top sessions of the ten best categories, as ``category_top10_session_count`` holds them."""
+    sink = CatalogResultSink(spark, DEFAULT_RESULTS_DATABASE)
+    sink.recreate(categories.category_session_top10(spark, tables, **parameters), "category_top10_session_count")
+    return sink.read("category_top10_session_count")
+
+
+def stored_page_conversion(spark: SparkSession, tables: str | TableSource, **parameters) -> DataFrame:
+    """Conversion along the target flow, as result table ``page_conversion_rate`` holds it."""
+    sink = CatalogResultSink(spark, DEFAULT_RESULTS_DATABASE)
+    sink.replace_rows(funnel.page_conversion_rate(spark, tables, **parameters), "page_conversion_rate")
+    return sink.read("page_conversion_rate")
+
+
+def stored_area_products(spark: SparkSession, tables: str | TableSource) -> DataFrame:
+    """Each area's top products, as result table ``area_click_top10`` holds them."""
+    sink = CatalogResultSink(spark, DEFAULT_RESULTS_DATABASE)
+    sink.recreate(regions.area_product_top3(spark, tables), "area_click_top10")
+    return sink.read("area_click_top10")
+
+
 def offline_task_run(spark: SparkSession, tables: str | TableSource) -> DataFrame:
     """Run the batch task into catalog database ``shop_reports``; rows written per result table."""
     sink = CatalogResultSink(spark, DEFAULT_RESULTS_DATABASE)
@@ -130,7 +160,8 @@ def shop_actions_load(
     tables beside it under their own names; return the action table read back.
 
     Every table is replaced as a whole, with its fixed schema and values unchanged, so a second
-    run leaves the same contents.
+    run leaves the same contents. The action table is divided by date, and analyses of a range of
+    dates read only its days.
     """
     source = as_source(tables)
     ensure_database(spark, database)
@@ -140,4 +171,5 @@ def shop_actions_load(
         source.read(spark, "user_visit_action"),
         f"`{database}`.`{action_table}`",
         TABLE_SCHEMAS["user_visit_action"],
+        DIVIDED_BY["user_visit_action"],
     )

@@ -10,6 +10,7 @@ from clickwise.schemas import TABLE_SCHEMAS
 from clickwise.sources.tables import TableSource
 
 SHOP_TABLES = ["user_visit_action", "user_info", "city_info", "product_info"]
+DIVIDED_BY = {"user_visit_action": "date"}
 
 
 def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -18,12 +19,18 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def overwrite_table(
-    spark: SparkSession, df: DataFrame, table_name: str, schema: T.StructType | None = None
+    spark: SparkSession, df: DataFrame, table_name: str, schema: T.StructType | None = None, divided_by: str | None = None
 ) -> DataFrame:
-    """Replace catalog table ``table_name`` with df (never append) and return it read back."""
+    """Replace catalog table ``table_name`` with df (never append) and return it read back.
+
+    A table divided by a column has a folder for each of its values, so a query that asks for some of
+    them reads no others. Rows are dealt out by that column first, for files of an even size; a
+    frequent value gets several. The column comes last in the stored table, but not in the result.
+    """
     rows = bind(df, schema) if schema is not None else df
-    rows.write.mode("overwrite").format("parquet").saveAsTable(table_name)
-    return spark.table(table_name)
+    writer = (rows.hint("rebalance", divided_by) if divided_by else rows).write.mode("overwrite").format("parquet")
+    (writer.partitionBy(divided_by) if divided_by else writer).saveAsTable(table_name)
+    return spark.table(table_name).select(rows.columns)
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
@@ -42,7 +49,7 @@ def load_shop_tables(
     loaded = {}
     for name in names or SHOP_TABLES:
         loaded[name] = overwrite_table(
-            spark, source.read(spark, name), f"`{database}`.`{name}`", TABLE_SCHEMAS[name]
+            spark, source.read(spark, name), f"`{database}`.`{name}`", TABLE_SCHEMAS[name], DIVIDED_BY.get(name)
         )
     return loaded
 

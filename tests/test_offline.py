@@ -1,7 +1,9 @@
 """The batch task writes the four analyses; loading replaces tables instead of appending."""
 
-from clickwise.plans import categories, funnel, offline, regions
+from clickwise.plans import actions, categories, funnel, offline, regions
+from clickwise.plans.actions import ActionFilter
 from clickwise.sinks.catalog import CatalogResultSink
+from clickwise.sources.tables import TableSource
 from tests.compare import spark_rows
 
 
@@ -26,6 +28,28 @@ def test_offline_task_writes_each_analysis(spark, sf_dir):
     assert _rows(sink.read("area_click_top10")) == _rows(regions.area_product_top3(spark, sf_dir))
 
 
+def test_each_analysis_leaves_its_result_table(spark, sf_dir):
+    for stored, computed, table in (
+        (offline.stored_category_top10, categories.category_top10, "category_top10"),
+        (offline.stored_category_sessions, categories.category_session_top10, "category_top10_session_count"),
+        (offline.stored_page_conversion, funnel.page_conversion_rate, "page_conversion_rate"),
+    ):
+        for _ in range(2):  # the second run replaces the rows
+            rows = stored(spark, sf_dir, task_id="t-2")
+        expected = computed(spark, sf_dir, task_id="t-2")
+        assert rows.columns == expected.columns
+        assert _rows(spark.table(f"shop_reports.{table}")) == _rows(rows) == _rows(expected)
+    assert _rows(offline.stored_area_products(spark, sf_dir)) == _rows(regions.area_product_top3(spark, sf_dir))
+
+
+def test_a_range_of_dates_reads_only_its_days(spark, small_dir):
+    offline.shop_actions_load(spark, small_dir, database="days_test")
+    source, when = TableSource(database="days_test"), ActionFilter("2025-06-05", "2025-06-06", None, None)
+    rows = actions.filtered_actions(spark, source, when)
+    assert {path.split("date=")[1][:10] for path in rows.inputFiles() if "date=" in path} == {"2025-06-05", "2025-06-06"}
+    assert _rows(rows) == _rows(actions.filtered_actions(spark, small_dir, when))
+
+
 def test_shop_actions_load_replaces_the_table(spark, small_dir):
     first_count = offline.shop_actions_load(spark, small_dir, database="load_test").count()
     again = offline.shop_actions_load(spark, small_dir, database="load_test")
