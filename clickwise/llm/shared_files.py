@@ -10,13 +10,23 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+# Hadoop's names for object stores, and the names under which Arrow knows the same stores.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(folder: str) -> str:
+    """A folder's URI as Arrow wants it, from the URI that Spark uses; paths stay as they are."""
+    scheme, mark, rest = folder.partition("://")
+    return ARROW_SCHEMES.get(scheme, scheme) + mark + rest if mark else folder
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder given as a path or URI, and the folder's path in it."""
     if "://" not in folder and not folder.startswith("file:"):
         return fs.LocalFileSystem(), os.path.abspath(folder)
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 @contextmanager

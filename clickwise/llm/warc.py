@@ -1,14 +1,16 @@
 """Web archives with a two-level capture index, and readers that go through it.
 
-Captures are sorted by their URL with the host reversed (``com,example,shop)/cart``). Each task
-writes one shard of three files on shared storage:
+Records are written in the order in which they arrive, and only their index lines are sorted: by the
+URL with its host reversed (``com,example,shop)/cart``). So page texts are shuffled once, to find equal
+ones. The files lie on shared storage:
 
-* ``<shard>.warc.gz``: a gzip member per record, so any record can be read alone;
-* ``<shard>.cdx.gz``: index lines ``key page_id offset length``, compressed in blocks;
+* ``<archive>.warc.gz``: a gzip member per record, so any record can be read alone;
+* ``<shard>.cdx.gz``: index lines ``key page_id archive offset length``, compressed in blocks;
 * ``<shard>.idx``: the sparse directory, with each block's first key and place.
 
 ``shards.json`` lists the shards and their first keys, one small row each. A lookup searches that
-list, then one directory, then one block by bisection, and reads just the record's bytes.
+list, then one directory, then one block by bisection, and reads just the record's bytes. Archives that
+a lost task left behind are in no index line, so nobody reads them.
 
 Of captures with equal payloads of a minimum size, the one with the largest page id is stored in
 full; the others are revisit records that name it. A null page text is an empty payload and a null
@@ -25,17 +27,20 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.shared_files import reader, writing
-from clickwise.session import scratch_path
+from clickwise.session import discard, materialize, scratch_path
 
 BLOCK_LINES = 1000
 CAPTURED = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LINE = "key string, page_id long, archive string, offset long, size long"
+LINE_NAMES = [column.split()[0] for column in LINE.split(", ")]
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -99,11 +104,26 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
-    """Archive (page_id, url, html) rows, sorted by capture key, with their index."""
+    """Archive (page_id, url, html) rows where they lie, then sort and store their index lines."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, at, indexed, first, block, directory = uuid.uuid4().hex, 0, 0, None, [], []
-        with writing(folder, f"{shard}.warc.gz") as archive, writing(folder, f"{shard}.cdx.gz") as index:
+    def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive, at = uuid.uuid4().hex, 0
+        with writing(folder, f"{archive}.warc.gz") as out:
+            for batch in batches:
+                places = []
+                for page_id, url, payload, original in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "original"))):
+                    packed = _member(_record(page_id.as_py(), url.as_py(), payload.as_py(), original.as_py()))
+                    out.write(packed)
+                    places.append((at, len(packed)))
+                    at += len(packed)
+                if places:
+                    offsets, sizes = (pa.array(column, pa.int64()) for column in zip(*places))
+                    names = pa.array([archive] * len(places))
+                    yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("page_id"), names, offsets, sizes], names=LINE_NAMES)
+
+    def write_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, indexed, first, block, directory = uuid.uuid4().hex, 0, None, [], []
+        with writing(folder, f"{shard}.cdx.gz") as index:
 
             def close_block() -> None:
                 nonlocal indexed
@@ -114,12 +134,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
                 block.clear()
 
             for batch in batches:
-                for key, page_id, url, payload, original in zip(*(batch.column(c) for c in ("key", "page_id", "url", "payload", "original"))):
-                    packed = _member(_record(page_id.as_py(), url.as_py(), payload.as_py(), original.as_py()))
-                    archive.write(packed)
-                    first = key.as_py() if first is None else first
-                    block.append(f"{key} {page_id.as_py()} {at} {len(packed)}\n")
-                    at += len(packed)
+                for line in zip(*(column.to_pylist() for column in batch.columns)):
+                    first = line[0] if first is None else first
+                    block.append(" ".join(map(str, line)) + "\n")
                     if len(block) == BLOCK_LINES:
                         close_block()
             if block:
@@ -129,10 +146,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         if first is not None:
             yield pa.RecordBatch.from_pylist([{"shard": shard, "first_key": first, "blocks": len(directory)}])
 
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = mark_revisits(pages, least_bytes).withColumn("key", capture_key(F.col("url")))
-    ordered = keyed.repartitionByRange(parts, "key", "page_id").sortWithinPartitions("key", "page_id")
-    shards = ordered.mapInArrow(write, "shard string, first_key string, blocks long").collect()
+    # Stored before the sort, which reads its input twice and would write every archive twice.
+    lines = materialize(keyed.mapInArrow(write_records, LINE))
+    ordered = lines.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    shards = ordered.mapInArrow(write_index, "shard string, first_key string, blocks long").collect()
+    discard(lines)
     listed = sorted((row.asDict() for row in shards), key=lambda s: s["first_key"].encode())
     with writing(folder, "shards.json") as out:
         out.write(json.dumps(listed).encode())
@@ -154,6 +173,10 @@ def _block(folder: str, shard: str, offset: int, length: int) -> list[list[bytes
         return [x.split(b" ") for x in zlib.decompress(content.read_at(length, offset), wbits=31).split(b"\n")[:-1]]
 
 
+def _capture(archive: pa.NativeFile, offset: int, size: int) -> tuple[dict[str, str], bytes]:
+    return parse_record(zlib.decompress(archive.read_at(size, offset), wbits=31))
+
+
 def look_up(folder: str, key: str) -> list[tuple[dict[str, str], bytes]]:
     """All captures with this capture key, as headers and payload."""
     wanted, found = key.encode(), []
@@ -166,38 +189,46 @@ def look_up(folder: str, key: str) -> list[tuple[dict[str, str], bytes]]:
             lines = _block(folder, shard["shard"], offset, length)
             low = bisect.bisect_left(lines, wanted, key=lambda line: line[0])
             high = bisect.bisect_right(lines, wanted, key=lambda line: line[0])
-            with reader(folder, f"{shard['shard']}.warc.gz") as archive:
-                found += [_read(archive, line) for line in lines[low:high]]
+            for _, _, archive, at, size in lines[low:high]:
+                with reader(folder, f"{archive.decode()}.warc.gz") as content:
+                    found.append(_capture(content, int(at), int(size)))
     return found
 
 
-def _read(archive: pa.NativeFile, line: list[bytes]) -> tuple[dict[str, str], bytes]:
-    return parse_record(zlib.decompress(archive.read_at(int(line[3]), int(line[2])), wbits=31))
-
-
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture, found through the index and read from the archives one shard at a time."""
+    """Every capture that the index lists, each archive read from front to back."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (value.as_py() for batch in batches for value in batch.column("shard")):
-            with reader(folder, f"{shard}.warc.gz") as archive:
-                for _, offset, length in _directory(folder, shard):
-                    rows = []
-                    for line in _block(folder, shard, offset, length):
-                        headers, payload = _read(archive, line)
-                        whole = headers["WARC-Type"] == "response"
-                        stored = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-                        if whole and base64.b32encode(hashlib.sha1(payload).digest()).decode() != stored:
-                            raise ValueError(f"damaged record of page {line[1].decode()} in {shard}")
-                        size = len(payload) if whole else int(headers["http-Content-Length"])
-                        original = _page_number(headers.get("WARC-Refers-To"))
-                        rows.append((_page_number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], size, stored, headers["WARC-Type"], original))
+            for _, offset, length in _directory(folder, shard):
+                places = [(archive.decode(), int(at), int(size)) for _, _, archive, at, size in _block(folder, shard, offset, length)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*places)], names=["archive", "at", "size"])
+
+    def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ExitStack() as opened:
+            current, content = None, None
+            for batch in batches:
+                rows = []
+                for archive, at, size in zip(*(column.to_pylist() for column in batch.columns)):
+                    if archive != current:
+                        opened.close()
+                        current, content = archive, opened.enter_context(reader(folder, f"{archive}.warc.gz"))
+                    headers, payload = _capture(content, at, size)
+                    whole = headers["WARC-Type"] == "response"
+                    stored = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if whole and base64.b32encode(hashlib.sha1(payload).digest()).decode() != stored:
+                        raise ValueError(f"damaged record {headers['WARC-Record-ID']} in {archive}")
+                    length = len(payload) if whole else int(headers["http-Content-Length"])
+                    original = _page_number(headers.get("WARC-Refers-To"))
+                    rows.append((_page_number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], length, stored, headers["WARC-Type"], original))
+                if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
     names = [column.split()[0] for column in RECORD.split(", ")]
     kinds = [pa.int64() if column.endswith("long") else pa.string() for column in RECORD.split(", ")]
-    shards = [(shard["shard"],) for shard in _shards(folder)]
-    return spark.createDataFrame(shards, "shard string").mapInArrow(read, RECORD)
+    shards = spark.createDataFrame([(shard["shard"],) for shard in _shards(folder)], "shard string")
+    places = shards.mapInArrow(read_index, "archive string, at long, size long")
+    return places.repartitionByRange("archive", "at").sortWithinPartitions("archive", "at").mapInArrow(read_records, RECORD)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tokens, chats and archives: exact round trips and comparison with the public libraries."""
 
+import base64
 import hashlib
 import os
 import zlib
@@ -9,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickwise.llm import byte_bpe, chat, token_files, warc
+from clickwise.llm import byte_bpe, chat, shared_files, token_files, warc
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts made up to hit every kind of cut: contractions, runs of white space, other scripts, long runs.
@@ -78,3 +79,32 @@ def test_archives_are_found_through_their_index(spark, tmp_path):
     for page_id, key in [(r.page_id, r.key) for r in df.select("page_id", warc.capture_key(F.col("url")).alias("key")).collect()]:
         assert [h["WARC-Record-ID"] for h, _ in warc.look_up(str(tmp_path), key)] == [f"<urn:page:{page_id}>"]
     assert warc.look_up(str(tmp_path), "org,c)/") == []
+
+
+def test_archives_equal_a_plain_count_of_payloads(spark, tmp_path):
+    texts = [None, "", "a", "é" * 3000, "<p>x</p>"]
+    pages = [(i, f"http://h{i % 7}.org/{i % 50}", texts[i * i % 5] if i % 3 else f"own {i}") for i in range(2500)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
+    warc.write_archives(df, str(tmp_path), least_bytes=1)
+    kept = {html: page_id for page_id, _, html in pages if html}
+    expected = set()
+    for page_id, url, html in pages:
+        payload, original = (html or "").encode(), kept.get(html, page_id)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind, refers = ("response", None) if original == page_id else ("revisit", original)
+        expected.add((page_id, url, len(payload), digest, kind, refers))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert len(rows) == len(pages) and {tuple(row) for row in rows} == expected
+    assert len(warc.look_up(str(tmp_path), "org,h3)/3")) == sum(url == "http://h3.org/3" for _, url, _ in pages)
+
+
+def test_empty_table_makes_an_empty_archive(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path))
+    assert warc.read_archives(spark, str(tmp_path)).count() == 0 and warc.look_up(str(tmp_path), "org,a)/") == []
+
+
+def test_storage_schemes_are_those_of_spark():
+    uris = ["s3a://bucket/a", "s3n://bucket/a", "hdfs://name:8020/a", "gs://bucket/a", "/mnt/a"]
+    assert [shared_files.arrow_uri(uri) for uri in uris] == ["s3://bucket/a", "s3://bucket/a", *uris[2:]]
+    for local in ("/mnt/a", "file:/mnt/a", "file:///mnt/a"):
+        assert shared_files.file_system(local)[1] == "/mnt/a"
