@@ -3,9 +3,10 @@
 Reputation is learned from labelled pages by empirical Bayes. The share of bad pages under a host
 is drawn toward that of its registered domain, the domain's toward its suffix and the suffix's
 toward all pages. At each level the pull is a beta prior whose strength is estimated from how much
-the shares differ between groups (method of moments for beta-binomial counts), so a host with two
+the shares differ between groups of one parent (method of moments for beta-binomial counts), so a host with two
 labelled pages is judged mostly by its surroundings and one with thousands by itself. A host is
-blocked when even the lower bound of its posterior share of bad pages passes the limit.
+blocked when even the lower bound of its posterior share of bad pages passes that of all pages, so
+what counts as bad follows the crawl at hand. Where hosts differ no more than by chance, none is blocked.
 
 A URL that is null or has no ``://`` has an empty host and path. It belongs to no host group and is
 allowed. Hosts without labelled pages take their domain's, suffix's or the overall posterior.
@@ -24,7 +25,7 @@ from clickwise.session import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Second-level labels under which country registries sell names, as in co.uk.
 REGISTRY_LABELS = ["ac", "co", "com", "edu", "gov", "net", "org"]
-BLOCK_ABOVE = 0.5
+BLOCK_ABOVE = 1.0  # times the share of bad pages among all labelled ones
 BOUND_DEVIATIONS = 1.645  # one-sided 95 %
 
 
@@ -77,23 +78,25 @@ def registered_domain(host: Column) -> Column:
     return F.when(two, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
-def _strength(groups: DataFrame) -> tuple[float, float]:
-    """Overall share of bad pages, and the prior's strength in pages, from (bad, n) groups."""
-    t = groups.agg(
+def _strength(groups: DataFrame, parent: Column) -> float:
+    """The prior's strength in pages, from how much (bad, n) groups differ from others of their parent."""
+    families = groups.groupBy(parent.alias("parent")).agg(
         F.sum("bad").alias("bad"),
         F.sum("n").alias("n"),
         F.count("*").alias("k"),
         F.sum(F.col("n") * F.col("n")).alias("nn"),
-        F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("within"),
+        F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("squares"),
+    )
+    share = F.col("bad") / F.col("n")
+    by_chance, freedom = share * (1 - share), F.col("k") - 1
+    total = families.agg(
+        F.sum(F.col("squares") - F.col("bad") * share - by_chance * freedom).alias("excess"),
+        F.sum(by_chance * (F.col("n") - F.col("nn") / F.col("n") - freedom)).alias("room"),
     ).first()
-    if not t.n:
-        return 0.0, 1.0
-    share = t.bad / t.n
-    spread, room = t.within - t.bad * share, t.n - t.nn / t.n - (t.k - 1)
-    if not 0 < share < 1 or room <= 0:
-        return share, 100.0
-    correlation = (spread / (share * (1 - share)) - (t.k - 1)) / room
-    return share, min(max(1 / max(correlation, 1e-6) - 1, 1.0), 1000.0)
+    if not total.room or total.room <= 0:
+        return 100.0
+    correlation = max(total.excess / total.room, 1e-6)
+    return min(max(1 / correlation - 1, 1.0), 1000.0)
 
 
 def host_reputation(labelled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
@@ -115,12 +118,13 @@ def host_reputation(labelled: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     def share(name: str) -> Column:
         return (F.col("a") / (F.col("a") + F.col("b"))).alias(name)
 
-    overall, strength = _strength(suffixes)
-    suffixes = shrunk(suffixes, F.lit(overall), strength)
+    seen = suffixes.agg(*total).first()
+    overall = seen.bad / seen.n if seen.n else 0.0
+    suffixes = shrunk(suffixes, F.lit(overall), _strength(suffixes, F.lit("all")))
     domains = domains.join(suffixes.select("suffix", share("prior")), "suffix")
-    domains = shrunk(domains, F.col("prior"), _strength(domains)[1])
+    domains = shrunk(domains, F.col("prior"), _strength(domains, F.col("suffix")))
     hosts = hosts.join(domains.select("domain", share("prior")), "domain")
-    hosts = shrunk(hosts, F.col("prior"), _strength(hosts)[1])
+    hosts = shrunk(hosts, F.col("prior"), _strength(hosts, F.col("domain")))
     return hosts.select("host", "a", "b"), domains.select("domain", "a", "b"), suffixes.select("suffix", "a", "b"), overall
 
 
@@ -134,7 +138,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], limit:
     """Judge (page_id, url) rows; outcomes holds (page_id, is_bad) of the labelled ones."""
     placed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labelled = placed.join(outcomes.where("is_bad IS NOT NULL").select("page_id", "is_bad"), "page_id")
-    hosts, domains, suffixes, _ = host_reputation(labelled)
+    hosts, domains, suffixes, overall = host_reputation(labelled)
     # Every distinct host is judged once. Hosts without labelled pages take the next level's share.
     known = placed.where("host <> ''").select("host").distinct()
     known = known.withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))})
@@ -143,7 +147,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], limit:
     bound = F.coalesce("host_bound", "domain_bound", "suffix_bound", F.lit(0.0))
     judged = placed.join(known.select("host", bound.alias("bound")), "host", "left")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
-    learned = F.when(F.col("bound") > limit, "block").otherwise("allow")
+    learned = F.when(F.col("bound") > limit * overall, "block").otherwise("allow")
     return judged.select(
         "page_id",
         "host",

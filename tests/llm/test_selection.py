@@ -116,6 +116,30 @@ def test_rules_come_before_reputation(spark):
     }
 
 
+def test_hosts_with_few_labels_are_judged_by_their_domain(spark):
+    # Bad pages of 50 labelled ones on each of four hosts per domain; new hosts have two labels or none.
+    bad_of = {"spam.com": 45, "farm.net": 40, "news.org": 2, "shop.com": 5, "blog.net": 3, "wiki.org": 1}
+    pages, outcomes = [], []
+
+    def add(host, bad, labelled, rows):
+        for i in range(rows):
+            if i < labelled:
+                outcomes.append((len(pages), i < bad))
+            pages.append((len(pages), f"https://{host}/{i}"))
+
+    for domain, bad in bad_of.items():
+        for n in range(4):
+            add(f"h{n}.{domain}", bad, 50, 55)
+        add(f"two.{domain}", 1, 2, 3)
+        add(f"new.{domain}", 0, 0, 2)
+    judged = url_reputation.judge_urls(
+        spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(outcomes, "page_id long, is_bad boolean"), []
+    )
+    verdicts = {(r.host, r.verdict) for r in judged.collect()}
+    hosts = [f"{name}.{domain}" for domain in bad_of for name in ("h0", "h1", "h2", "h3", "two", "new")]
+    assert verdicts == {(host, "block" if host.endswith(("spam.com", "farm.net")) else "allow") for host in hosts}
+
+
 def test_main_text_leaves_page_furniture_out():
     # A made-up page with unclosed tags, a script that holds markup, and comments inside the article.
     page = (
