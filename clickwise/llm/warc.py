@@ -228,7 +228,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [pa.int64() if column.endswith("long") else pa.string() for column in RECORD.split(", ")]
     shards = spark.createDataFrame([(shard["shard"],) for shard in _shards(folder)], "shard string")
     places = shards.mapInArrow(read_index, "archive string, at long, size long")
-    return places.repartitionByRange("archive", "at").sortWithinPartitions("archive", "at").mapInArrow(read_records, RECORD)
+    # Index lines say little about the work behind them, so the number of tasks isn't left to their size.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartitionByRange(parts, "archive", "at").sortWithinPartitions("archive", "at").mapInArrow(read_records, RECORD)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
