@@ -7,12 +7,16 @@ from clickwise.plans import (
     ads,
     attribution,
     blacklist,
+    buyers,
     categories,
     funnel,
+    quality,
+    reach,
     regions,
     shoppers,
 )
 from clickwise.plans.sql_spec import spec_names, spec_sql
+from clickwise.streaming import visits
 from tests.compare import assert_same_rows, assert_same_rows_in_duckdb
 
 QUERIES = {
@@ -36,6 +40,13 @@ QUERIES = {
     "search_keyword_outcomes": shoppers.search_keyword_outcomes,
     "products_ordered_together": shoppers.products_ordered_together,
     "user_return_by_day": shoppers.user_return_by_day,
+    "buyer_rfm_scores": buyers.buyer_rfm_scores,
+    "orders_left_unpaid": buyers.orders_left_unpaid,
+    "landing_page_outcomes": buyers.landing_page_outcomes,
+    "shop_data_audit": quality.shop_data_audit,
+    "shop_actions_clean": quality.shop_actions_clean,
+    "ads_reach": reach.ads_reach,
+    "ads_click_visits": visits.ads_click_visits,
     "ads_payment_attribution": attribution.ads_payment_attribution,
     "area_product_top3": regions.area_product_top3,
     "area_product_top3_filtered": regions.area_product_top3_filtered,
