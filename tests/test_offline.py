@@ -1,7 +1,8 @@
 """The batch task writes the four analyses; loading replaces tables instead of appending."""
 
-from clickwise.plans import actions, categories, funnel, offline, regions
+from clickwise.plans import actions, categories, funnel, offline, quality, regions
 from clickwise.plans.actions import ActionFilter
+from clickwise.schemas import USER_VISIT_ACTION
 from clickwise.sinks.catalog import CatalogResultSink
 from clickwise.sources.tables import TableSource
 from tests.compare import spark_rows
@@ -77,3 +78,16 @@ def test_topic_streams_from_a_catalog_table(spark, small_dir):
     )
     streamed = parse.ads_log_parse_stream(spark, TableSource(database="topic_test"))
     assert _rows(streamed) == _rows(ads.ads_log_parse(spark, small_dir))
+
+
+def test_clean_actions_ignore_repeats_and_quarantine_bad_times(spark):
+    # Made-up rows: a repeat, times that don't exist, and id lists with signs, blanks and other text.
+    def action(time, ids):
+        return ("2025-01-01", 1, "s", 1, time, None, -1, None, ids, None, None, None, 3)
+
+    times = ["2025-02-28 23:59:59", "2025-02-28 23:59:59", "2025-02-30 00:00:00", "2025-2-28 00:00:00", "2025-02-28 00:00:00\n", "2025-02-28 24:00:00"]
+    rows = [action(time, " 2,+1,x,,-3 ,1.5,9223372036854775808,2") for time in times] + [action("2024-02-29 00:00:00", "")]
+    typed, without_time = quality.clean_actions(spark.createDataFrame(rows, USER_VISIT_ACTION))
+    found = sorted((str(r.action_date), r.click_category_id, r.order_category_ids, r.pay_category_ids) for r in typed.collect())
+    assert found == [("2024-02-29", None, [], None), ("2025-02-28", None, [2, 1, -3, 2], None)]
+    assert sorted(r.action_time for r in without_time.collect()) == sorted(times[2:])
