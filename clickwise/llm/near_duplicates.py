@@ -8,8 +8,10 @@ million has no band in common. Candidates are linked if their whole sets are sim
 Texts with equal sets are one from the start. Each of the others first meets one partner: the smallest id
 behind its bands that it shares most of them with. The links found make up components. Then the
 other candidate pairs are looked at that lie in two components, so a crowd of copies is never listed
-pair by pair. Four bits of each signature value estimate their similarity: of the pairs that
-fit in size, those within five standard deviations of the limit, or above it, are compared.
+pair by pair. Two sketches rule out most of them before any set is read. Shingles are dealt to 1,024
+cells, of which each text keeps whether the count is odd: texts differ in at least as many shingles as
+in such cells, which for short texts is nearly exact. For long ones, four bits of each signature value
+estimate the similarity; pairs within five standard deviations of the limit, or above it, are compared.
 
 Texts without words have an empty set and link with nothing. Null texts are empty. Rows without a key
 are returned without a component, and kept. Repeated rows count as copies of one another. Of each
@@ -40,6 +42,7 @@ BANDS = 44  # half of them from the smallest values, half from the largest
 VALUES = BANDS * BAND_VALUES
 VALUE_BITS = 4  # of each signature value, to estimate similarities with
 SKETCH_LONGS = -(-VALUES * VALUE_BITS // 64)
+CELL_LONGS = 16  # one bit for each of 1,024 cells
 LISTED = 1_000_000  # so many ids may be sent to every task
 
 
@@ -55,7 +58,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
 
 
 def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of band hashes and of a few bits of all values for each set, none of which may be empty."""
+    """Rows of band hashes and of sketches for each set, none of which may be empty.
+
+    A sketch is a few bits of all signature values, then the odd cells.
+    """
     firsts = np.cumsum([0, *map(len, sets)])[:-1]
     shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     draw = np.random.default_rng(12)
@@ -70,22 +76,38 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             bands[place] = mix(bands[place] + values)
             at = number * VALUE_BITS
             bits[at // 64] |= (values >> np.uint64(64 - VALUE_BITS)) << np.uint64(at % 64)
-    return bands.T, bits.T
+    return bands.T, np.hstack([bits.T, odd_cells(sets)])
+
+
+def odd_cells(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set a row of bits: whether an odd number of its shingles lies in each cell."""
+    bits = np.zeros((len(sets), CELL_LONGS), np.uint64)
+    shingles = np.concatenate(sets)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (shingles >> np.uint64(6)) % np.uint64(CELL_LONGS)
+    np.bitwise_xor.at(bits, (rows, place.astype(np.int64)), np.uint64(1) << (shingles & np.uint64(63)))
+    return bits
+
+
+def different_bits(a: Column, b: Column, first: int, last: int) -> Column:
+    return reduce(add, (F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(first, last)))
 
 
-def may_be_similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two texts can reach the similarity by the estimate from their signatures' bits.
+def may_be_similar(a: Column, b: Column, sizes: Column, percent: int) -> Column:
+    """Whether two texts, with so many shingles together, can reach the similarity by their sketches.
 
-    Equal values agree in all bits, others in half of them.
+    Each cell that is odd in just one text holds a shingle that the other lacks. Of the signatures,
+    equal values agree in all bits, others in half of them.
     """
+    apart = different_bits(a, b, SKETCH_LONGS, SKETCH_LONGS + CELL_LONGS)
     share = percent / 100
     deviation = sqrt(share * (1 - share) / VALUES + (1 - share) / (VALUES * VALUE_BITS)) / 2
-    different = reduce(add, (F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SKETCH_LONGS)))
-    return different <= VALUES * VALUE_BITS * ((1 - share) / 2 + 5 * deviation)
+    estimate = different_bits(a, b, 0, SKETCH_LONGS) <= VALUES * VALUE_BITS * ((1 - share) / 2 + 5 * deviation)
+    return (apart * (100 + percent) <= sizes * (100 - percent)) & estimate
 
 
 def sign_texts(df: DataFrame, words: int = WORDS) -> DataFrame:
-    """Per row (id, text) its id, its set's size and 128-bit fingerprint, and its signature's bands and bits."""
+    """Per row (id, text) its id, its set's size and 128-bit fingerprint, and its signature's bands and sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, texts in text_chunks(batches, "text"):
@@ -97,7 +119,7 @@ def sign_texts(df: DataFrame, words: int = WORDS) -> DataFrame:
             columns = [pa.array(column) for column in np.array(prints, np.uint64).view(np.int64).T]
             lists = [
                 list_column(part.ravel().view(np.int64), np.cumsum([0, *np.where(sizes, width, 0)]), pa.int64())
-                for part, width in zip(parts, (BANDS, SKETCH_LONGS))
+                for part, width in zip(parts, (BANDS, SKETCH_LONGS + CELL_LONGS))
             ]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(sizes.astype(np.int64)), *columns, *lists], names=["id", "n", "set1", "set2", "bands", "bits"]
@@ -161,7 +183,7 @@ def find_duplicates(df: DataFrame, key: str = "doc_id", words: int = WORDS, perc
         (F.col("component_a") != F.col("component"))
         & ((F.col("component") == F.col("main")) | (F.col("id_a") < F.col("id")))
         & fits("n_a", "n")
-        & may_be_similar(F.col("bits_a"), F.col("bits"), percent)
+        & may_be_similar(F.col("bits_a"), F.col("bits"), F.col("n_a") + F.col("n"), percent)
     )
     others = others.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
     found = connected_components(first.unionByName(similar_pairs(others, texts, words, percent)))

@@ -77,6 +77,16 @@ def test_closing_the_accumulators_loses_no_good_text():
         assert sorted(scores)[-5:] == sorted(exact)[-5:]
 
 
+def test_odd_cells_never_overstate_how_much_two_sets_differ():
+    draw = np.random.default_rng(7)
+    for size in (1, 30, 400, 5000):
+        first, second, shared = (draw.integers(0, 2**63, n, np.uint64) for n in (size, size // 4, size))
+        a, b = near_duplicates.odd_cells([np.append(first, shared), np.append(second, shared)])
+        different = int(np.bitwise_count(a ^ b).sum())
+        assert different <= len(first) + len(second)
+        assert size > 30 or different >= 0.9 * (len(first) + len(second))
+
+
 def test_near_duplicates_link_as_by_brute_force(spark, texts, documents):
     sets = {}
     for i, text in texts.items():
