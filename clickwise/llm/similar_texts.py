@@ -151,8 +151,11 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     wanted = shared.select("group").distinct().withColumn("met", F.lit(True))
     members = distinct.join(groups, alike).join(wanted, "group", "left").where("met OR members > 1")
     members = materialize(members.select("id", "group", "n"))
+    # Prefixes are not read again, and take more room than everything else about the sets.
+    summaries = materialize(sets.drop("prefix"))
+    discard(sets)
     contents = materialize(whole_sets(texts, members, words))
-    del tokens, repeated, wanted
+    del sets, filled, distinct, groups, named, tokens, repeated, wanted
     release_shuffles(df.sparkSession)
 
     def fits(a: str, b: str) -> Column:
@@ -241,10 +244,10 @@ def link_texts(df: DataFrame, key: str = "doc_id", words: int = WORDS, percent:
     del few, many, pairs, met, shared, counts, expanded
     release_shuffles(df.sparkSession)
 
-    names = filled.groupBy(*equal).agg(F.min("id").alias("first")).join(
+    names = summaries.where("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(F.min("id").alias("first")).join(
         found.select(F.col("id").alias("first"), "component"), "first", "left"
     )
-    named = sets.join(names, equal, "left")
+    named = summaries.join(names, equal, "left")
     return named.select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id")
     )
