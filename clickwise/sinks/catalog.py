@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,14 @@ def overwrite_table(
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Create the database if the catalog has none of that name, in a new folder of the warehouse.
+
+    Sessions with catalogs of their own can share a warehouse. Under its default name the folder might
+    hold tables that only another session knows, and Spark creates no table over existing files.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/{database}-{uuid.uuid4().hex}.db".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
 
 
 def load_shop_tables(

@@ -29,6 +29,18 @@ def test_offline_task_writes_each_analysis(spark, sf_dir):
     assert _rows(sink.read("area_click_top10")) == _rows(regions.area_product_top3(spark, sf_dir))
 
 
+def test_task_writes_beside_tables_of_another_catalog(spark, small_dir):
+    # Made-up leftovers: files where a session with a catalog of its own would have put its tables.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    for table in offline.RESULT_TABLES:
+        spark.range(3).write.parquet(f"{warehouse}/shared_test.db/{table}")
+    offline.run_offline_task(spark, small_dir, CatalogResultSink(spark, "shared_test"), task_id="t-3")
+    for table in offline.RESULT_TABLES:
+        assert spark.read.parquet(f"{warehouse}/shared_test.db/{table}").count() == 3
+    stored = spark.table("shared_test.category_top10")
+    assert _rows(stored) == _rows(categories.category_top10(spark, small_dir, task_id="t-3"))
+
+
 def test_each_analysis_leaves_its_result_table(spark, sf_dir):
     for stored, computed, table in (
         (offline.stored_category_top10, categories.category_top10, "category_top10"),
