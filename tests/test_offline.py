@@ -41,6 +41,15 @@ def test_task_writes_beside_tables_of_another_catalog(spark, small_dir):
     assert _rows(stored) == _rows(categories.category_top10(spark, small_dir, task_id="t-3"))
 
 
+def test_rows_are_replaced_beside_tables_of_another_catalog(spark, small_dir):
+    # A made-up leftover where a session with a catalog of its own would have put its table.
+    spark.range(3).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/replaced_test.db/category_top10")
+    sink, top = CatalogResultSink(spark, "replaced_test"), categories.category_top10(spark, small_dir, task_id="t-4")
+    for _ in range(2):
+        sink.replace_rows(top, "category_top10")
+        assert _rows(sink.read("category_top10")) == _rows(top)
+
+
 def test_each_analysis_leaves_its_result_table(spark, sf_dir):
     for stored, computed, table in (
         (offline.stored_category_top10, categories.category_top10, "category_top10"),
