@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.actions import UNSET_ID
+from clickwise.functions.ads import utc_day
 from clickwise.schemas import ACTION_COLUMNS
 from clickwise.sinks.catalog import ensure_database, overwrite_table
 from clickwise.sources.tables import TableSource, as_source
@@ -88,14 +89,19 @@ def id_numbers(id_list: Column) -> Column:
 
 
 def clean_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each distinct action once, typed and with its UTC day; and those whose time is not valid, as given."""
-    once = actions.select(*ACTION_COLUMNS).distinct()
+    """Each distinct action once, typed and with its UTC day; and those whose time is not valid, as given.
+
+    The typed actions lie in the order of their times, so each partition holds few days. They are moved
+    to their places once, and repeats, which have the same place, are removed there.
+    """
+    actions = actions.select(*ACTION_COLUMNS)
     instant = action_instant(F.col("action_time"))
+    timed = actions.where(instant.isNotNull()).withColumn("action_time", instant)
     lists = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
-    typed = once.where(instant.isNotNull()).select(
-        F.to_date(F.substring("action_time", 1, 10)).alias("action_date"),
+    typed = timed.repartitionByRange("action_time", "session_id").distinct().select(
+        utc_day(F.unix_millis("action_time")).cast("date").alias("action_date"),
         "date",
-        instant.alias("action_time"),
+        "action_time",
         "user_id",
         "session_id",
         "page_id",
@@ -104,7 +110,7 @@ def clean_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[id_numbers(F.col(name)).alias(name) for name in lists],
         "city_id",
     )
-    return typed, once.where(instant.isNull())
+    return typed, actions.where(instant.isNull()).distinct()
 
 
 def shop_actions_clean(spark: SparkSession, tables: str | TableSource, database: str = CLEAN_DATABASE) -> DataFrame:
@@ -112,4 +118,4 @@ def shop_actions_clean(spark: SparkSession, tables: str | TableSource, database:
     typed, without_time = clean_actions(as_source(tables).read(spark, "user_visit_action"))
     ensure_database(spark, database)
     overwrite_table(spark, without_time, f"`{database}`.`{QUARANTINE_TABLE}`")
-    return overwrite_table(spark, typed, f"`{database}`.`{CLEAN_TABLE}`", divided_by="action_date")
+    return overwrite_table(spark, typed, f"`{database}`.`{CLEAN_TABLE}`", divided_by="action_date", in_place=True)

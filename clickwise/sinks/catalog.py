@@ -21,16 +21,22 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def overwrite_table(
-    spark: SparkSession, df: DataFrame, table_name: str, schema: T.StructType | None = None, divided_by: str | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    table_name: str,
+    schema: T.StructType | None = None,
+    divided_by: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Replace catalog table ``table_name`` with df (never append) and return it read back.
 
     A table divided by a column has a folder for each of its values, so a query that asks for some of
     them reads no others. Rows are dealt out by that column first, for files of an even size; a
-    frequent value gets several. The column comes last in the stored table, but not in the result.
+    frequent value gets several. With ``in_place`` they already lie that way and are not moved again.
+    The column comes last in the stored table, but not in the result.
     """
     rows = bind(df, schema) if schema is not None else df
-    writer = (rows.hint("rebalance", divided_by) if divided_by else rows).write.mode("overwrite").format("parquet")
+    writer = (rows.hint("rebalance", divided_by) if divided_by and not in_place else rows).write.mode("overwrite").format("parquet")
     (writer.partitionBy(divided_by) if divided_by else writer).saveAsTable(table_name)
     return spark.table(table_name).select(rows.columns)
 

@@ -1,5 +1,7 @@
 """The batch task writes the four analyses; loading replaces tables instead of appending."""
 
+from pyspark.sql import functions as F
+
 from clickwise.plans import actions, categories, funnel, offline, quality, regions
 from clickwise.plans.actions import ActionFilter
 from clickwise.schemas import USER_VISIT_ACTION
@@ -112,3 +114,17 @@ def test_clean_actions_ignore_repeats_and_quarantine_bad_times(spark):
     found = sorted((str(r.action_date), r.click_category_id, r.order_category_ids, r.pay_category_ids) for r in typed.collect())
     assert found == [("2024-02-29", None, [], None), ("2025-02-28", None, [2, 1, -3, 2], None)]
     assert sorted(r.action_time for r in without_time.collect()) == sorted(times[2:])
+
+
+def test_clean_actions_move_once_and_lie_in_the_order_of_their_times(spark, sf_dir):
+    typed, _ = quality.clean_actions(spark.read.parquet(f"{sf_dir}/user_visit_action.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = typed.groupBy(F.spark_partition_id().alias("part")).agg(
+            F.min("action_time").alias("first"), F.max("action_time").alias("last")
+        ).orderBy("part").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spans) == 8
+    assert all(one.last <= following.first for one, following in zip(spans, spans[1:]))
+    assert typed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
