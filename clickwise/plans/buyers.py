@@ -92,14 +92,18 @@ def orders_left_unpaid(spark: SparkSession, tables: str | TableSource) -> DataFr
 
 
 def landing_page_outcomes(spark: SparkSession, tables: str | TableSource) -> DataFrame:
-    """Sessions per page on which they begin: all, those that saw no other page, and those that order or pay."""
+    """Sessions per page on which they begin: all, those that saw no other page, and those that order or pay.
+
+    The earliest text of a group is found by sorting. So sessions are brought together first, and a task
+    sorts one partition of them, however large the files are.
+    """
     actions = as_source(tables).read(spark, "user_visit_action")
-    kind = action_kind()
-    sessions = actions.groupBy("session_id").agg(
+    viewed = actions.select("session_id", "action_time", "page_id", action_kind().alias("kind")).repartition("session_id")
+    sessions = viewed.groupBy("session_id").agg(
         F.min(F.struct("action_time", "page_id"))["page_id"].alias("landing_page"),
         (F.min("page_id") == F.max("page_id")).alias("bounced"),
-        (F.count_if(kind == ORDER) > 0).alias("ordered"),
-        (F.count_if(kind == PAY) > 0).alias("paid"),
+        (F.count_if(F.col("kind") == ORDER) > 0).alias("ordered"),
+        (F.count_if(F.col("kind") == PAY) > 0).alias("paid"),
     )
     outcomes = [F.count_if(F.col(name)).alias(name) for name in ("bounced", "ordered", "paid")]
     return sessions.groupBy("landing_page").agg(F.count(F.lit(1)).alias("sessions"), *outcomes)

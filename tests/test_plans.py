@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from clickwise.plans import actions, ads, blacklist, categories, funnel, regions
+from clickwise.plans import actions, ads, blacklist, buyers, categories, funnel, regions
 
 QUERIES = {
     "filtered_actions": actions.filtered_actions,
@@ -83,3 +83,12 @@ def test_window_check_sees_unpartitioned_windows(spark, small_dir):
     windows = [n for n in nodes if n["class"].endswith("logical.Window")]
     assert len(windows) == 2
     assert sum(1 for n in windows if not n["partitionSpec"]) == 1
+
+
+def _first_steps(df) -> str:
+    """The plan from the scans up to the first shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_sessions_are_sorted_after_they_are_brought_together(spark, sf_dir):
+    assert "Aggregate" not in _first_steps(buyers.landing_page_outcomes(spark, sf_dir))
