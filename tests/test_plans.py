@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from clickwise.plans import actions, ads, blacklist, buyers, categories, funnel, regions
+from clickwise.plans import actions, ads, blacklist, buyers, categories, funnel, reach, regions
 
 QUERIES = {
     "filtered_actions": actions.filtered_actions,
@@ -92,3 +92,7 @@ def _first_steps(df) -> str:
 
 def test_sessions_are_sorted_after_they_are_brought_together(spark, sf_dir):
     assert "Aggregate" not in _first_steps(buyers.landing_page_outcomes(spark, sf_dir))
+
+
+def test_clicks_are_counted_per_user_after_they_are_brought_together(spark, sf_dir):
+    assert "Aggregate" not in _first_steps(reach.ads_reach(spark, sf_dir))
