@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickwise.functions.formatting import json_pairs
+from clickwise.operators.task_sums import sum_within_tasks
 from clickwise.plans.ads import AREA_TOP3_HASH_PREFIX, TOP_ADS
 
 LEADERS = "day string, area string, top array<struct<ads_id: string, clicks: bigint>>"
@@ -49,7 +50,7 @@ class AreaLeaders(StatefulProcessor):
 
 def area_leaders(counts: DataFrame, k: int = TOP_ADS) -> DataFrame:
     """(day, area, top) for every day and area whose k best ads changed, from a stream of counts."""
-    return counts.select("day", "area", "ads_id", "clicks").groupBy("day", "area").transformWithState(
+    return sum_within_tasks(counts, ["day", "area", "ads_id"]).groupBy("day", "area").transformWithState(
         statefulProcessor=AreaLeaders(k), outputStructType=LEADERS, outputMode="Update", timeMode="None"
     )
 

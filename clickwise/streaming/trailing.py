@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickwise.functions.ads import utc_minute_label
 from clickwise.functions.formatting import json_pairs
+from clickwise.operators.task_sums import sum_within_tasks
 from clickwise.plans.ads import HOUR_MS, LAST_HOUR_HASH
 
 MINUTE_MS = 60_000
@@ -67,7 +70,13 @@ class TrailingPanes(StatefulProcessor):
 
 def trailing_minutes(counts: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     """(ads_id, minutes) for every ad whose window changed, from a stream of (ads_id, pane_ms, clicks)."""
-    timed = counts.where("pane_ms IS NOT NULL").select("ads_id", "pane_ms", "clicks", F.timestamp_millis("pane_ms").alias("pane"))
+
+    def within_window(sums: pa.Table) -> pa.Table:
+        # The watermark will pass these panes at the end of the batch, if not before.
+        return sums.filter(pc.field("pane_ms") > pc.max(sums["pane_ms"]).as_py() - window_ms) if sums.num_rows else sums
+
+    recent = sum_within_tasks(counts.where("pane_ms IS NOT NULL"), ["ads_id", "pane_ms"], within_window)
+    timed = recent.withColumn("pane", F.timestamp_millis("pane_ms"))
     return timed.withWatermark("pane", f"{window_ms} milliseconds").groupBy("ads_id").transformWithState(
         statefulProcessor=TrailingPanes(), outputStructType=TREND, outputMode="Update", timeMode="EventTime"
     )
